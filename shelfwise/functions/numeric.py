@@ -36,9 +36,21 @@ def as_double(c: Column | str) -> Column:
     return col(c).cast("double") + F.lit(0.0)
 
 
-def exact_mean(total: Column | str, n: Column | str) -> Column:
-    """Decimal total / count at scale 18; NULL when n is 0 or NULL."""
-    return F.try_divide(col(total), col(n).cast(COUNT_DECIMAL))
+def exact_mean(total: Column | str, n: Column | str, scale: int = 2, int_digits: int = 20) -> Column:
+    """Decimal total / count; NULL when n is 0 or NULL.
+
+    The total is cast to DECIMAL(int_digits + scale, scale) and the count to
+    DECIMAL(18,0), which leaves Spark room for a result scale of at least 18
+    decimals instead of its minimum of 6.
+    """
+    num = col(total).cast(f"decimal({int_digits + scale},{scale})")
+    return F.try_divide(num, col(n).cast("decimal(18,0)"))
+
+
+def exact_ratio(num: Column | str, den: Column | str, scale: int, int_digits: int = 18) -> Column:
+    """num / den for decimals of the given scale, keeping at least 18 result decimals."""
+    t = f"decimal({int_digits + scale},{scale})"
+    return F.try_divide(col(num).cast(t), col(den).cast(t))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

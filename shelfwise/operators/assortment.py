@@ -23,14 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import month_index
-from shelfwise.functions.numeric import (
-    COUNT_DECIMAL,
-    MONEY,
-    as_double,
-    exact_mean,
-    half_even,
-    half_up,
-)
+from shelfwise.functions.numeric import MONEY, as_double, exact_mean, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 SKU_KEY = ("product_id", "seller_id", "price_band")
@@ -61,9 +54,7 @@ def sku_metrics(fact: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
         F.max(month_index("ts")).alias("_m1"),
     )
     months = (F.col("_m1") - F.col("_m0") + 1).cast("int")
-    velocity = half_even(
-        F.try_divide(F.col("items").cast(COUNT_DECIMAL), months.cast(COUNT_DECIMAL)), 3
-    )
+    velocity = half_even(exact_ratio(F.col("items"), months, 0), 3)
     return g.select(
         *by,
         *SKU_KEY,
@@ -71,7 +62,7 @@ def sku_metrics(fact: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
         as_double(half_up("gmv_exact", 2)).alias("gmv"),
         as_double(half_up(exact_mean("gmv_exact", "_n_price"), 2)).alias("avg_price"),
         as_double(half_up("_review_mean", 2)).alias("avg_review"),
-        as_double(half_up(exact_mean("_ratio_sum", "_ratio_n"), 3)).alias("freight_ratio"),
+        as_double(half_up(exact_mean("_ratio_sum", "_ratio_n", 15, 12), 3)).alias("freight_ratio"),
         months.alias("months_active"),
         as_double(velocity).alias("velocity"),
         "gmv_exact",
@@ -192,7 +183,7 @@ def onboarding_candidates(
             "seller_id",
             "skus",
             as_double(half_even("gmv_exact", 2)).alias("gmv"),
-            as_double(half_even(exact_mean("_review_sum", "_review_n"), 2)).alias("avg_review"),
+            as_double(half_even(exact_mean("_review_sum", "_review_n", 2, 10), 2)).alias("avg_review"),
             "band",
             F.lit("expand_assortment").alias("action"),
             "gmv_exact",
@@ -239,8 +230,8 @@ def delist_impact_shares(scorecard: DataFrame, delisted: DataFrame) -> DataFrame
         F.when(F.col("_level") == 1, F.lit("all")).otherwise(F.col("price_band")).alias("price_band"),
         "rows",
         "delisted",
-        as_double(half_even(F.try_divide(F.col("delisted").cast(COUNT_DECIMAL), F.col("rows").cast(COUNT_DECIMAL)), 4)).alias("sku_share"),
-        as_double(half_even(F.try_divide(F.coalesce(F.col("_dg"), F.lit(0)).cast(MONEY), F.nullif(F.col("_g"), F.lit(0))), 4)).alias("gmv_share"),
+        as_double(half_even(exact_ratio(F.col("delisted"), F.col("rows"), 0), 4)).alias("sku_share"),
+        as_double(half_even(exact_ratio(F.coalesce(F.col("_dg"), F.lit(0)), F.nullif(F.col("_g"), F.lit(0)), 2), 4)).alias("gmv_share"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import band_rank
-from shelfwise.functions.numeric import MONEY, as_double, half_even, half_up, safe_ratio
+from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 MATRIX_COLUMNS = (
@@ -54,14 +54,13 @@ def band_shares(metrics: DataFrame, within: Sequence[str] = ("cat",)) -> DataFra
     is taken from the rounded shares and is NULL when the SKU share is 0.
     """
     w = Window.partitionBy(*within)
-    skus = F.col("skus").cast("decimal(20,0)")
     gmv = half_up("gmv_exact", 2)
-    sku_share = half_even(safe_ratio(skus, F.sum(skus).over(w)), 4)
-    gmv_share = half_even(safe_ratio(gmv, F.sum(gmv).over(w)), 4)
+    sku_share = half_even(exact_ratio(F.col("skus"), F.sum("skus").over(w), 0), 4)
+    gmv_share = half_even(exact_ratio(gmv, F.sum(gmv).over(w), 2), 4)
     return (
         metrics.withColumn("_sku_share", sku_share)
         .withColumn("_gmv_share", gmv_share)
-        .withColumn("_gap_ratio", half_even(safe_ratio(F.col("_gmv_share"), F.col("_sku_share")), 2))
+        .withColumn("_gap_ratio", half_even(exact_ratio("_gmv_share", "_sku_share", 4, 8), 2))
         .withColumn("sku_share", as_double("_sku_share"))
         .withColumn("gmv_share", as_double("_gmv_share"))
         .withColumn("gap_ratio", as_double("_gap_ratio"))

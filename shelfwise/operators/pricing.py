@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import band_rank, price_band
-from shelfwise.functions.numeric import MONEY, as_double, half_even
+from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 RATE = "decimal(10,6)"
@@ -105,7 +105,7 @@ def pricing_grid(
     v = F.lit(1) + F.col("e") * F.col("p")
     gmv_chg = ((F.lit(1) + F.col("p")) * v - F.lit(1)) * F.lit(100)
     new_gp = F.col("base_gmv_exact") * ((F.lit(1) + F.col("p")) - (F.lit(1) - m)) * v
-    gp_chg = (F.try_divide(new_gp, F.nullif(F.col("base_gp_exact"), F.lit(0))) - F.lit(1)) * F.lit(100)
+    gp_chg = (exact_ratio(new_gp, F.nullif(F.col("base_gp_exact"), F.lit(0)), 8) - F.lit(1)) * F.lit(100)
     return g.select(
         *by,
         "price_band",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import band_rank
 from shelfwise.functions.calendar import in_window
-from shelfwise.functions.numeric import MONEY, as_double, exact_mean, half_even
+from shelfwise.functions.numeric import MONEY, as_double, exact_mean, exact_ratio, half_even
 from shelfwise.operators.pricing import RATE, band_margin_lookup
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
@@ -27,6 +27,11 @@ REVIEW_COLUMNS = (
 )
 
 
+def _pct_change(new, old):
+    """(new / old - 1) x 100 in double precision, NULL when old is 0 or NULL."""
+    return (F.try_divide(new.cast("double"), F.nullif(old.cast("double"), F.lit(0.0))) - F.lit(1.0)) * F.lit(100.0)
+
+
 def _windows(fact: DataFrame, policy: Policy) -> DataFrame:
     ev = in_window("ts", policy.event_window)
     bl = in_window("ts", policy.baseline_window)
@@ -113,7 +118,7 @@ def promo_review(
     joined = totals.join(F.broadcast(lookup), "price_band")
     m = F.col("assumed_margin_rate").cast(RATE)
     incr_gmv = half_even(F.col("gmv_exact") - F.col("gmv_wk_exact"), 2)
-    lift = half_even((F.try_divide(F.col("gmv_exact"), F.nullif(F.col("gmv_wk_exact"), F.lit(0))) - F.lit(1)) * F.lit(100), 1)
+    lift = half_even((exact_ratio("gmv_exact", F.nullif(F.col("gmv_wk_exact"), F.lit(0)), 4) - F.lit(1)) * F.lit(100), 1)
     rows = joined.select(
         *by,
         "price_band",
@@ -134,7 +139,7 @@ def promo_review(
         *by,
         F.when(
             F.coalesce(F.col("discount_exact"), F.lit(0)) > 0,
-            as_double(half_even(F.try_divide(F.col("_gp_total"), F.col("discount_exact")), 2)),
+            as_double(half_even(exact_ratio("_gp_total", "discount_exact", 12), 2)),
         )
         .otherwise(F.lit(float("inf")))
         .alias("promo_roi_total"),
@@ -190,7 +195,7 @@ def promo_daily_curve(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         as_double(gmv).alias("gmv"),
         F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"),
         as_double("_base_daily").alias("base_daily_gmv"),
-        as_double(F.try_divide(gmv, F.nullif(F.col("_base_daily"), F.lit(0)))).alias("index"),
+        F.try_divide(gmv.cast("double"), F.nullif(F.col("_base_daily").cast("double"), F.lit(0.0))).alias("index"),
     ).orderBy("day", band_rank("price_band", policy))
 
 
@@ -210,7 +215,7 @@ def promo_review_by_seller(fact: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         "event_items",
         as_double(wk).alias("gmv_wk"),
         as_double(F.col("_e") - wk).alias("incr_gmv"),
-        as_double((F.try_divide(F.col("_e"), F.nullif(wk, F.lit(0))) - F.lit(1)) * F.lit(100)).alias("lift_pct"),
+        _pct_change(F.col("_e"), wk).alias("lift_pct"),
     )
 
 
@@ -232,5 +237,5 @@ def event_year_over_year(
         as_double("_g1").alias("gmv_2017"),
         "items_2016",
         as_double("_g0").alias("gmv_2016"),
-        as_double((F.try_divide(F.col("_g1"), F.nullif(F.col("_g0"), F.lit(0))) - F.lit(1)) * F.lit(100)).alias("yoy_pct"),
+        _pct_change(F.col("_g1"), F.col("_g0")).alias("yoy_pct"),
     )

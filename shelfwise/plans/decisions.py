@@ -197,6 +197,11 @@ def band_margin_lookup(spark: SparkSession, folder: str, policy: Policy = DEFAUL
     )
 
 
+def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 and size of every table file under the folder, for lineage."""
+    return fingerprint_files(spark, folder)
+
+
 def _baseline(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
     sc = scorecard_of(_main(spark, folder, policy), policy)
     return baseline_of(sc, read_band_margins(spark, folder), policy)

@@ -84,18 +84,21 @@ def write_and_reload(
     return read_written(df.sparkSession, path, schema, fmt)
 
 
-def fingerprint_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """SHA-256 and size of every file under ``folder``, path relative to it, sorted.
+def fingerprint_files(
+    spark: SparkSession, folder: str, pattern: str = "*", names: tuple[str, ...] = ()
+) -> DataFrame:
+    """SHA-256 and size of every file under ``folder`` (or its entries ``names``), path relative to it, sorted.
 
     Hashing runs on the executors over ``binaryFile`` rows.  That source skips
     empty files and cannot load a file over 2 GiB; empty files come from the
     file index with the hash of no bytes and size 0.
     """
+    paths = [f"{folder.rstrip('/')}/{n}" for n in names] if names else [folder]
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .load(folder)
+        .load(paths)
     )
     listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     hashed = files.select(
