@@ -25,6 +25,7 @@ from shelfwise.sources.tables import read_band_margins, read_price_scenarios
 
 DELIST_COLUMNS = (*assortment.SCORECARD_COLUMNS, "reason")
 ONBOARDING_COLUMNS = ("seller_id", "skus", "gmv", "avg_review", "band", "action")
+RUN_INPUTS = ("order_lines", "shop_orders", "products", "category_names", "order_reviews", "band_margins")
 DECISION_TABLES = ("band_matrix", "scorecard", "delist", "onboarding", "pricing", "promotion")
 INPUT_TABLES = (
     "order_lines", "shop_orders", "products", "category_names", "order_reviews", "band_margins",
@@ -198,8 +199,8 @@ def band_margin_lookup(spark: SparkSession, folder: str, policy: Policy = DEFAUL
 
 
 def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """SHA-256 and size of every table file under the folder, for lineage."""
-    return fingerprint_files(spark, folder)
+    """SHA-256 and size of every input table file of the folder, for lineage."""
+    return fingerprint_files(spark, folder, names=tuple(f"{n}.parquet" for n in INPUT_TABLES))
 
 
 def _baseline(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
@@ -274,6 +275,40 @@ def promo_review_by_seller(spark: SparkSession, folder: str, policy: Policy = DE
     return promotion.promo_review_by_seller(_main(spark, folder, policy), policy)
 
 
+def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+    """Write the six decision tables as CSV and as Parquet, read them back and compare.
+
+    A table round-trips when the stored rows equal the written rows as a
+    multiset (both differences empty), NULLs and +Infinity included.
+    """
+    out = output_folder(spark, "decision_tables_roundtrip", output_dir)
+    t = sales(spark, folder)
+    fact = fact_for(t, policy)
+    main = main_fact_of(fact, policy)
+    margins = read_band_margins(spark, folder)
+    matrix = matrix_of(fact, policy)
+    sc = scorecard_of(main, policy)
+    tables = {
+        "price_band_matrix": (matrix, ("cat",)),
+        "sku_scorecard": (sc.select(*assortment.SCORECARD_COLUMNS), ()),
+        "delist_list": (delist_of(sc, policy).select(*DELIST_COLUMNS), ()),
+        "onboarding_candidates": (onboarding_of(sc, matrix_of(main, policy), policy).select(*ONBOARDING_COLUMNS), ()),
+        "pricing_scenarios": (pricing_of(sc, margins, policy), ()),
+        "promo_review": (promo_of(main, margins, policy).select(*promotion.REVIEW_COLUMNS), ()),
+    }
+    rows = []
+    for name, (df, parts) in tables.items():
+        written = df.persist(StorageLevel.MEMORY_AND_DISK)
+        n_written = written.count()
+        for fmt in ("csv", "parquet"):
+            back = publish(written, f"{out}/{fmt}", name, parts, fmt)
+            n_read = back.count()
+            same = n_read == n_written and back.exceptAll(written).isEmpty() and written.exceptAll(back).isEmpty()
+            rows.append((name, fmt, n_written, n_read, bool(same)))
+        written.unpersist()
+    return spark.createDataFrame(rows, "tbl string, format string, rows_written bigint, rows_read bigint, identical boolean")
+
+
 # ---------------------------------------------------------------- the decision run
 
 
@@ -286,7 +321,7 @@ def _manifest(
     recon: list,
 ) -> None:
     """Write the run manifest as one JSON document, input fingerprints beside it."""
-    fps = fingerprint_files(spark, folder, "*")
+    fps = fingerprint_files(spark, folder, names=tuple(f"{n}.parquet" for n in RUN_INPUTS))
     write_table(fps, f"{out}/manifest/input_fingerprints", "json")
     doc = {
         "policy_version": policy.version,
