@@ -63,16 +63,16 @@ def check_references(
     """Per claim, the referenced ids that match no parent id exactly, sorted and joined by ';'.
 
     Claims are exploded to (claim, id) pairs and anti-joined with the parent
-    keys; each claim's unknown ids are few, so collecting them is bounded.
+    keys, then regrouped by claim and its id list (rows with the same claim
+    and list give the same violation).  A claim's list is short, so
+    collecting its unknown ids is bounded.
     """
     pairs = claims.select(
-        F.col(key).alias("_claim"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.explode(F.col(ref_col)).alias("_id"),
+        F.col(key).alias("_claim"), F.col(ref_col).alias("_list"), F.explode(F.col(ref_col)).alias("_id")
     )
     known = parent.select(F.col(parent_key).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
     unknown = pairs.join(known, "_id", "left_anti")
-    per_claim = unknown.groupBy("_row", "_claim").agg(F.array_join(F.array_sort(F.collect_set("_id")), ";").alias("_ids"))
+    per_claim = unknown.groupBy("_claim", "_list").agg(F.array_join(F.array_sort(F.collect_set("_id")), ";").alias("_ids"))
     return _violation(per_claim, check, tbl, F.col("_claim"), F.col("_ids"))
 
 

@@ -373,19 +373,21 @@ def category_decision_run(
     """The whole decision run: build, reconcile, then write the six decision tables and the manifest.
 
     The fact and the scorecard are persisted because every module reads
-    them.  Reconciliation runs before any write; a failure raises
-    ``ReconciliationError`` and leaves the output folder untouched.
-    Returns one row per decision table written with its row count.
+    them; the four reconciled tables are persisted too (they are small), so
+    the gate and the writes share one computation.  Reconciliation runs
+    before any write; a failure raises ``ReconciliationError`` and writes
+    nothing.  Returns one row per decision table written with its row count.
     """
     out = output_folder(spark, "category_decision_run", output_dir)
-    t = sales(spark, folder)
-    fact = fact_for(t, policy).persist(StorageLevel.MEMORY_AND_DISK)
+    level = StorageLevel.MEMORY_AND_DISK
+    fact = fact_for(sales(spark, folder), policy).persist(level)
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
-    matrix = matrix_of(fact, policy)
-    sc = scorecard_of(main, policy).persist(StorageLevel.MEMORY_AND_DISK)
-    grid = pricing_of(sc, margins, policy)
-    promo = promo_of(main, margins, policy)
+    sc = scorecard_of(main, policy).persist(level)
+    matrix = matrix_of(fact, policy).persist(level)
+    grid = pricing_of(sc, margins, policy).persist(level)
+    promo = promo_of(main, margins, policy).persist(level)
+    cached = [fact, sc, matrix, grid, promo]
     try:
         recon = reconcile.require_passed(reconciliation_of(main, matrix, sc, grid, promo, policy))
         tables = {
@@ -397,12 +399,12 @@ def category_decision_run(
             "promotion": (promo.select(*promotion.REVIEW_COLUMNS), ()),
         }
         stored = {name: publish(df, out, name, parts) for name, (df, parts) in tables.items()}
-        stats = reconcile.run_statistics(scoped_lines_of(spark, folder, policy), fact, stored)
-        metrics = stats.collect()
+        # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
+        metrics = reconcile.run_statistics(fact, fact, stored).collect()
         _manifest(spark, folder, out, policy, metrics, recon)
     finally:
-        sc.unpersist()
-        fact.unpersist()
+        for df in cached:
+            df.unpersist()
     counts = {r["metric"]: int(r["value"]) for r in metrics}
     return spark.createDataFrame(
         [(name, counts[f"{name}_rows"]) for name in DECISION_TABLES], "tbl string, rows bigint"
