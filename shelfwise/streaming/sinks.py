@@ -42,7 +42,8 @@ class KeyedUpdateLog:
         """Latest row per key over all logged batches."""
         if not _exists(spark, self.path):
             return spark.createDataFrame([], schema)
-        log = spark.read.schema(schema.add("batch_id", T.LongType())).parquet(self.path)
+        logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        log = spark.read.schema(logged).parquet(self.path)
         values = [c for c in schema.fieldNames() if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
