@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(22,2)"
-COUNT_DECIMAL = "decimal(20,0)"
-RATE = "decimal(12,6)"
 
 
 def col(c: Column | str) -> Column:
@@ -51,13 +49,3 @@ def exact_ratio(num: Column | str, den: Column | str, scale: int, int_digits: in
     """num / den for decimals of the given scale, keeping at least 18 result decimals."""
     t = f"decimal({int_digits + scale},{scale})"
     return F.try_divide(col(num).cast(t), col(den).cast(t))
-
-
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den, NULL when den is 0 or NULL (never raises under ANSI mode)."""
-    return F.try_divide(col(num), col(den))
-
-
-def exact_money_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a money column."""
-    return F.sum(col(c).cast(MONEY))

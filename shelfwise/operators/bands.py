@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import band_rank
 from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
@@ -81,6 +80,6 @@ def band_verdicts(shares: DataFrame, threshold: float = DEFAULT_POLICY.gap_thres
 
 
 def band_matrix(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Band matrix per category, sorted by category and band in price order."""
+    """Band matrix per category."""
     out = band_verdicts(band_shares(band_metrics(fact)), policy.gap_threshold)
-    return out.orderBy("cat", band_rank("price_band", policy)).select(*MATRIX_COLUMNS)
+    return out.select(*MATRIX_COLUMNS)

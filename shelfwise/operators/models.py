@@ -8,7 +8,7 @@ into one partial sum per band and draw, and Spark adds the partials.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

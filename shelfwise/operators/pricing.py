@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import band_rank, price_band
+from shelfwise.functions.bands import price_band
 from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
@@ -143,9 +143,7 @@ def pricing_scenarios(
         raise ValueError("the probe move must be one of the grid's moves")
     grid = pricing_grid(margin_baseline(scorecard, margins, policy, by), policy.price_moves, policy.elasticities, by)
     out = price_headroom(grid, policy.headroom_probe_move, by)
-    return out.orderBy(*by, band_rank("price_band", policy), "_move", F.col("elasticity").desc()).select(
-        *by, *GRID_COLUMNS
-    )
+    return out.select(*by, *GRID_COLUMNS)
 
 
 def _move_code(p: float) -> str:

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import band_rank
 from shelfwise.functions.calendar import in_window
 from shelfwise.functions.numeric import MONEY, as_double, exact_mean, exact_ratio, half_even
 from shelfwise.operators.pricing import RATE, band_margin_lookup
@@ -163,7 +162,6 @@ def promo_review(
             "gmv_exact",
             "gmv_wk_exact",
         )
-        .orderBy(*by, band_rank("price_band", policy))
     )
 
 
@@ -196,7 +194,7 @@ def promo_daily_curve(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"),
         as_double("_base_daily").alias("base_daily_gmv"),
         F.try_divide(gmv.cast("double"), F.nullif(F.col("_base_daily").cast("double"), F.lit(0.0))).alias("index"),
-    ).orderBy("day", band_rank("price_band", policy))
+    )
 
 
 def promo_review_by_seller(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import band_rank
 from shelfwise.operators import assortment, bands, promotion, reconcile, trends
 from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish
 from shelfwise.policy import DEFAULT_POLICY, Policy
@@ -109,7 +108,7 @@ def band_gmv_rollup(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
 def band_verdict_history(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Band supply verdicts per calendar quarter of the policy categories."""
     out = trends.band_verdict_history(policy_fact(spark, folder, policy), policy)
-    return out.orderBy("cat", "quarter", band_rank("price_band", policy))
+    return out
 
 
 def event_year_over_year(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

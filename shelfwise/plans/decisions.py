@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import band_rank
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
 from shelfwise.operators.facts import FACT_COLUMNS, delivered_items
 from shelfwise.plans.common import fact_for, output_folder, publish, sales
@@ -55,7 +54,7 @@ def delist_of(scorecard: DataFrame, policy: Policy) -> DataFrame:
 
 
 def onboarding_of(scorecard: DataFrame, matrix: DataFrame, policy: Policy) -> DataFrame:
-    return assortment.onboarding_candidates(scorecard, matrix, policy, ("cat",)).orderBy("rank")
+    return assortment.onboarding_candidates(scorecard, matrix, policy, ("cat",))
 
 
 def pricing_of(scorecard: DataFrame, margins: DataFrame, policy: Policy) -> DataFrame:
@@ -93,9 +92,7 @@ def reconciliation_of(
     }
     totals = reconcile.control_totals(main_fact, policy, ("cat",))
     rec = reconcile.reconcile(totals, modules, groups, policy.tolerance, ("cat",))
-    return rec.select(*reconcile.RECON_COLUMNS).orderBy(
-        F.array_position(F.array(*[F.lit(m) for m in modules]), F.col("module"))
-    )
+    return rec.select(*reconcile.RECON_COLUMNS)
 
 
 def _main(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
@@ -147,7 +144,7 @@ def pricing_pivot(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POL
     """GP change per move and elasticity as columns, one row per band and verdict."""
     sc = scorecard_of(_main(spark, folder, policy), policy)
     grid = pricing_of(sc, read_band_margins(spark, folder), policy)
-    return pricing.pricing_pivot(grid, policy.price_moves, policy.elasticities).orderBy(band_rank("price_band", policy))
+    return pricing.pricing_pivot(grid, policy.price_moves, policy.elasticities)
 
 
 def promo_review(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
@@ -193,9 +190,7 @@ def top_onboarding_rows(spark: SparkSession, folder: str, policy: Policy = DEFAU
 
 def band_margin_lookup(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Margin rate per band code."""
-    return pricing.band_margin_lookup(read_band_margins(spark, folder), policy).orderBy(
-        band_rank("price_band", policy)
-    )
+    return pricing.band_margin_lookup(read_band_margins(spark, folder), policy)
 
 
 def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +245,7 @@ def delist_impact_shares(spark: SparkSession, folder: str, policy: Policy = DEFA
     """Share of scorecard rows and GMV removed by the delist list, per band and overall."""
     sc = scorecard_of(_main(spark, folder, policy), policy)
     out = assortment.delist_impact_shares(sc, delist_of(sc, policy))
-    return out.orderBy(F.coalesce(band_rank("price_band", policy), F.lit(99)))
+    return out
 
 
 def delist_onboarding_overlap(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
