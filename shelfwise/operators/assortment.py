@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import month_index
@@ -102,19 +102,40 @@ def score_skus(metrics: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence
 
     Imputed review and freight values exist only inside the score; the
     stored columns keep their NULLs.  A NULL GMV gives a NULL score.
+
+    All group statistics come from one aggregation: a column filled with its
+    median has min = least(min, median) and max = greatest(max, median) when
+    it has NULLs, and its plain min and max otherwise.
     """
-    filled = impute_median(metrics, ["avg_review", "freight_ratio"], by)
-    normed = minmax_normalize(
-        filled, ["gmv", "velocity", "avg_review_filled", "freight_ratio_filled"], by
-    )
+    filled = ("avg_review", "freight_ratio")
+    plain = ("gmv", "velocity")
+    aggs = []
+    for c in (*plain, *filled):
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
+    for c in filled:
+        aggs += [
+            F.percentile(F.col(c), 0.5).alias(f"_med_{c}"),
+            F.max(F.col(c).isNull().cast("int")).alias(f"_nulls_{c}"),
+        ]
+    stats = metrics.groupBy(*by).agg(*aggs)
+    for c in filled:
+        has_null = F.col(f"_nulls_{c}") == 1
+        stats = stats.withColumn(f"_min_{c}", F.when(has_null, F.least(f"_min_{c}", f"_med_{c}")).otherwise(F.col(f"_min_{c}")))
+        stats = stats.withColumn(f"_max_{c}", F.when(has_null, F.greatest(f"_max_{c}", f"_med_{c}")).otherwise(F.col(f"_max_{c}")))
+    joined = metrics.join(F.broadcast(stats), list(by), "left")
+
+    def norm(c: str, value) -> Column:
+        return (value - F.col(f"_min_{c}")) / (F.col(f"_max_{c}") - F.col(f"_min_{c}") + F.lit(1e-9))
+
+    review = F.coalesce(F.col("avg_review"), F.col("_med_avg_review"))
+    freight = F.coalesce(F.col("freight_ratio"), F.col("_med_freight_ratio"))
     score = (
-        F.lit(policy.weight("gmv")) * F.col("gmv_norm")
-        + F.lit(policy.weight("velocity")) * F.col("velocity_norm")
-        + F.lit(policy.weight("review")) * F.col("avg_review_filled_norm")
-        + F.lit(policy.weight("freight")) * (F.lit(1.0) - F.col("freight_ratio_filled_norm"))
+        F.lit(policy.weight("gmv")) * norm("gmv", F.col("gmv"))
+        + F.lit(policy.weight("velocity")) * norm("velocity", F.col("velocity"))
+        + F.lit(policy.weight("review")) * norm("avg_review", review)
+        + F.lit(policy.weight("freight")) * (F.lit(1.0) - norm("freight_ratio", freight))
     )
-    keep = [c for c in metrics.columns]
-    return normed.select(*keep, as_double(half_even(score, 4)).alias("score"))
+    return joined.select(*metrics.columns, as_double(half_even(score, 4)).alias("score"))
 
 
 def sku_scorecard(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:

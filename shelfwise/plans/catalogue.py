@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment, bands, promotion, reconcile, trends
-from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish
+from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.tables import read_band_margins
 
@@ -35,13 +34,13 @@ def catalogue_scorecard_of(fact: DataFrame, policy: Policy) -> DataFrame:
 
 def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Scorecard of every translated category, each normalised on its own; written partitioned by ``cat``."""
-    sc = catalogue_scorecard_of(catalogue_fact(spark, folder, policy), policy).select(*CATALOGUE_SCORECARD_COLUMNS)
+    sc = catalogue_scorecard_of(reuse(catalogue_fact(spark, folder, policy)), policy).select(*CATALOGUE_SCORECARD_COLUMNS)
     return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",))
 
 
 def catalogue_delist_list(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Delist rows of every category with the cutoff taken per category."""
-    sc = catalogue_scorecard_of(catalogue_fact(spark, folder, policy), policy)
+    sc = catalogue_scorecard_of(reuse(catalogue_fact(spark, folder, policy)), policy)
     return assortment.delist(sc, policy, ("cat",)).select(*CATALOGUE_DELIST_COLUMNS)
 
 
@@ -51,7 +50,7 @@ def catalogue_promo_of(fact: DataFrame, margins: DataFrame, policy: Policy) -> D
 
 def catalogue_promo_review(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Promotion review per category and band, with each category's ROI."""
-    out = catalogue_promo_of(catalogue_fact(spark, folder, policy), read_band_margins(spark, folder), policy)
+    out = catalogue_promo_of(reuse(catalogue_fact(spark, folder, policy)), read_band_margins(spark, folder), policy)
     return out.select(*CATALOGUE_PROMO_COLUMNS)
 
 
@@ -68,13 +67,13 @@ def catalogue_reconciliation_of(fact: DataFrame, margins: DataFrame, policy: Pol
 
 def catalogue_reconciliation(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per category: GMV of band matrix, scorecard and promotion review against the fact totals."""
-    fact = catalogue_fact(spark, folder, policy).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = reuse(catalogue_fact(spark, folder, policy))
     return catalogue_reconciliation_of(fact, read_band_margins(spark, folder), policy)
 
 
 def seller_onboarding_all_bands(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Top well-reviewed sellers per category in its undersupplied bands."""
-    fact = catalogue_fact(spark, folder, policy)
+    fact = reuse(catalogue_fact(spark, folder, policy))
     sc = catalogue_scorecard_of(fact, policy)
     out = assortment.onboarding_candidates(sc, bands.band_matrix(fact, policy), policy, ("cat",))
     return out.select("cat", F.col("rank").cast("int"), "seller_id", "skus", "gmv", "avg_review", "band")

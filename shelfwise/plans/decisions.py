@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
 from shelfwise.operators.facts import FACT_COLUMNS, delivered_items
-from shelfwise.plans.common import fact_for, output_folder, publish, sales
+from shelfwise.plans.common import fact_for, output_folder, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.sinks import fingerprint_files, write_table
 from shelfwise.sources.tables import read_band_margins, read_price_scenarios
@@ -96,7 +96,8 @@ def reconciliation_of(
 
 
 def _main(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
-    return main_fact_of(fact_for(sales(spark, folder), policy), policy)
+    """The main category's fact, materialised once for jobs that read it several times."""
+    return reuse(main_fact_of(fact_for(sales(spark, folder), policy), policy))
 
 
 # ---------------------------------------------------------------- jobs
@@ -262,12 +263,13 @@ def promo_daily_curve(spark: SparkSession, folder: str, policy: Policy = DEFAULT
 
 def promo_discount_by_product(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-product event price cut and its cost."""
-    return promotion.discount_by_product(_main(spark, folder, policy), policy, ()).drop("discount_exact")
+    fact = main_fact_of(fact_for(sales(spark, folder), policy), policy)
+    return promotion.discount_by_product(fact, policy, ()).drop("discount_exact")
 
 
 def promo_review_by_seller(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Event week against the baseline per seller of the main category."""
-    return promotion.promo_review_by_seller(_main(spark, folder, policy), policy)
+    return promotion.promo_review_by_seller(main_fact_of(fact_for(sales(spark, folder), policy), policy), policy)
 
 
 def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
