@@ -35,7 +35,7 @@ def catalogue_scorecard_of(fact: DataFrame, policy: Policy) -> DataFrame:
 def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Scorecard of every translated category, each normalised on its own; written partitioned by ``cat``."""
     sc = catalogue_scorecard_of(reuse(catalogue_fact(spark, folder, policy)), policy).select(*CATALOGUE_SCORECARD_COLUMNS)
-    return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",))
+    return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",), rebalance=True)
 
 
 def catalogue_delist_list(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

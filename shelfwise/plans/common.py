@@ -62,9 +62,10 @@ def publish(
     name: str,
     partition_by: tuple[str, ...] = (),
     fmt: str = "parquet",
+    rebalance: bool = False,
 ) -> DataFrame:
     """Overwrite ``folder/name`` with ``df`` and return the stored table."""
     schema = df.schema
     path = f"{folder}/{name}"
-    write_table(df, path, fmt, partition_by)
+    write_table(df, path, fmt, partition_by, rebalance)
     return read_written(df.sparkSession, path, schema, fmt)

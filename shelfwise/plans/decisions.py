@@ -106,7 +106,7 @@ def _main(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
 def fact_table_build(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Item-level sales fact of the policy categories, written partitioned by ``cat``."""
     fact = fact_for(sales(spark, folder), policy).select(*FACT_COLUMNS)
-    return publish(fact, output_folder(spark, "fact_table_build", output_dir), "fact", ("cat",))
+    return publish(fact, output_folder(spark, "fact_table_build", output_dir), "fact", ("cat",), rebalance=True)
 
 
 def price_band_matrix(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:

@@ -44,9 +44,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_table(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+    rebalance: bool = False,
 ) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet or headered UTF-8 CSV."""
+    """Overwrite ``path`` with ``df`` as Parquet or headered UTF-8 CSV.
+
+    ``rebalance`` asks adaptive execution to reshuffle the rows by the
+    partition columns into evenly sized tasks before writing, splitting a
+    hot partition value over several tasks: each task then writes few,
+    reasonably sized files instead of one small file per value.
+    """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

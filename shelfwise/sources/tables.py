@@ -43,7 +43,8 @@ def read_table(
     """Read one table of the folder and conform it to ``schema``."""
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        # The fixed schema is applied on read, so no footer has to be read to infer one.
+        raw = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         raw = (
             spark.read.option("header", True)
