@@ -36,6 +36,7 @@ class StreamRun:
     output: str
     checkpoint: str
     max_files_per_trigger: int | None = None
+    snapshot_every: int = 20
 
 
 def _run(folder: str, spark: SparkSession, job: str, run: StreamRun | None) -> StreamRun:
@@ -118,7 +119,7 @@ def streaming_dedup_lines(
 
 def _aggregate_stream(stream: DataFrame, keys: list[str], aggs: list, run: StreamRun) -> tuple[KeyedUpdateLog, DataFrame]:
     agg = stream.groupBy(*keys).agg(*aggs)
-    log = KeyedUpdateLog(f"{run.output}/updates", keys)
+    log = KeyedUpdateLog(run.output, keys, run.snapshot_every)
     q = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint)

@@ -3,14 +3,14 @@
 A streaming aggregation in ``update`` mode emits, per micro-batch, the
 current running values of the keys it changed; Spark keeps the running
 state in its checkpointed state store.  ``KeyedUpdateLog`` writes each
-batch's rows to ``<path>/batch_id=<n>`` with overwrite, so a batch replayed
-after a failure replaces its own output and nothing is counted twice.  The
-current table is the latest row per key across the log.
+batch's rows to ``<path>/updates/batch_id=<n>`` with overwrite, so a batch
+replayed after a failure replaces its own output and nothing is counted
+twice.  The current table is the latest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,28 +24,63 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedUpdateLog:
-    """foreachBatch target that logs each batch's updated rows under its batch id."""
+    """foreachBatch target that logs each batch's updated rows under its batch id.
 
-    def __init__(self, path: str, keys: Sequence[str], on_batch: Callable[[DataFrame], None] | None = None):
+    Every ``snapshot_every`` batches the current table is also written as a
+    snapshot labelled with the batch id, so reading the current table takes
+    the newest snapshot plus only the batches logged after it (partition
+    pruning on ``batch_id``), however long the stream has run.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.on_batch = on_batch
-        self.schema: T.StructType | None = None
+        self.snapshot_every = snapshot_every
+
+    @property
+    def updates(self) -> str:
+        return f"{self.path}/updates"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.schema = batch.schema
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        if self.on_batch is not None:
-            self.on_batch(self.current(batch.sparkSession, batch.schema))
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Latest row per key over all logged batches."""
-        if not _exists(spark, self.path):
+        batch.write.mode("overwrite").parquet(f"{self.updates}/batch_id={batch_id}")
+        if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
+            snap = self.current(batch.sparkSession, batch.schema, upto=batch_id)
+            snap.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        """Id of the newest complete snapshot (at or before ``upto``), if any."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                n = int(name.split("=", 1)[1])
+                if upto is None or n <= upto:
+                    ids.append(n)
+        return max(ids) if ids else None
+
+    def current(self, spark: SparkSession, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        """Latest row per key: the newest snapshot overlaid with the batches logged after it."""
+        if not _exists(spark, self.updates):
             return spark.createDataFrame([], schema)
         logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        log = spark.read.schema(logged).parquet(self.path)
-        values = [c for c in schema.fieldNames() if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
+        log = spark.read.schema(logged).parquet(self.updates)
+        snap_id = self._latest_snapshot(spark, upto)
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= upto)
+        if snap_id is not None:
+            snap = spark.read.schema(schema).parquet(f"{self.snapshots}/upto={snap_id}")
+            log = log.filter(F.col("batch_id") > snap_id).unionByName(
+                snap.withColumn("batch_id", F.lit(snap_id).cast("long"))
+            )
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

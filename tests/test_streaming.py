@@ -45,8 +45,8 @@ def _arrive(folder: Path, parts, name: str, upto: int) -> None:
             pq.write_table(chunk, target)
 
 
-def _run(tmp_path, name):
-    return jobs.StreamRun(str(tmp_path / name / "out"), str(tmp_path / name / "cp"), max_files_per_trigger=1)
+def _run(tmp_path, name, snapshot_every=2):
+    return jobs.StreamRun(str(tmp_path / name / "out"), str(tmp_path / name / "cp"), 1, snapshot_every)
 
 
 def test_fact_append_survives_restart(spark, arriving, tmp_path):
@@ -80,6 +80,8 @@ def test_band_gmv_and_dedup_match_batch(spark, arriving, tmp_path):
     assert_same_rows([r.asDict() for r in bands.collect()], [r.asDict() for r in want.collect()], cols, ["cat", "price_band"])
     clean = dedup_lines(sales(spark, str(folder)).lines)
     assert dedup.count() == clean.count() == clean.select("order_id", "order_item_id").distinct().count()
+    # Three batches with a snapshot after every second one: the read combines a snapshot and a later batch.
+    assert (Path(band_run.output) / "snapshots" / "upto=1" / "_SUCCESS").exists()
 
 
 def test_review_means_upsert(spark, arriving, tmp_path):
