@@ -58,3 +58,13 @@ def test_decision_run_writes_tables_and_manifest(spark, sf0001, tmp_path):
     assert manifest["metrics"]["scorecard_rows"] == rows["scorecard"]
     assert all(r["passed"] for r in manifest["reconciliation"])
     assert Path(out / "manifest" / "input_fingerprints").exists()
+
+
+def test_csv_round_trip_keeps_infinity_and_nulls(spark, tmp_path):
+    from shelfwise.plans.common import publish
+
+    df = spark.createDataFrame(
+        [("high", float("inf"), None, 1), ("low", 0.1, "x", None)], "price_band string, roi double, note string, n int"
+    )
+    back = publish(df, str(tmp_path), "t", (), "csv")
+    assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
