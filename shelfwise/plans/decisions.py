@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from shelfwise.operators import assortment, bands, pricing, promotion, reconcile
 from shelfwise.operators.facts import FACT_COLUMNS, delivered_items
 from shelfwise.plans.common import fact_for, output_folder, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
-from shelfwise.sources.sinks import fingerprint_files, write_table
+from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
 from shelfwise.sources.tables import read_band_margins, read_price_scenarios
 
 DELIST_COLUMNS = (*assortment.SCORECARD_COLUMNS, "reason")
@@ -329,8 +330,7 @@ def _manifest(
         "reconciliation": [r.asDict() for r in recon],
         "input_fingerprints": f"{out}/manifest/input_fingerprints",
     }
-    manifest = spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "value string")
-    manifest.coalesce(1).write.mode("overwrite").text(f"{out}/manifest/run")
+    write_text_file(spark, f"{out}/manifest/run.json", json.dumps(doc, sort_keys=True, indent=2))
 
 
 def scoped_lines_of(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
@@ -364,6 +364,18 @@ def run_manifest(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLI
     return spark.createDataFrame([(r["metric"], int(r["value"])) for r in metrics], "metric string, value bigint")
 
 
+def publish_all(tables: dict, out: str, workers: int = 6) -> dict:
+    """Write independent tables concurrently (one Spark job each) and return the stored tables.
+
+    The writes share nothing, so submitting them from a few driver threads
+    overlaps their scheduling and commit overhead; Spark runs the jobs side
+    by side on the free cores.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
+        futures = {name: pool.submit(publish, df, out, name, parts) for name, (df, parts) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def category_decision_run(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None
 ) -> DataFrame:
@@ -395,7 +407,7 @@ def category_decision_run(
             "pricing": (grid, ()),
             "promotion": (promo.select(*promotion.REVIEW_COLUMNS), ()),
         }
-        stored = {name: publish(df, out, name, parts) for name, (df, parts) in tables.items()}
+        stored = publish_all(tables, out)
         # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
         metrics = reconcile.run_statistics(fact, fact, stored).collect()
         _manifest(spark, folder, out, policy, metrics, recon)

@@ -13,7 +13,7 @@ from shelfwise.functions.ids import id_set
 from shelfwise.operators import quality
 from shelfwise.plans.common import output_folder, publish, sales
 from shelfwise.sources import schemas
-from shelfwise.sources.sinks import fingerprint_files, write_table
+from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
 from shelfwise.sources.tables import read_ledgers, read_table
 
 
@@ -92,7 +92,5 @@ def evidence_ledger_audit(spark: SparkSession, folder: str, output_dir: str | No
             "generated_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "counts": {k: v for k, v in summary.items() if k != "violations"},
         }
-        spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{out}/manifest")
+        write_text_file(spark, f"{out}/manifest.json", json.dumps(doc, sort_keys=True, indent=2))
     return violations

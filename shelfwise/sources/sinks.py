@@ -96,6 +96,18 @@ def write_and_reload(
     return read_written(df.sparkSession, path, schema, fmt)
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text document (a manifest) through the cluster's file system, replacing it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def fingerprint_files(
     spark: SparkSession, folder: str, pattern: str = "*", names: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -51,8 +51,7 @@ def test_decision_run_writes_tables_and_manifest(spark, sf0001, tmp_path):
     assert rows["pricing"] == 36
     for name, n in rows.items():
         assert spark.read.parquet(str(out / name)).count() == n
-    text = "".join(p.read_text() for p in (out / "manifest" / "run").glob("part-*"))
-    manifest = json.loads(text)
+    manifest = json.loads((out / "manifest" / "run.json").read_text())
     assert manifest["policy_version"] == "category-decision-v2"
     assert manifest["comparison_categories"] == ["bed_bath_table", "furniture_decor"]
     assert manifest["metrics"]["scorecard_rows"] == rows["scorecard"]
