@@ -64,3 +64,27 @@ def test_ingest_rules_pick_the_first_failure(spark):
     )
     got = [r.failed_rule for r in quality.classify_rows(df, quality.INGEST_RULES["order_lines"]).collect()]
     assert got == ["missing_order_id", "order_item_id_below_1", None]
+
+
+def test_clean_ledgers_pass_and_get_a_manifest(spark, tmp_path):
+    import json
+
+    from shelfwise.plans import quality as jobs
+
+    # Made-up ledgers that satisfy every check.
+    tables = {
+        "evidence_sources": spark.createDataFrame([("S1", "t", "p", "2020", "http://a", "1", None)], schemas.EVIDENCE_SOURCES),
+        "evidence_claims": spark.createDataFrame([("C1", "s", "fact", "S1", "A1", "ok", "2020-01-01")], schemas.EVIDENCE_CLAIMS),
+        "evidence_assumptions": spark.createDataFrame([(f"A{i}", "n", "b", "s", None) for i in range(1, 8)], schemas.EVIDENCE_ASSUMPTIONS),
+        "evidence_gaps": spark.createDataFrame([(f"G{i}", "d", "i", "o", "s") for i in range(14)], schemas.EVIDENCE_GAPS),
+        "evidence_contradictions": spark.createDataFrame([(f"K{i}", "t", "S1", "x", "r", "s") for i in range(6)], schemas.EVIDENCE_CONTRADICTIONS),
+    }
+    folder = tmp_path / "ledgers"
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    out = tmp_path / "audit"
+    assert jobs.evidence_ledger_audit(spark, str(folder), str(out)).count() == 0
+    manifest = json.loads((out / "manifest.json").read_text())
+    assert manifest["status"] == "passed" and manifest["counts"]["evidence_gaps"] == 14
+    hashes = spark.read.json(str(out / "ledger_fingerprints")).collect()
+    assert len(hashes) == 5 and all(len(r.sha256) == 64 for r in hashes)
