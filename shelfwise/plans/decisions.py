@@ -333,11 +333,6 @@ def _manifest(
     write_text_file(spark, f"{out}/manifest/run.json", json.dumps(doc, sort_keys=True, indent=2))
 
 
-def scoped_lines_of(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
-    t = sales(spark, folder)
-    return delivered_items(t.lines, t.orders, t.products, t.categories, policy)
-
-
 def run_manifest(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Run statistics as metric rows; also writes the JSON manifest with fingerprints and reconciliation."""
     out = output_folder(spark, "run_manifest", output_dir)

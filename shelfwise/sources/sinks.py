@@ -87,15 +87,6 @@ def read_written(
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def write_and_reload(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Write ``df`` and return the stored copy, typed as ``df`` was."""
-    schema = df.schema
-    write_table(df, path, fmt, partition_by)
-    return read_written(df.sparkSession, path, schema, fmt)
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text document (a manifest) through the cluster's file system, replacing it."""
     jvm = spark.sparkContext._jvm

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.bands import price_band
 from shelfwise.functions.numeric import half_even, half_up
 from shelfwise.operators import bands
-from shelfwise.operators.facts import build_fact
+from shelfwise.operators.facts import assign_price_band, build_fact
 from tests.helpers import money, sales_tables, ts
 
 
@@ -45,8 +45,9 @@ def test_fact_keeps_delivered_translated_lines_with_review_means(spark):
 
 def test_price_band_edges_and_null(spark):
     df = spark.createDataFrame([(money(x),) for x in [24.99, 25, 50, 100, None]], "price decimal(12,2)")
-    got = [r[0] for r in df.select(price_band("price")).collect()]
+    got = [r.price_band for r in assign_price_band(df).collect()]
     assert got == ["low", "mid", "mid_high", "high", "high"]
+    assert [r[0] for r in df.select(price_band("price")).collect()] == got
 
 
 def test_rounding_rules(spark):

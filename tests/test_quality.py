@@ -14,6 +14,7 @@ def test_id_lists_are_cleaned(spark):
     df = spark.createDataFrame([(" S1; ;S2;S1",), (None,), ("\tS3;s3",), ("   ",)], "ids string")
     got = [r[0] for r in df.select(id_set("ids")).collect()]
     assert got == [["S1", "S2"], [], ["S3", "s3"], []]
+    assert [r.ids_set for r in quality.split_ids(df, "ids").collect()] == got
 
 
 def _ledgers(spark):
