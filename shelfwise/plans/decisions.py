@@ -273,19 +273,53 @@ def promo_review_by_seller(spark: SparkSession, folder: str, policy: Policy = DE
     return promotion.promo_review_by_seller(main_fact_of(fact_for(sales(spark, folder), policy), policy), policy)
 
 
+def multiset_comparison(pairs: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
+    """For each (tbl, format, written, read): row counts and whether both hold the same multiset.
+
+    Rows are encoded as JSON of all their columns (NULLs kept) so tables of
+    different schemas compare in one aggregation: count each encoded row
+    on both sides and require equal counts.
+    """
+    parts = []
+    for tbl, fmt, written, read in pairs:
+        cols = [F.col(c) for c in written.columns]
+        for side, df in ((1, written), (-1, read)):
+            parts.append(
+                df.select(
+                    F.lit(tbl).alias("tbl"),
+                    F.lit(fmt).alias("format"),
+                    F.lit(side).alias("side"),
+                    F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"),
+                )
+            )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    per_row = union.groupBy("tbl", "format", "row").agg(
+        F.count(F.when(F.col("side") == 1, 1)).alias("_w"), F.count(F.when(F.col("side") == -1, 1)).alias("_r")
+    )
+    return per_row.groupBy("tbl", "format").agg(
+        F.sum("_w").cast("bigint").alias("rows_written"),
+        F.sum("_r").cast("bigint").alias("rows_read"),
+        F.bool_and(F.col("_w") == F.col("_r")).alias("identical"),
+    )
+
+
 def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Write the six decision tables as CSV and as Parquet, read them back and compare.
 
     A table round-trips when the stored rows equal the written rows as a
-    multiset (both differences empty), NULLs and +Infinity included.
+    multiset, NULLs and +Infinity included.  The tables are persisted so the
+    twelve writes and the comparison read the same rows; the writes run
+    concurrently and the comparison is one aggregation.
     """
     out = output_folder(spark, "decision_tables_roundtrip", output_dir)
-    t = sales(spark, folder)
-    fact = fact_for(t, policy)
+    level = StorageLevel.MEMORY_AND_DISK
+    fact = fact_for(sales(spark, folder), policy).persist(level)
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
     matrix = matrix_of(fact, policy)
-    sc = scorecard_of(main, policy)
+    sc = scorecard_of(main, policy).persist(level)
     tables = {
         "price_band_matrix": (matrix, ("cat",)),
         "sku_scorecard": (sc.select(*assortment.SCORECARD_COLUMNS), ()),
@@ -294,17 +328,23 @@ def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy =
         "pricing_scenarios": (pricing_of(sc, margins, policy), ()),
         "promo_review": (promo_of(main, margins, policy).select(*promotion.REVIEW_COLUMNS), ()),
     }
-    rows = []
-    for name, (df, parts) in tables.items():
-        written = df.persist(StorageLevel.MEMORY_AND_DISK)
-        n_written = written.count()
-        for fmt in ("csv", "parquet"):
-            back = publish(written, f"{out}/{fmt}", name, parts, fmt)
-            n_read = back.count()
-            same = n_read == n_written and back.exceptAll(written).isEmpty() and written.exceptAll(back).isEmpty()
-            rows.append((name, fmt, n_written, n_read, bool(same)))
-        written.unpersist()
-    return spark.createDataFrame(rows, "tbl string, format string, rows_written bigint, rows_read bigint, identical boolean")
+    written = {name: df.persist(level) for name, (df, _) in tables.items()}
+    try:
+        jobs = {
+            f"{fmt}/{name}": (written[name], parts, fmt)
+            for name, (_, parts) in tables.items()
+            for fmt in ("csv", "parquet")
+        }
+        stored = publish_all(jobs, out)
+        pairs = [(key.split("/", 1)[1], key.split("/", 1)[0], jobs[key][0], stored[key]) for key in jobs]
+        rows = multiset_comparison(pairs).collect()
+    finally:
+        for df in (*written.values(), sc, fact):
+            df.unpersist()
+    return spark.createDataFrame(
+        [(r.tbl, r.format, r.rows_written, r.rows_read, r.identical) for r in rows],
+        "tbl string, format string, rows_written bigint, rows_read bigint, identical boolean",
+    )
 
 
 # ---------------------------------------------------------------- the decision run
@@ -362,12 +402,14 @@ def run_manifest(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLI
 def publish_all(tables: dict, out: str, workers: int = 6) -> dict:
     """Write independent tables concurrently (one Spark job each) and return the stored tables.
 
+    ``tables`` maps a name (the sub-folder) to (DataFrame, partition columns[, format]).
+
     The writes share nothing, so submitting them from a few driver threads
     overlaps their scheduling and commit overhead; Spark runs the jobs side
     by side on the free cores.
     """
     with ThreadPoolExecutor(max_workers=min(workers, len(tables))) as pool:
-        futures = {name: pool.submit(publish, df, out, name, parts) for name, (df, parts) in tables.items()}
+        futures = {name: pool.submit(publish, spec[0], out, name, *spec[1:]) for name, spec in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -67,3 +67,17 @@ def test_csv_round_trip_keeps_infinity_and_nulls(spark, tmp_path):
     )
     back = publish(df, str(tmp_path), "t", (), "csv")
     assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+
+
+def test_decision_tables_round_trip_in_both_formats(spark, sf0001, tmp_path):
+    rows = decisions.decision_tables_roundtrip(spark, sf0001, output_dir=str(tmp_path)).collect()
+    assert len(rows) == 12 and {r.format for r in rows} == {"csv", "parquet"}
+    assert all(r.identical and r.rows_written == r.rows_read for r in rows)
+    assert (tmp_path / "csv" / "price_band_matrix").exists()
+
+
+def test_multiset_comparison_sees_a_missing_copy(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None)], "k int, v string")
+    r = decisions.multiset_comparison([("t", "f", a, b)]).first()
+    assert (r.rows_written, r.rows_read, r.identical) == (3, 2, False)
