@@ -114,9 +114,17 @@ class Ledgers:
         }
 
 
-def read_ledgers(spark: SparkSession, folder: str, fmt: str = "parquet") -> Ledgers:
+def read_ledgers(
+    spark: SparkSession, folder: str, fmt: str = "parquet", assumptions_fmt: str | None = None
+) -> Ledgers:
+    """Read the five ledgers as text; the assumptions may come in another format (a JSON array).
+
+    A JSON entry without the optional ``data_gap`` reads as NULL.
+    """
+
     def r(name: str) -> DataFrame:
-        return read_table(spark, folder, name, schemas.LEDGERS[name], fmt)
+        own = assumptions_fmt if (name == "evidence_assumptions" and assumptions_fmt) else fmt
+        return read_table(spark, folder, name, schemas.LEDGERS[name], own)
 
     return Ledgers(
         sources=r("evidence_sources"),

@@ -89,3 +89,31 @@ def test_clean_ledgers_pass_and_get_a_manifest(spark, tmp_path):
     assert manifest["status"] == "passed" and manifest["counts"]["evidence_gaps"] == 14
     hashes = spark.read.json(str(out / "ledger_fingerprints")).collect()
     assert len(hashes) == 5 and all(len(r.sha256) == 64 for r in hashes)
+
+
+def test_ledgers_from_csv_and_a_json_array(spark, tmp_path):
+    import json
+
+    from shelfwise.sources.tables import read_ledgers
+
+    # Made-up ledger files in the layout the research team keeps: CSV tables and a JSON array.
+    (tmp_path / "evidence_sources.csv").write_text(
+        'source_id,title,publisher,published_at,url,source_tier,notes\nS1,"Report, 2020",P,2020-05,http://a,1,\n'
+    )
+    (tmp_path / "evidence_claims.csv").write_text(
+        "claim_id,statement,claim_type,source_ids,assumption_ids,status,updated_at\nC1,s,fact,S1; S1,A1,ok,2020-01-01\n"
+    )
+    (tmp_path / "evidence_gaps.csv").write_text("gap_id,description,impact,owner,status\nG1,d,i,o,open\n")
+    (tmp_path / "evidence_contradictions.csv").write_text(
+        "contradiction_id,topic,source_a,source_b,resolution,status\nK1,t,S1,free text,r,closed\n"
+    )
+    (tmp_path / "evidence_assumptions.json").write_text(json.dumps([
+        {"assumption_id": "A1", "name": "n", "base": "0.2", "sensitivity": "s", "data_gap": "G1"},
+        {"assumption_id": "A2", "name": "n", "base": "0.3", "sensitivity": "s"},
+    ]))
+    led = read_ledgers(spark, str(tmp_path), "csv", assumptions_fmt="json")
+    assert led.sources.first().title == "Report, 2020"
+    assert {r.assumption_id: r.data_gap for r in led.assumptions.collect()} == {"A1": "G1", "A2": None}
+    rows = {tuple(r) for r in quality.ledger_violations(led.sources, led.claims, led.assumptions, led.gaps, led.contradictions).collect()}
+    assert ("count_mismatch", "evidence_assumptions", None, "expected=7 actual=2") in rows
+    assert not any(r[0] in ("unknown_source", "unknown_assumption", "unsupported") for r in rows)
