@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, assortment, models
+from shelfwise.operators import approx, assortment
 from shelfwise.plans import analysis
 from shelfwise.plans.common import catalogue_fact, policy_fact
 from shelfwise.plans.decisions import delist_of, main_fact_of, scorecard_of

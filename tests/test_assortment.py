@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment
 from tests.helpers import fact_rows, ts
@@ -78,4 +77,3 @@ def test_onboarding_ties_and_best_band(spark):
         ("s1", 10.0, 2, "mid", 4.75),
         ("s2", 10.0, 1, "high", 5.0),
     ]
-    assert F is not None

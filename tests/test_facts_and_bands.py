@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import price_band
 from shelfwise.functions.numeric import half_even, half_up
@@ -76,4 +75,3 @@ def test_gap_ratio_uses_rounded_shares(spark):
     df = spark.createDataFrame([("c", "low", 1, money(1)), ("c", "high", 2, money(2))], "cat string, price_band string, skus long, gmv_exact decimal(22,2)")
     out = {r.price_band: r for r in bands.band_shares(df).collect()}
     assert out["low"].sku_share == 0.3333 and out["low"].gmv_share == 0.3333 and out["low"].gap_ratio == 1.0
-    assert F is not None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from shelfwise.operators import pricing, promotion
 from shelfwise.policy import Policy
@@ -90,4 +89,3 @@ def test_no_discount_gives_infinite_roi(spark):
     ]
     r = promotion.promo_review(fact_rows(spark, rows), margins(spark)).first()
     assert r.promo_roi_total == float("inf")
-    assert F is not None
