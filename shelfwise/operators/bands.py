@@ -32,17 +32,19 @@ def band_metrics(fact: DataFrame, by: Sequence[str] = ("cat", "price_band")) ->
     ``gmv_exact`` keeps the decimal sum for later shares; ``gmv`` and
     ``avg_review`` are rounded half away from zero.
     """
-    return (
-        fact.groupBy(*by)
-        .agg(
-            F.count_distinct("product_id").alias("skus"),
-            F.count(F.lit(1)).alias("items"),
-            F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
-            F.avg("review_score").alias("_review_mean"),
-        )
-        .withColumn("gmv", as_double(half_up("gmv_exact", 2)))
-        .withColumn("avg_review", as_double(half_up("_review_mean", 2)))
-        .drop("_review_mean")
+    agg = fact.groupBy(*by).agg(
+        F.count_distinct("product_id").alias("skus"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
+        F.avg("review_score").alias("_review_mean"),
+    )
+    return agg.select(
+        *by,
+        "skus",
+        "items",
+        "gmv_exact",
+        as_double(half_up("gmv_exact", 2)).alias("gmv"),
+        as_double(half_up("_review_mean", 2)).alias("avg_review"),
     )
 
 
@@ -56,14 +58,13 @@ def band_shares(metrics: DataFrame, within: Sequence[str] = ("cat",)) -> DataFra
     gmv = half_up("gmv_exact", 2)
     sku_share = half_even(exact_ratio(F.col("skus"), F.sum("skus").over(w), 0), 4)
     gmv_share = half_even(exact_ratio(gmv, F.sum(gmv).over(w), 2), 4)
-    return (
-        metrics.withColumn("_sku_share", sku_share)
-        .withColumn("_gmv_share", gmv_share)
-        .withColumn("_gap_ratio", half_even(exact_ratio("_gmv_share", "_sku_share", 4, 8), 2))
-        .withColumn("sku_share", as_double("_sku_share"))
-        .withColumn("gmv_share", as_double("_gmv_share"))
-        .withColumn("gap_ratio", as_double("_gap_ratio"))
-        .drop("_sku_share", "_gmv_share", "_gap_ratio")
+    shares = metrics.select("*", sku_share.alias("_sku_share"), gmv_share.alias("_gmv_share"))
+    gap = half_even(exact_ratio("_gmv_share", "_sku_share", 4, 8), 2)
+    return shares.select(
+        *metrics.columns,
+        as_double("_sku_share").alias("sku_share"),
+        as_double("_gmv_share").alias("gmv_share"),
+        as_double(gap).alias("gap_ratio"),
     )
 
 

@@ -38,21 +38,14 @@ def band_margin_lookup(margins: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
     Two margin rows in one band raise an error when the result is computed.
     """
-    w = Window.partitionBy("price_band")
-    keyed = margins.select(
-        price_band("price_min_brl", policy).alias("price_band"),
-        "price_min_brl",
-        "price_max_brl",
-        "assumed_margin_rate",
+    band = price_band("price_min_brl", policy)
+    rows_in_band = F.count(F.lit(1)).over(Window.partitionBy(band))
+    rate = F.when(
+        rows_in_band > 1, F.raise_error(F.concat(F.lit("two margin rows fall in band "), band))
+    ).otherwise(F.col("assumed_margin_rate"))
+    return margins.select(
+        band.alias("price_band"), "price_min_brl", "price_max_brl", rate.alias("assumed_margin_rate")
     )
-    checked = keyed.withColumn("_n", F.count(F.lit(1)).over(w)).withColumn(
-        "assumed_margin_rate",
-        F.when(
-            F.col("_n") > 1,
-            F.raise_error(F.concat(F.lit("two margin rows fall in band "), F.col("price_band"))),
-        ).otherwise(F.col("assumed_margin_rate")),
-    )
-    return checked.drop("_n")
 
 
 def margin_baseline(
@@ -85,9 +78,8 @@ def move_label(p: Column) -> Column:
 
 def _explode_grid(baseline: DataFrame, moves: Sequence[float], elasticities: Sequence[float]) -> DataFrame:
     pairs = [F.struct(_dec(p).alias("p"), _dec(e).alias("e")) for p in moves for e in elasticities]
-    return baseline.withColumn("_s", F.explode(F.array(*pairs))).select(
-        "*", F.col("_s.p").alias("p"), F.col("_s.e").alias("e")
-    ).drop("_s")
+    cols = baseline.columns
+    return baseline.select(*cols, F.inline(F.array(*pairs)))
 
 
 def pricing_grid(

@@ -34,7 +34,7 @@ def _pct_change(new, old):
 def _windows(fact: DataFrame, policy: Policy) -> DataFrame:
     ev = in_window("ts", policy.event_window)
     bl = in_window("ts", policy.baseline_window)
-    return fact.filter(ev | bl).withColumn("_event", ev).withColumn("_base", bl)
+    return fact.filter(ev | bl).select("*", ev.alias("_event"), bl.alias("_base"))
 
 
 def window_totals(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat", "price_band")) -> DataFrame:
@@ -86,6 +86,7 @@ def discount_by_product(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Se
     e_mean = exact_mean("_e_sum", "_e_n")
     b_mean = exact_mean("_b_sum", "_b_n")
     cheaper = e_mean < b_mean
+    discount = F.when(cheaper, (b_mean - e_mean) * F.col("event_units")).otherwise(F.lit(0)).cast("decimal(38,12)")
     return per.select(
         *by,
         "product_id",
@@ -93,8 +94,9 @@ def discount_by_product(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Se
         as_double(b_mean).alias("base_price"),
         "event_units",
         cheaper.alias("cheaper"),
-        F.when(cheaper, (b_mean - e_mean) * F.col("event_units")).otherwise(F.lit(0)).cast("decimal(38,12)").alias("discount_exact"),
-    ).withColumn("discount_cost", as_double("discount_exact"))
+        discount.alias("discount_exact"),
+        as_double(discount).alias("discount_cost"),
+    )
 
 
 def discount_cost(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:
