@@ -4,7 +4,7 @@ Order lines (or reviews) are read as a stream of files; the dimensions
 (orders, products, categories, review means) are static tables joined to
 each micro-batch and persisted so a batch does not rescan them.  No
 watermark is set: a late line still updates its old day, hour or band,
-which the contracts require, so state grows with the number of keys
+which is the point of these jobs, so state grows with the number of keys
 (orders, products, sellers x days), not with rows.  Every job keeps its
 progress in a checkpoint folder; restarting with the same folder resumes
 where it stopped without losing or repeating rows.
