@@ -48,9 +48,14 @@ uniform_draws = _counter_rng()
 
 
 def margin_draw_sums(rows: DataFrame, draws: int, seed: int, spread: float, chunk: int = 2048) -> DataFrame:
-    """Per band and draw, the partition-local sum of gmv x sampled margin; rows need key, price_band, gmv, m."""
+    """Per band and draw, the partition-local sum of gmv x sampled margin; rows need key, price_band, gmv, m.
+
+    Each row's contribution is rounded to whole cents and summed as int64,
+    so partial sums (and Spark's sum of them) are exact: the result does not
+    depend on partitioning or on the order in which partials arrive.
+    """
     schema = T.StructType(
-        [T.StructField("price_band", T.StringType()), T.StructField("draw", T.IntegerType()), T.StructField("gp", T.DoubleType())]
+        [T.StructField("price_band", T.StringType()), T.StructField("draw", T.IntegerType()), T.StructField("gp_cents", T.LongType())]
     )
     draw_matrix = uniform_draws
 
@@ -58,14 +63,15 @@ def margin_draw_sums(rows: DataFrame, draws: int, seed: int, spread: float, chun
         acc: dict[str, np.ndarray] = {}
         for pdf in batches:
             for band, g in pdf.groupby("price_band"):
-                total = acc.setdefault(band, np.zeros(draws))
+                total = acc.setdefault(band, np.zeros(draws, dtype=np.int64))
                 for i in range(0, len(g), chunk):
                     part = g.iloc[i : i + chunk]
                     u = draw_matrix(part["key"].to_numpy(), draws, seed)
                     margin = part["m"].to_numpy()[:, None] + spread * (2.0 * u - 1.0)
-                    total += (part["gmv"].to_numpy()[:, None] * margin).sum(axis=0)
+                    cents = np.rint(part["gmv"].to_numpy()[:, None] * margin * 100.0).astype(np.int64)
+                    total += cents.sum(axis=0)
         for band, total in acc.items():
-            yield pd.DataFrame({"price_band": band, "draw": np.arange(draws, dtype=np.int32), "gp": total})
+            yield pd.DataFrame({"price_band": band, "draw": np.arange(draws, dtype=np.int32), "gp_cents": total})
 
     return rows.select("key", "price_band", "gmv", "m").mapInPandas(fold, schema)
 
@@ -83,7 +89,11 @@ def monte_carlo_margins(
         .join(F.broadcast(margins_by_band), "price_band")
         .withColumn("key", F.xxhash64("product_id", "seller_id", "price_band"))
     )
-    sims = margin_draw_sums(rows, draws, seed, spread).groupBy("price_band", "draw").agg(F.sum("gp").alias("gp"))
+    sims = (
+        margin_draw_sums(rows, draws, seed, spread)
+        .groupBy("price_band", "draw")
+        .agg((F.sum("gp_cents") / F.lit(100.0)).alias("gp"))
+    )
     spread_stats = sims.groupBy("price_band").agg(
         F.percentile("gp", [0.05, 0.95]).alias("_p")
     )
@@ -93,8 +103,8 @@ def monte_carlo_margins(
     return expected.join(spread_stats, "price_band").select(
         "price_band",
         "expected_gp",
-        F.round(F.col("_p")[0], 6).alias("gp_p05"),
-        F.round(F.col("_p")[1], 6).alias("gp_p95"),
+        F.col("_p")[0].alias("gp_p05"),
+        F.col("_p")[1].alias("gp_p95"),
     )
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, assortment
+from shelfwise.operators import approx, assortment, models
 from shelfwise.plans import analysis
 from shelfwise.plans.common import catalogue_fact, policy_fact
 from shelfwise.plans.decisions import delist_of, main_fact_of, scorecard_of
@@ -154,3 +154,12 @@ def test_upsert_merge_is_idempotent_and_complete(spark, sf001, tmp_path):
     v2 = spark.read.parquet(str(tmp_path / "v2"))
     v3 = spark.read.parquet(str(tmp_path / "v3"))
     assert v2.exceptAll(v3).isEmpty() and v3.exceptAll(v2).isEmpty()
+
+
+def test_monte_carlo_does_not_depend_on_partitioning(spark):
+    rows = [(f"p{i}", "s", "low" if i % 2 else "high", 10.0 + i) for i in range(200)]
+    sc = spark.createDataFrame(rows, "product_id string, seller_id string, price_band string, gmv double")
+    m = spark.createDataFrame([("low", 0.2), ("high", 0.4)], "price_band string, m double")
+    one = models.monte_carlo_margins(sc.repartition(1), m, draws=500).orderBy("price_band").collect()
+    many = models.monte_carlo_margins(sc.repartition(7), m, draws=500).orderBy("price_band").collect()
+    assert one == many
