@@ -49,3 +49,9 @@ def exact_ratio(num: Column | str, den: Column | str, scale: int, int_digits: in
     """num / den for decimals of the given scale, keeping at least 18 result decimals."""
     t = f"decimal({int_digits + scale},{scale})"
     return F.try_divide(col(num).cast(t), col(den).cast(t))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of a double column summed as DECIMAL(38,18), so it does not depend on summation order."""
+    x = col(c).cast("decimal(38,18)")
+    return exact_mean(F.sum(x), F.count(x), 18, 20)

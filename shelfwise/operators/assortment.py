@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import month_index
-from shelfwise.functions.numeric import MONEY, as_double, exact_mean, exact_ratio, half_even, half_up
+from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_mean, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 SKU_KEY = ("product_id", "seller_id", "price_band")
@@ -47,7 +47,7 @@ def sku_metrics(fact: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
         F.count("price").alias("_n_price"),
-        F.avg("review_score").alias("_review_mean"),
+        exact_avg("review_score").alias("_review_mean"),
         F.sum(ratio.cast("decimal(38,15)")).alias("_ratio_sum"),
         F.count(ratio).alias("_ratio_n"),
         F.min(month_index("ts")).alias("_m0"),

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even, half_up
+from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 MATRIX_COLUMNS = (
@@ -36,7 +36,7 @@ def band_metrics(fact: DataFrame, by: Sequence[str] = ("cat", "price_band")) ->
         F.count_distinct("product_id").alias("skus"),
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
-        F.avg("review_score").alias("_review_mean"),
+        exact_avg("review_score").alias("_review_mean"),
     )
     return agg.select(
         *by,

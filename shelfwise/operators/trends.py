@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import band_rank
 from shelfwise.functions.calendar import week_start
-from shelfwise.functions.numeric import MONEY, as_double, exact_mean, half_up
+from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_mean, half_up
 from shelfwise.operators.bands import band_shares, band_verdicts
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
@@ -19,7 +19,7 @@ def seller_band_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("skus"),
         F.count(F.lit(1)).alias("items"),
         as_double(half_up(F.sum(F.col("price")), 2)).alias("gmv"),
-        as_double(half_up(F.avg("review_score"), 2)).alias("avg_review"),
+        as_double(half_up(exact_avg("review_score"), 2)).alias("avg_review"),
     )
 
 
