@@ -25,10 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session without one gets a private folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # Named in the session only: let DataFrame.checkpoint() use it too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="shelfwise-")
