@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.common import kept
+
 START, SEPARATOR, END = MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 TRAINED_ROLE = "assistant"
 CONVERSATIONS_AT_ONCE = 64
@@ -66,18 +68,18 @@ def covered_tokens(offsets: np.ndarray, spans: list[tuple[int, int]]) -> list[tu
     return list(zip(first.tolist(), last.tolist()))
 
 
-_TOKENIZERS: dict = {}
-
-
 def chat_tokenizer(path: str):
     """The tokenizer of ``path`` with the three marks as tokens of their own."""
-    if path not in _TOKENIZERS:
+
+    def make():
         from tokenizers import AddedToken, Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _TOKENIZERS[path] = Tokenizer.from_file(path)
-        _TOKENIZERS[path].add_special_tokens([AddedToken(m, normalized=False) for m in MARKS])
-    return _TOKENIZERS[path]
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in MARKS])
+        return tokenizer
+
+    return kept(f"chat {path}", make)
 
 
 def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:

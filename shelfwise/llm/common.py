@@ -10,6 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.sinks import run_folder
 
 
+#: What an operator keeps in a Python worker between its tasks, such as a tokenizer with its known words.
+_KEPT: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object] | None = None) -> object:
+    """The object that this Python worker keeps under ``name``, made on first use.
+
+    Spark reuses workers for later jobs, so whatever is kept under another
+    name, by an operator that is done, is let go.
+    """
+    for other in [k for k in _KEPT if k != name]:
+        del _KEPT[other]
+    if make and name not in _KEPT:
+        _KEPT[name] = make()
+    return _KEPT.get(name)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -32,6 +49,7 @@ def map_rows(
     """Apply ``rows`` to each Arrow batch of ``df``; it returns the output columns by name, in schema order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept("nothing")
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(rows(batch))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from shelfwise.llm.common import map_rows, store
+from shelfwise.llm.common import kept, map_rows, store
 
 DIMENSIONS = 1 << 12
 CENTROIDS = 4
@@ -180,6 +180,7 @@ def keep_known_languages(documents: DataFrame, model: LanguageModel | None = Non
 
     @F.pandas_udf("boolean")
     def known(text: pd.Series) -> pd.Series:
+        kept("nothing")
         return pd.Series(~shared.value.predict(text.tolist())[2])
 
     return documents.where(known("text"))

@@ -24,7 +24,7 @@ from shelfwise.llm.common import store
 
 #: Plans with up to this many leaves are sent to every task; larger ones are joined by shuffle.
 BROADCAST_LEAVES = 100_000
-_INTERVAL_SHIFT = 48
+_INTERVAL_SHIFT = 52
 
 
 def mix(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from shelfwise.llm import elias_fano
+from shelfwise.llm.common import kept
 from shelfwise.llm.elias_fano import EliasFano
 
 END_ID = 1
@@ -89,8 +90,8 @@ class TextEncoder:
     def _join(self, held: list[list[bytes]]) -> Iterator[bytes]:
         new = set().union(*held).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*held)
+            # The words in use now are mostly the frequent ones; the others make room.
+            self.known = {w: self.known[w] for w in set().union(*held) - new}
         self._learn(new)
         for words in held:
             yield b"".join(map(self.known.__getitem__, words))
@@ -122,14 +123,9 @@ def _simple(stem: str) -> bool:
     return stem.isalpha() and stem.islower() and max(stem) <= "\xff" and "\xaa" not in stem and "\xba" not in stem
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
 def encoder(path: str) -> TextEncoder:
-    """The encoder of this process for a tokenizer file; Python workers keep it between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+    """The encoder of this process for a tokenizer file, with the words it knows from earlier tasks."""
+    return kept(f"words of {path}", lambda: TextEncoder(path))
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
