@@ -2,6 +2,7 @@
 
     python -m shelfwise list
     python -m shelfwise run category_decision_run /data/marketplace
+    python -m shelfwise run price_band_matrix /data/marketplace --policy toys.json
     python -m shelfwise run catalogue_band_matrix /data/marketplace --save /data/out/matrix --format csv
 """
 
@@ -12,6 +13,7 @@ import inspect
 import sys
 
 from shelfwise.jobs import registry
+from shelfwise.policy import policy_from_json
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -22,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables", help="folder holding <table>.parquet files")
     run.add_argument("--output-dir", help="where jobs that write put their tables (default: under spark.checkpoint.dir)")
+    run.add_argument("--policy", help="JSON file with policy fields, for jobs that take a policy")
     run.add_argument("--save", help="also write the job's result to this path")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
@@ -42,7 +45,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"shelfwise-{args.job}")
     fn = jobs[args.job]
-    kwargs = {"output_dir": args.output_dir} if args.output_dir and "output_dir" in inspect.signature(fn).parameters else {}
+    takes = inspect.signature(fn).parameters
+    kwargs = {"output_dir": args.output_dir} if args.output_dir and "output_dir" in takes else {}
+    if args.policy:
+        if "policy" not in takes:
+            parser.error(f"{args.job} takes no policy")
+        kwargs["policy"] = policy_from_json(spark.read.text(args.policy, wholetext=True).first()[0])
     result = fn(spark, args.tables, **kwargs)
     if args.save:
         write_table(result, args.save, args.format)

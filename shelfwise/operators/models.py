@@ -238,11 +238,10 @@ def margin_waterfall(
 
     Starting from base GP (sum of gmv x m) the steps are: delisting (GP of the
     delisted rows removed), price (the retained GMV re-priced at unchanged
-    volume: G_r x p), volume (the volume response at the new unit margin:
-    G_r (m + p)(v - 1) with v = 1 + e p) and mix (the change in the GP-weighted
-    margin caused by the band's shift in GMV share, measured against the
-    category's base margin).  Base GP plus the four effects is the new GP
-    (mix sums to 0 over bands).
+    volume: G_r x p), and the volume response at the new unit margin,
+    G_r (m + p)(v - 1) with v = 1 + e p.  That response is divided into mix (the
+    band's shift in GMV share, valued at its margin over the category's base
+    margin) and volume (the rest).  Base GP plus the four effects is the new GP.
     """
     flagged = scorecard.filter(F.col("gmv").isNotNull()).join(
         delisted.select("product_id", "seller_id", "price_band").distinct().withColumn("_d", F.lit(True)),
@@ -264,7 +263,7 @@ def margin_waterfall(
         (F.col("G") * F.col("m")).alias("base_gp"),
         (-(F.col("G") - F.col("G_r")) * F.col("m")).alias("delisting_effect"),
         (F.col("G_r") * p).alias("price_effect"),
-        (F.col("G_r") * (F.col("m") + p) * (v - F.lit(1.0))).alias("volume_effect"),
+        (F.col("G_r") * (F.col("m") + p) * (v - F.lit(1.0))).alias("response"),
         (F.col("G_r") * (F.lit(1.0) + p) * v).alias("new_gmv"),
     )
     everything = Window.partitionBy(F.lit(1))
@@ -280,7 +279,7 @@ def margin_waterfall(
         "base_gp",
         "delisting_effect",
         "price_effect",
-        "volume_effect",
+        (F.col("response") - mix).alias("volume_effect"),
         mix.alias("mix_effect"),
-        (F.col("base_gp") + F.col("delisting_effect") + F.col("price_effect") + F.col("volume_effect")).alias("new_gp"),
+        (F.col("base_gp") + F.col("delisting_effect") + F.col("price_effect") + F.col("response")).alias("new_gp"),
     )

@@ -86,7 +86,9 @@ def discount_by_product(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Se
     e_mean = exact_mean("_e_sum", "_e_n")
     b_mean = exact_mean("_b_sum", "_b_n")
     cheaper = e_mean < b_mean
-    discount = F.when(cheaper, (b_mean - e_mean) * F.col("event_units")).otherwise(F.lit(0)).cast("decimal(38,12)")
+    # These types leave the product 16 decimals; by default Spark would cut it to 6.
+    cut = (b_mean - e_mean).cast("decimal(26,16)") * F.col("event_units").cast("decimal(11,0)")
+    discount = F.when(cheaper, cut).otherwise(F.lit(0)).cast("decimal(38,16)")
     return per.select(
         *by,
         "product_id",
@@ -184,7 +186,7 @@ def promo_daily_curve(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     start, end = policy.event_start, policy.event_end
     grid = base.select(
         "price_band",
-        (F.coalesce(F.col("_b"), F.lit(0)) / F.lit(base_days)).alias("_base_daily"),
+        exact_mean(F.coalesce(F.col("_b"), F.lit(0)), F.lit(base_days)).alias("_base_daily"),
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"),
     )
     out = grid.join(daily, ["price_band", "day"], "left")

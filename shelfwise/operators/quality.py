@@ -140,6 +140,20 @@ def audit_summary(tables: Mapping[str, DataFrame], violations: DataFrame) -> Dat
     return union_all(parts)
 
 
+def audit_status(tables: Mapping[str, DataFrame], violations: DataFrame) -> DataFrame:
+    """One row with the row count of each ledger, the number of violations, the failed checks and the verdict."""
+    found = violations.agg(
+        F.count(F.lit(1)).alias("errors"), F.array_sort(F.collect_set("check_name")).alias("failed_checks")
+    )
+    counts = union_all(
+        [tables[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("ledger"), "n") for n in tables]
+    ).agg(F.map_from_entries(F.collect_list(F.struct("ledger", "n"))).alias("rows"))
+    names = ("claims", "sources", "contradictions", "gaps", "assumptions")
+    sizes = [F.element_at("rows", next(n for n in tables if n.endswith(name))).alias(name) for name in names]
+    status = F.when(F.col("errors") == 0, "passed").otherwise("failed").alias("status")
+    return counts.join(found, F.lit(True)).select(status, *sizes, "errors", "failed_checks")
+
+
 def raw_key_audit(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
     """Key and reference faults of the raw marketplace tables, one row per distinct fault."""
     line_key = F.concat_ws("#", F.col("order_id"), F.col("order_item_id").cast("string"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import MONEY, as_double, half_even
+from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even
 
 
 def category_kpis(matrix: DataFrame, delisted: DataFrame, promo: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
@@ -26,7 +26,7 @@ def category_kpis(matrix: DataFrame, delisted: DataFrame, promo: DataFrame, by:
         F.sum(F.col("gmv").cast(MONEY)).alias("_g"),
         F.sum(F.col("gmv_wk").cast("decimal(24,4)")).alias("_w"),
     )
-    lift = half_even((F.try_divide(F.col("_g"), F.nullif(F.col("_w"), F.lit(0))) - F.lit(1)) * F.lit(100), 2)
+    lift = half_even((exact_ratio("_g", "_w", 4) - F.lit(1)) * F.lit(100), 2)
     return (
         m.join(d, list(by), "left")
         .join(p, list(by), "left")

@@ -77,13 +77,14 @@ def weekly_category_gmv_change(fact: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("cat").orderBy("week_start")
     prev = F.lag("_gmv").over(w)
+    latest = w.rowsBetween(-3, 0)
     return filled.select(
         "cat",
         "week_start",
         as_double("_gmv").alias("gmv"),
         as_double(prev).alias("prev_gmv"),
         ((F.try_divide(F.col("_gmv").cast("double"), F.nullif(prev.cast("double"), F.lit(0.0))) - F.lit(1.0)) * F.lit(100.0)).alias("wow_pct"),
-        as_double(F.avg("_gmv").over(w.rowsBetween(-3, 0))).alias("trailing_4w"),
+        as_double(exact_mean(F.sum("_gmv").over(latest), F.count("_gmv").over(latest))).alias("trailing_4w"),
     )
 
 

@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import assortment, bands, promotion, reconcile, trends
-from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse
+from shelfwise.operators import assortment, bands, promotion, reconcile, sellers, trends
+from shelfwise.operators.facts import order_review_means
+from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.tables import read_band_margins
 
@@ -136,3 +137,14 @@ def quantile_price_bands(spark: SparkSession, folder: str, policy: Policy = DEFA
 def log_price_bands(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Logarithmic price bands per category."""
     return trends.log_price_bands(catalogue_fact(spark, folder, policy))
+
+
+def seller_concentration(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How much of each category's GMV its top sellers hold."""
+    return sellers.seller_concentration(catalogue_fact(spark, folder, policy))
+
+
+def seller_delivery_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each seller's deliveries miss the promised date, and what that does to reviews."""
+    tables = sales(spark, folder)
+    return sellers.seller_delivery_review(tables.lines, tables.orders, order_review_means(tables.reviews))

@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ids import id_set
 from shelfwise.operators import quality
-from shelfwise.plans.common import output_folder, publish, sales
+from shelfwise.plans.common import output_folder, publish, reuse, sales
 from shelfwise.sources import schemas
 from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
 from shelfwise.sources.tables import read_ledgers, read_table
@@ -74,6 +73,13 @@ def claim_reference_sets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def evidence_audit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of the ledger audit in one row: status, ledger sizes, violations and the checks that failed."""
+    led = read_ledgers(spark, folder)
+    violations = quality.ledger_violations(led.sources, led.claims, led.assumptions, led.gaps, led.contradictions)
+    return quality.audit_status(led.by_name(), violations)
+
+
 def evidence_ledger_audit(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Audit the research ledgers; only a clean set gets a manifest (counts and file hashes).
 
@@ -81,7 +87,7 @@ def evidence_ledger_audit(spark: SparkSession, folder: str, output_dir: str | No
     """
     led = read_ledgers(spark, folder)
     violations = quality.ledger_violations(led.sources, led.claims, led.assumptions, led.gaps, led.contradictions)
-    violations = violations.persist(StorageLevel.MEMORY_AND_DISK)
+    violations = reuse(violations)
     summary = {r["item"]: int(r["value"]) for r in quality.audit_summary(led.by_name(), violations).collect()}
     if summary["violations"] == 0:
         out = output_folder(spark, "evidence_ledger_audit", output_dir)

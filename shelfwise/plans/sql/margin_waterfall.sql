@@ -65,10 +65,11 @@ delisted AS (
     FROM flagged GROUP BY price_band
 ), step AS (
     SELECT price_band, g, m, g * m AS base_gp, -(g - g_r) * m AS delisting_effect, g_r * 0.05 AS price_effect,
-           g_r * (m + 0.05) * ((1 + (-1.2) * 0.05) - 1) AS volume_effect, g_r * (1 + 0.05) * (1 + (-1.2) * 0.05) AS new_gmv
+           g_r * (m + 0.05) * ((1 + (-1.2) * 0.05) - 1) AS response, g_r * (1 + 0.05) * (1 + (-1.2) * 0.05) AS new_gmv
     FROM per
 ), tot AS (SELECT SUM(g) AS tg, SUM(new_gmv) AS tn, SUM(base_gp) / SUM(g) AS m0 FROM step)
-SELECT price_band, base_gp, delisting_effect, price_effect, volume_effect,
+SELECT price_band, base_gp, delisting_effect, price_effect,
+       response - (new_gmv / tn - g / tg) * tn * (m - m0) AS volume_effect,
        (new_gmv / tn - g / tg) * tn * (m - m0) AS mix_effect,
-       base_gp + delisting_effect + price_effect + volume_effect AS new_gp
+       base_gp + delisting_effect + price_effect + response AS new_gp
 FROM step, tot

@@ -16,14 +16,15 @@ WITH review_means AS (
     JOIN scoped c ON c.product_category_name = p.product_category_name
     LEFT JOIN review_means r ON r.order_id = l.order_id
 )
-, pe AS (
-    SELECT product_id, AVG(price) AS p, COUNT(*) AS q FROM fact
-    WHERE ts >= TIMESTAMP '2017-11-20' AND ts < TIMESTAMP '2017-11-27' GROUP BY product_id
-), pb AS (
-    SELECT product_id, AVG(price) AS p FROM fact
-    WHERE ts >= TIMESTAMP '2017-10-23' AND ts < TIMESTAMP '2017-11-20' GROUP BY product_id
+, product_prices AS (
+    SELECT product_id, COUNT(*) FILTER (ts >= TIMESTAMP '2017-11-20' AND ts < TIMESTAMP '2017-11-27') AS event_units,
+           AVG(price) FILTER (ts >= TIMESTAMP '2017-11-20' AND ts < TIMESTAMP '2017-11-27') AS event_price,
+           AVG(price) FILTER (ts >= TIMESTAMP '2017-10-23' AND ts < TIMESTAMP '2017-11-20') AS base_price,
+           COUNT(*) FILTER (ts >= TIMESTAMP '2017-10-23' AND ts < TIMESTAMP '2017-11-20') AS base_units
+    FROM fact GROUP BY product_id
 )
-SELECT product_id, CAST(pe.p AS DOUBLE) AS event_price, CAST(pb.p AS DOUBLE) AS base_price, pe.q AS event_units,
-       pe.p < pb.p AS cheaper,
-       CASE WHEN pe.p < pb.p THEN CAST((pb.p - pe.p) * pe.q AS DOUBLE) ELSE 0.0 END AS discount_cost
-FROM pe JOIN pb USING (product_id)
+SELECT product_id, CAST(event_price AS DOUBLE) AS event_price, CAST(base_price AS DOUBLE) AS base_price, event_units,
+       event_price < base_price AS cheaper,
+       CAST(GREATEST(COALESCE(base_price - event_price, 0), 0) * event_units AS DOUBLE) AS discount_cost
+FROM product_prices
+WHERE event_units > 0 AND base_units > 0

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 
 @dataclass(frozen=True)
@@ -91,4 +92,28 @@ class Policy:
         return self.baseline_start, self.baseline_end + dt.timedelta(days=1)
 
 
+def policy_from_json(text: str) -> Policy:
+    """A policy from a JSON object whose keys are ``Policy`` fields; fields left out keep their defaults.
+
+    Dates are ISO strings and ``weights`` an object by measure.  Unknown keys
+    are refused, so a misspelt one cannot leave a default in force unnoticed.
+    """
+    given = json.loads(text)
+    if not isinstance(given, dict):
+        raise ValueError("a policy must be a JSON object")
+    known = {f.name for f in fields(Policy)} - {"extra"}
+    if unknown := sorted(given.keys() - known):
+        raise ValueError(f"unknown policy fields: {', '.join(unknown)}")
+    values = {}
+    for name, value in given.items():
+        if name.startswith(("event_", "baseline_")) and name != "baseline_periods":
+            value = dt.date.fromisoformat(value)
+        elif name == "weights":
+            value = tuple(value.items())
+        elif isinstance(value, list):
+            value = tuple(value)
+        values[name] = value
+    return Policy(**values)
+
+
 DEFAULT_POLICY = Policy()

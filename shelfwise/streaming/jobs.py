@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +48,8 @@ def _run(folder: str, spark: SparkSession, job: str, run: StreamRun | None) -> S
 def _static_dimensions(tables: SalesTables, policy: Policy, category_names):
     orders = delivered_orders(tables.orders, policy.delivered_status).join(
         order_review_means(tables.reviews), "order_id", "left"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    cats = product_categories(tables.products, tables.categories, category_names).persist(StorageLevel.MEMORY_AND_DISK)
-    return orders, cats
+    )
+    return orders, product_categories(tables.products, tables.categories, category_names)
 
 
 def fact_stream(
@@ -198,7 +196,7 @@ def streaming_seller_daily_gmv(
     """Daily delivered items and GMV per seller, updated as lines arrive (late lines update old days)."""
     run = _run(folder, spark, "streaming_seller_daily_gmv", run)
     lines = stream_table(spark, folder, "order_lines", schemas.ORDER_LINES, run.max_files_per_trigger)
-    orders = delivered_orders(sales(spark, folder).orders, policy.delivered_status).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = delivered_orders(sales(spark, folder).orders, policy.delivered_status)
     daily = lines.join(orders, "order_id").withColumn("day", F.to_date("ts"))
     log, agg = _aggregate_stream(
         daily, ["seller_id", "day"], [F.count(F.lit(1)).alias("items"), F.sum("price").alias("gmv")], run

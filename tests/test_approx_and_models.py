@@ -120,7 +120,7 @@ def test_elasticity_matches_numpy_within_product_fit(spark, sf001):
 
 def test_waterfall_adds_up(spark, sf001):
     w = analysis.margin_waterfall(spark, sf001).toPandas()
-    total = w.base_gp + w.delisting_effect + w.price_effect + w.volume_effect
+    total = w.base_gp + w.delisting_effect + w.price_effect + w.volume_effect + w.mix_effect
     assert np.allclose(total, w.new_gp)
     sc = scorecard_of(main_fact_of(policy_fact(spark, sf001), DEFAULT_POLICY), DEFAULT_POLICY)
     kept = sc.join(delist_of(sc, DEFAULT_POLICY).select("product_id", "seller_id", "price_band"), ["product_id", "seller_id", "price_band"], "left_anti")

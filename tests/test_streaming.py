@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,28 @@ def test_band_gmv_and_dedup_match_batch(spark, arriving, tmp_path):
     assert (Path(band_run.output) / "snapshots" / "upto=1" / "_SUCCESS").exists()
 
 
+def test_orders_that_arrive_between_runs_are_seen(spark, arriving, tmp_path):
+    folder, parts = arriving
+    _arrive(folder, parts, "order_reviews", 3)
+    orders = pq.read_table(folder / "shop_orders.parquet").to_pylist()
+    lines = pq.read_table(data_root() / "sf0.001" / "order_lines.parquet").to_pylist()
+    schema = {n: pq.read_schema(data_root() / "sf0.001" / f"{n}.parquet") for n in ("shop_orders", "order_lines")}
+    (folder / "shop_orders.parquet").unlink()
+    run = _run(tmp_path, "daily")
+    half = {o["order_id"] for o in orders[::2]}
+    for name in ("shop_orders", "order_lines"):
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    for part, first in (("a", True), ("b", False)):
+        for name, rows in (("shop_orders", orders), ("order_lines", lines)):
+            own = [r for r in rows if (r["order_id"] in half) == first]
+            pq.write_table(pa.Table.from_pylist(own, schema[name]), folder / f"{name}.parquet" / f"{part}.parquet")
+        items = jobs.streaming_seller_daily_gmv(spark, str(folder), run=run).agg(F.sum("items")).first()[0]
+        batch = policy_fact(spark, str(folder)).count()
+    delivered = {o["order_id"] for o in orders if o["order_status"] == "delivered"}
+    assert items == sum(line["order_id"] in delivered for line in lines)
+    assert batch == policy_fact(spark, str(data_root() / "sf0.001")).count()
+
+
 def test_review_means_upsert(spark, arriving, tmp_path):
     folder, parts = arriving
     run = _run(tmp_path, "reviews")
