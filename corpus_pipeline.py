@@ -27,6 +27,8 @@ from shelfwise.llm.common import documents, store
 
 #: The mixture keeps this share of the tokens, and no document twice.
 MIXED_SHARE = 0.9
+#: Words that an encoding task keeps: few, as the workers of the earlier stages hold memory too.
+KNOWN_WORDS = 300_000
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.encoded_boundaries(docs)
+    return queries.encoded_boundaries(docs, KNOWN_WORDS)
 
 
 STAGES = [

@@ -98,9 +98,9 @@ def token_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return encoded_boundaries(documents(spark, folder))
 
 
-def encoded_boundaries(texts: DataFrame) -> DataFrame:
-    path = run_folder(texts.sparkSession, "token-files")
-    return token_files.read_boundaries(token_files.write_tokens(texts, path, tokenizer_file("word_bpe_49k.json")))
+def encoded_boundaries(texts: DataFrame, known_words: int = token_files.KNOWN_WORDS) -> DataFrame:
+    path, tokenizer = run_folder(texts.sparkSession, "token-files"), tokenizer_file("word_bpe_49k.json")
+    return token_files.read_boundaries(token_files.write_tokens(texts, path, tokenizer, known_words=known_words))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

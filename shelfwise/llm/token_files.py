@@ -27,7 +27,8 @@ from shelfwise.llm.elias_fano import EliasFano
 
 END_ID = 1
 BLOCK_TOKENS = 1 << 22
-CACHED_WORDS = 1_000_000
+#: Words that a task keeps with their ids: more take memory, fewer take time.
+KNOWN_WORDS = 1_000_000
 BATCH_WORDS = 1 << 17
 BLOCKS = (
     "part int, tokens_before bigint, n_docs int, n_null_ids int, n_tokens bigint, id_bytes int, "
@@ -39,11 +40,11 @@ class TextEncoder:
     """Encodes texts with a tokenizer file, each distinct word once where the tokenizer works word by word.
 
     A tokenizer that drops white space gives a word the same ids in any text.
-    Such words are kept with their ids, up to ``CACHED_WORDS`` at a time; the
+    Such words are kept with their ids, up to ``known_words`` at a time; the
     ids are those of encoding the whole text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,6 +55,7 @@ class TextEncoder:
         self.folds_case = ids("Some Words") == ids("some words")
         self.special = [t.content.encode().lower() for t in self.full.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.known_words = known_words
         # Words of plain lower-case letters pass normalisation unchanged and are never split.
         self.letters = Tokenizer(self.full.model)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
@@ -89,7 +91,7 @@ class TextEncoder:
 
     def _join(self, held: list[list[bytes]]) -> Iterator[bytes]:
         new = set().union(*held).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) + len(new) > self.known_words:
             # The words in use now are mostly the frequent ones; the others make room.
             self.known = {w: self.known[w] for w in set().union(*held) - new}
         self._learn(new)
@@ -123,22 +125,24 @@ def _simple(stem: str) -> bool:
     return stem.isalpha() and stem.islower() and max(stem) <= "\xff" and "\xaa" not in stem and "\xba" not in stem
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> TextEncoder:
     """The encoder of this process for a tokenizer file, with the words it knows from earlier tasks."""
-    return kept(f"words of {path}", lambda: TextEncoder(path))
+    return kept(f"{known_words} words of {path}", lambda: TextEncoder(path, known_words))
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def write_tokens(
+    documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, known_words: int = KNOWN_WORDS
+) -> DataFrame:
     """Encode ``text``, append ``end_id`` to each document, write the blocks to ``path`` and return them as stored.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can
-    open.  Rows are ordered by ``doc_id``, NULLs first; rows that share a
+    open.  ``known_words`` bounds the memory of a task and leaves the ids alone.  Rows are ordered by ``doc_id``, NULLs first; rows that share a
     ``doc_id`` are each written.  A NULL or empty text is the end id alone.  An
     empty table gives no blocks.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, before = encoder(tokenizer), 0
+        coder, before = encoder(tokenizer, known_words), 0
         ids, docs = [], []
         end = np.array([end_id], coder.dtype).tobytes()
 
