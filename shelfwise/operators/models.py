@@ -8,7 +8,7 @@ into one partial sum per band and draw, and Spark adds the partials.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -108,20 +108,28 @@ def monte_carlo_margins(
     )
 
 
+#: Fixed, so that the fit does not depend on how many partitions the rows come in.
+FIT_PARTITIONS = 64
 FEATURES = ("gmv", "velocity", "avg_review_filled", "freight_ratio_filled")
 
 
-def kmeans_segments(normalised: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 40) -> tuple[DataFrame, list]:
+def kmeans_segments(
+    normalised: DataFrame, keys: Sequence[str], k: int = 4, seed: int = 11, max_iter: int = 40
+) -> tuple[DataFrame, list]:
     """Cluster rows on their normalised features with Spark ML k-means.
 
     ``normalised`` carries ``n_<feature>`` columns in [0, 1].  Returns the rows
-    with ``segment`` and ``distance`` (to their centre) and the centres.
+    with ``segment`` and ``distance`` (to their centre) and the centres.  The
+    starting centres are drawn by partition and row order, so rows are dealt
+    and sorted by their ``keys`` first: equal rows give equal segments.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     cols = [f"n_{f}" for f in FEATURES]
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(normalised)
+    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(
+        normalised.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys)
+    )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="segment").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])

@@ -31,10 +31,15 @@ def _pct_change(new, old):
     return (F.try_divide(new.cast("double"), F.nullif(old.cast("double"), F.lit(0.0))) - F.lit(1.0)) * F.lit(100.0)
 
 
+def review_window_rows(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The fact's rows of the event and baseline windows: all that a promotion review reads."""
+    return fact.filter(in_window("ts", policy.event_window) | in_window("ts", policy.baseline_window))
+
+
 def _windows(fact: DataFrame, policy: Policy) -> DataFrame:
     ev = in_window("ts", policy.event_window)
     bl = in_window("ts", policy.baseline_window)
-    return fact.filter(ev | bl).select("*", ev.alias("_event"), bl.alias("_base"))
+    return review_window_rows(fact, policy).select("*", ev.alias("_event"), bl.alias("_base"))
 
 
 def window_totals(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat", "price_band")) -> DataFrame:

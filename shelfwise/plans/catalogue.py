@@ -23,9 +23,19 @@ CATALOGUE_DELIST_COLUMNS = ("cat", *assortment.SKU_KEY, "items", "gmv", "avg_rev
 CATALOGUE_PROMO_COLUMNS = ("cat", *promotion.REVIEW_COLUMNS)
 
 
+def _require_same_gmv(fact: DataFrame, name: str, table: DataFrame, policy: Policy) -> None:
+    """Raise before anything is written if ``table`` and the fact disagree on a category's GMV."""
+    totals = reconcile.control_totals(fact, policy, ("cat",))
+    module = {name: ("full_period", table, "gmv")}
+    checked = reconcile.reconcile(totals, module, totals.select("cat"), policy.tolerance, ("cat",))
+    reconcile.require_passed(checked.where("not passed"))
+
+
 def catalogue_band_matrix(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
-    """Band matrix of every translated category, written partitioned by ``cat``."""
-    matrix = bands.band_matrix(catalogue_fact(spark, folder, policy), policy)
+    """Band matrix of every translated category, written partitioned by ``cat`` once its GMV agrees with the fact."""
+    fact = reuse(catalogue_fact(spark, folder, policy))
+    matrix = reuse(bands.band_matrix(fact, policy))
+    _require_same_gmv(fact, "band_matrix", matrix, policy)
     return publish(matrix, output_folder(spark, "catalogue_band_matrix", output_dir), "band_matrix", ("cat",))
 
 
@@ -34,8 +44,13 @@ def catalogue_scorecard_of(fact: DataFrame, policy: Policy) -> DataFrame:
 
 
 def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
-    """Scorecard of every translated category, each normalised on its own; written partitioned by ``cat``."""
-    sc = catalogue_scorecard_of(reuse(catalogue_fact(spark, folder, policy)), policy).select(*CATALOGUE_SCORECARD_COLUMNS)
+    """Scorecard of every translated category, each normalised on its own.
+
+    Written partitioned by ``cat`` once its GMV agrees with the fact.
+    """
+    fact = reuse(catalogue_fact(spark, folder, policy))
+    sc = reuse(catalogue_scorecard_of(fact, policy).select(*CATALOGUE_SCORECARD_COLUMNS))
+    _require_same_gmv(fact, "scorecard", sc, policy)
     return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",), rebalance=True)
 
 
@@ -51,7 +66,8 @@ def catalogue_promo_of(fact: DataFrame, margins: DataFrame, policy: Policy) -> D
 
 def catalogue_promo_review(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Promotion review per category and band, with each category's ROI."""
-    out = catalogue_promo_of(reuse(catalogue_fact(spark, folder, policy)), read_band_margins(spark, folder), policy)
+    fact = reuse(promotion.review_window_rows(catalogue_fact(spark, folder, policy), policy))
+    out = catalogue_promo_of(fact, read_band_margins(spark, folder), policy)
     return out.select(*CATALOGUE_PROMO_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.facts import build_fact
 from shelfwise.policy import DEFAULT_POLICY, Policy
-from shelfwise.sources.sinks import read_written, run_folder, shared_folder, write_table
+from shelfwise.sources.sinks import read_written, run_folder, write_table
 from shelfwise.sources.tables import SalesTables, read_sales_tables
 
 
@@ -40,16 +40,18 @@ def main_fact(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY)
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder for a job that reads it several times.
+    """Write ``df`` once to the cluster's shared folder for a job that reads it several times.
 
     Spark reuses a shuffle only when two branches need the same columns; a
     fact feeding a scorecard, its statistics and a band matrix would
     otherwise be rebuilt (three joins over the largest table) per branch.
-    The checkpoint is written to reliable storage, so it also survives the
-    loss of executors and cuts the lineage.
+    The stored table survives the loss of executors and cuts the lineage, and
+    each reader scans only the columns it needs.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "reused")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
-from shelfwise.operators.facts import FACT_COLUMNS, delivered_items
+from shelfwise.operators.facts import FACT_COLUMNS
 from shelfwise.plans.common import fact_for, output_folder, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
@@ -101,6 +101,11 @@ def _main(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
     return reuse(main_fact_of(fact_for(sales(spark, folder), policy), policy))
 
 
+def _main_windows(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
+    """The main category's fact within the promotion windows only, materialised once."""
+    return reuse(promotion.review_window_rows(main_fact_of(fact_for(sales(spark, folder), policy), policy), policy))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -151,7 +156,7 @@ def pricing_pivot(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POL
 
 def promo_review(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Promotion review of the main category per band."""
-    promo = promo_of(_main(spark, folder, policy), read_band_margins(spark, folder), policy)
+    promo = promo_of(_main_windows(spark, folder, policy), read_band_margins(spark, folder), policy)
     return publish(promo.select(*promotion.REVIEW_COLUMNS), output_folder(spark, "promo_review", output_dir), "promotion")
 
 
@@ -259,7 +264,7 @@ def delist_onboarding_overlap(spark: SparkSession, folder: str, policy: Policy =
 
 def promo_daily_curve(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily event-week GMV per band beside the baseline's mean daily GMV."""
-    return promotion.promo_daily_curve(_main(spark, folder, policy), policy)
+    return promotion.promo_daily_curve(_main_windows(spark, folder, policy), policy)
 
 
 def promo_discount_by_product(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -358,30 +363,34 @@ def _manifest(
     metrics: list,
     recon: list,
 ) -> None:
-    """Write the run manifest as one JSON document, input fingerprints beside it."""
+    """Write the run manifest as one JSON document with the hash of every input file; their sizes lie beside it."""
     fps = fingerprint_files(spark, folder, names=tuple(f"{n}.parquet" for n in RUN_INPUTS))
     write_table(fps, f"{out}/manifest/input_fingerprints", "json")
+    hashes = spark.read.schema(fps.schema).json(f"{out}/manifest/input_fingerprints").collect()
     doc = {
         "policy_version": policy.version,
+        "policy_sha256": policy.fingerprint,
         "main_category": policy.main_category,
         "comparison_categories": list(policy.comparison_categories),
         "generated_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         "metrics": {r["metric"]: int(r["value"]) for r in metrics},
         "reconciliation": [r.asDict() for r in recon],
-        "input_fingerprints": f"{out}/manifest/input_fingerprints",
+        "input_sha256": {r["path"]: r["sha256"] for r in hashes},
     }
     write_text_file(spark, f"{out}/manifest/run.json", json.dumps(doc, sort_keys=True, indent=2))
 
 
 def run_manifest(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
-    """Run statistics as metric rows; also writes the JSON manifest with fingerprints and reconciliation."""
+    """Run statistics as metric rows; also writes the JSON manifest with fingerprints and reconciliation.
+
+    The fact and the scorecard are stored once, as every figure derives from them.
+    """
     out = output_folder(spark, "run_manifest", output_dir)
-    t = sales(spark, folder)
-    fact = fact_for(t, policy)
+    fact = reuse(fact_for(sales(spark, folder), policy))
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
     matrix = matrix_of(fact, policy)
-    sc = scorecard_of(main, policy)
+    sc = reuse(scorecard_of(main, policy))
     grid = pricing_of(sc, margins, policy)
     promo = promo_of(main, margins, policy)
     tables = {
@@ -392,8 +401,8 @@ def run_manifest(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLI
         "pricing": grid,
         "promotion": promo,
     }
-    stats = reconcile.run_statistics(delivered_items(t.lines, t.orders, t.products, t.categories, policy), fact, tables)
-    metrics = stats.collect()
+    # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
+    metrics = reconcile.run_statistics(fact, fact, tables).collect()
     recon = reconciliation_of(main, matrix, sc, grid, promo, policy).collect()
     _manifest(spark, folder, out, policy, metrics, recon)
     return spark.createDataFrame([(r["metric"], int(r["value"])) for r in metrics], "metric string, value bigint")

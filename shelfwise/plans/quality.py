@@ -92,11 +92,14 @@ def evidence_ledger_audit(spark: SparkSession, folder: str, output_dir: str | No
     if summary["violations"] == 0:
         out = output_folder(spark, "evidence_ledger_audit", output_dir)
         names = tuple(f"{n}.parquet" for n in led.by_name())
-        write_table(fingerprint_files(spark, folder, names=names), f"{out}/ledger_fingerprints", "json")
+        fingerprints = fingerprint_files(spark, folder, names=names)
+        write_table(fingerprints, f"{out}/ledger_fingerprints", "json")
+        hashes = spark.read.schema(fingerprints.schema).json(f"{out}/ledger_fingerprints").collect()
         doc = {
             "status": "passed",
             "generated_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "counts": {k: v for k, v in summary.items() if k != "violations"},
+            "ledger_sha256": {r["path"]: r["sha256"] for r in hashes},
         }
         write_text_file(spark, f"{out}/manifest.json", json.dumps(doc, sort_keys=True, indent=2))
     return violations

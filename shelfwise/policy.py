@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import math
 from dataclasses import dataclass, field, fields
@@ -78,6 +79,12 @@ class Policy:
     def categories(self) -> tuple[str, ...]:
         return (self.main_category, *self.comparison_categories)
 
+    @property
+    def fingerprint(self) -> str:
+        """SHA-256 of all parameters: runs with equal fingerprints followed the same rules."""
+        values = {f.name: getattr(self, f.name) for f in fields(self) if f.compare}
+        return hashlib.sha256(json.dumps(values, default=str, sort_keys=True).encode()).hexdigest()
+
     def weight(self, name: str) -> float:
         return dict(self.weights)[name]
 

@@ -19,8 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Jobs checkpoint a fact they read several times; drop those files once unreferenced.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state holds a row per key ever seen: keep it on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

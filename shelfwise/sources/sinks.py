@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Files up to this size are hashed as one value in a task; larger ones are streamed.
+WHOLE_FILE_BYTES = 1 << 30
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
@@ -102,13 +104,18 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint_files(
-    spark: SparkSession, folder: str, pattern: str = "*", names: tuple[str, ...] = ()
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    names: tuple[str, ...] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """SHA-256 and size of every file under ``folder`` (or its entries ``names``), path relative to it, sorted.
 
     Hashing runs on the executors over ``binaryFile`` rows.  That source skips
-    empty files and cannot load a file over 2 GiB; empty files come from the
-    file index with the hash of no bytes and size 0.
+    empty files and cannot load a file over 2 GiB.  Empty files come from the
+    file index with the hash of no bytes and size 0; files over
+    ``whole_file_bytes`` are read as a stream, a few kilobytes at a time.
     """
     paths = [f"{folder.rstrip('/')}/{n}" for n in names] if names else [folder]
     files = (
@@ -118,10 +125,16 @@ def fingerprint_files(
         .load(paths)
     )
     listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    hashed = files.select(
-        _path_part(F.col("path")).alias("key"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        F.col("length"),
+    large = files.where(F.col("length") > whole_file_bytes).select("path", "length").collect()
+    streamed = spark.createDataFrame(
+        [(r["path"], _stream_sha256(spark, r["path"]), r["length"]) for r in large],
+        "path string, sha256 string, length bigint",
+    )
+    hashed = (
+        files.where(F.col("length") <= whole_file_bytes)
+        .select("path", F.sha2(F.col("content"), 256).alias("sha256"), "length")
+        .unionByName(streamed)
+        .select(_path_part(F.col("path")).alias("key"), "sha256", "length")
     )
     prefix = _qualified_path(spark, folder).rstrip("/") + "/"
     key = _path_part(listing["uri"])
@@ -139,6 +152,17 @@ def fingerprint_files(
     )
 
 
+def _stream_sha256(spark: SparkSession, path: str) -> str:
+    """SHA-256 of one file of any size, read through the cluster's file system in constant memory."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    try:
+        return jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+    finally:
+        stream.close()
+
+
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 

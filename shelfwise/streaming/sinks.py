@@ -29,13 +29,15 @@ class KeyedUpdateLog:
     Every ``snapshot_every`` batches the current table is also written as a
     snapshot labelled with the batch id, so reading the current table takes
     the newest snapshot plus only the batches logged after it (partition
-    pruning on ``batch_id``), however long the stream has run.
+    pruning on ``batch_id``), however long the stream has run.  Batches that
+    an earlier snapshot covers are deleted by the run that logged them.
     """
 
     def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._logged: list[int] = []
 
     @property
     def updates(self) -> str:
@@ -46,10 +48,23 @@ class KeyedUpdateLog:
         return f"{self.path}/snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.snapshot_every and self._latest_snapshot(spark, batch_id) == batch_id:
+            return  # A replayed batch whose rows the snapshot already holds.
         batch.write.mode("overwrite").parquet(f"{self.updates}/batch_id={batch_id}")
+        self._logged.append(batch_id)
         if self.snapshot_every and batch_id % self.snapshot_every == self.snapshot_every - 1:
-            snap = self.current(batch.sparkSession, batch.schema, upto=batch_id)
+            snap = self.current(spark, batch.schema, upto=batch_id)
             snap.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+            self._trim(spark, batch_id - self.snapshot_every)
+
+    def _trim(self, spark: SparkSession, upto: int) -> None:
+        """Delete this run's batches that the snapshot before the newest one covers; readers may still use the later ones."""
+        jvm = spark.sparkContext._jvm
+        for batch_id in [b for b in self._logged if b <= upto]:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.updates}/batch_id={batch_id}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._logged.remove(batch_id)
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
         """Id of the newest complete snapshot (at or before ``upto``), if any."""

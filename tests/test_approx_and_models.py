@@ -99,6 +99,18 @@ def test_kmeans_assigns_each_row_to_its_nearest_centre(spark, sf001):
     assert np.allclose(seg.distance, np.sqrt(((feats - centres[[labels.index(s) for s in seg.segment]]) ** 2).sum(axis=1)), atol=1e-6)
 
 
+def test_kmeans_does_not_depend_on_the_partitioning(spark, sf0001):
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = analysis.sku_kmeans_segments(spark, sf0001).collect()
+            found.append({(r.product_id, r.seller_id, r.price_band): r.segment for r in rows})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_elasticity_matches_numpy_within_product_fit(spark, sf001):
     fact = main_fact_of(policy_fact(spark, sf001), DEFAULT_POLICY)
     got = analysis.elasticity_estimation(spark, sf001).toPandas().set_index("price_band")

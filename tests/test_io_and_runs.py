@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from pathlib import Path
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfwise.operators.facts import FACT_COLUMNS
 from shelfwise.plans import decisions, quality
 from shelfwise.plans.common import fact_for
+from shelfwise.policy import Policy
 from shelfwise.sources import schemas
-from shelfwise.sources.sinks import write_table
+from shelfwise.sources.sinks import fingerprint_files, write_table
 from shelfwise.sources.tables import read_sales_tables, read_table
 from tests.conftest import assert_same_rows
 
@@ -57,6 +59,10 @@ def test_decision_run_writes_tables_and_manifest(spark, sf0001, tmp_path):
     assert manifest["metrics"]["scorecard_rows"] == rows["scorecard"]
     assert all(r["passed"] for r in manifest["reconciliation"])
     assert Path(out / "manifest" / "input_fingerprints").exists()
+    lines = Path(sf0001, "order_lines.parquet")
+    if lines.is_file():
+        assert manifest["input_sha256"]["order_lines.parquet"] == hashlib.sha256(lines.read_bytes()).hexdigest()
+    assert manifest["policy_sha256"] == Policy().fingerprint != Policy(delist_percentile=0.2).fingerprint
 
 
 def test_csv_round_trip_keeps_infinity_and_nulls(spark, tmp_path):
@@ -81,3 +87,11 @@ def test_multiset_comparison_sees_a_missing_copy(spark):
     b = spark.createDataFrame([(1, "x"), (2, None)], "k int, v string")
     r = decisions.multiset_comparison([("t", "f", a, b)]).first()
     assert (r.rows_written, r.rows_read, r.identical) == (3, 2, False)
+
+
+def test_large_files_are_hashed_as_a_stream(spark, tmp_path):
+    for name, content in {"small": b"ab", "large": b"x" * 100_000, "empty": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    rows = fingerprint_files(spark, str(tmp_path), whole_file_bytes=1000).collect()
+    assert [(r.path, r.bytes) for r in rows] == [("empty", 0), ("large", 100_000), ("small", 2)]
+    assert all(r.sha256 == hashlib.sha256((tmp_path / r.path).read_bytes()).hexdigest() for r in rows)

@@ -14,6 +14,7 @@ from shelfwise.operators.facts import FACT_COLUMNS
 from shelfwise.operators.quality import dedup_lines
 from shelfwise.plans.common import catalogue_fact, policy_fact, sales
 from shelfwise.streaming import jobs
+from shelfwise.streaming.sinks import KeyedUpdateLog
 from tests.conftest import assert_same_rows, data_root
 
 STATIC = ["shop_orders", "products", "category_names", "band_margins"]
@@ -119,3 +120,15 @@ def test_review_means_upsert(spark, arriving, tmp_path):
     want = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("review_rows"), F.avg("review_score").alias("review_score"))
     cols = ["order_id", "review_rows", "review_score"]
     assert_same_rows([r.asDict() for r in got.collect()], [r.asDict() for r in want.collect()], cols, ["order_id"])
+
+
+def test_update_log_trims_old_batches_and_survives_a_replay(spark, tmp_path):
+    log = KeyedUpdateLog(str(tmp_path), ["k"], snapshot_every=2)
+    batches = [spark.createDataFrame([(i % 3, i)], "k int, v int") for i in range(6)]
+    for i, batch in enumerate(batches):
+        log(batch, i)
+    log(batches[5], 5)
+    assert sorted(p.name for p in (tmp_path / "updates").iterdir()) == ["batch_id=4", "batch_id=5"]
+    restarted = KeyedUpdateLog(str(tmp_path), ["k"], snapshot_every=2)
+    restarted(spark.createDataFrame([(0, 9)], "k int, v int"), 6)
+    assert sorted(map(tuple, restarted.current(spark, batches[0].schema).collect())) == [(0, 9), (1, 4), (2, 5)]

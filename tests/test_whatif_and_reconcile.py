@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import reconcile, whatif
-from shelfwise.plans import decisions
+from shelfwise.plans import catalogue, decisions
 from shelfwise.policy import Policy
 from shelfwise.sources import schemas
 
@@ -109,3 +109,19 @@ def test_failed_gate_writes_nothing(spark, sf0001, tmp_path, monkeypatch):
     with pytest.raises(reconcile.ReconciliationError):
         decisions.category_decision_run(spark, sf0001, Policy(), str(out))
     assert not out.exists() or not any(os.scandir(out))
+
+
+def _doubled(build):
+    """``build`` with a fault made up for the test: it counts all GMV twice."""
+    return lambda *args: build(*args).withColumn("gmv", F.col("gmv") * 2)
+
+
+def test_wrong_gmv_stops_both_runs_before_they_write(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(decisions, "matrix_of", _doubled(decisions.matrix_of))
+    monkeypatch.setattr(catalogue.bands, "band_matrix", _doubled(catalogue.bands.band_matrix))
+    monkeypatch.setattr(catalogue, "catalogue_scorecard_of", _doubled(catalogue.catalogue_scorecard_of))
+    for job in (decisions.category_decision_run, catalogue.catalogue_band_matrix, catalogue.catalogue_sku_scorecard):
+        out = tmp_path / job.__name__
+        with pytest.raises(reconcile.ReconciliationError):
+            job(spark, sf0001, Policy(), output_dir=str(out))
+        assert not out.exists()
