@@ -102,9 +102,16 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     NULL language and texts without letters teach nothing; without any other
     row the model knows no language.
     """
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11)
+    known = labelled.where("lang is not null").select("doc_id", "lang", place.alias("place"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    # The sample lies within the first places of a language; only those rows are sorted, however many there are.
+    first = F.col("place") / F.lit(2.0**53) * F.col("texts") <= 2 * sample_texts + 100
+    order = W.partitionBy("lang").orderBy("place", "doc_id")
     chosen = (
-        labelled.where("lang is not null")
+        # One row per language: far less than the centroids that every task gets.
+        known.join(F.broadcast(sizes), "lang")
+        .where(first)
         .select("doc_id", "lang", F.row_number().over(order).alias("n"))
         .where(F.col("n") <= sample_texts)
         .select("doc_id", F.col("lang").alias("language"))
