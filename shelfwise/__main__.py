@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding <table>.parquet files")
     run.add_argument("--output-dir", help="where jobs that write put their tables (default: under spark.checkpoint.dir)")
     run.add_argument("--policy", help="JSON file with policy fields, for jobs that take a policy")
+    run.add_argument("--fact", help="folder of a fact that fact_table_build wrote, for jobs that can start from it")
     run.add_argument("--save", help="also write the job's result to this path")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
@@ -47,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     fn = jobs[args.job]
     takes = inspect.signature(fn).parameters
     kwargs = {"output_dir": args.output_dir} if args.output_dir and "output_dir" in takes else {}
+    if args.fact:
+        if "fact_dir" not in takes:
+            parser.error(f"{args.job} does not start from a stored fact")
+        kwargs["fact_dir"] = args.fact
     if args.policy:
         if "policy" not in takes:
             parser.error(f"{args.job} takes no policy")

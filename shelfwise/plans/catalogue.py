@@ -56,7 +56,7 @@ def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = D
 
 def catalogue_delist_list(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Delist rows of every category with the cutoff taken per category."""
-    sc = catalogue_scorecard_of(reuse(catalogue_fact(spark, folder, policy)), policy)
+    sc = assortment.score_skus(reuse(assortment.sku_metrics(catalogue_fact(spark, folder, policy))), policy)
     return assortment.delist(sc, policy, ("cat",)).select(*CATALOGUE_DELIST_COLUMNS)
 
 

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.facts import build_fact
+from shelfwise.functions.bands import price_band
+from shelfwise.operators.facts import FACT_COLUMNS, build_fact
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.sinks import read_written, run_folder, write_table
 from shelfwise.sources.tables import SalesTables, read_sales_tables
@@ -29,6 +30,13 @@ def policy_fact(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLIC
     return fact_for(sales(spark, folder), policy)
 
 
+def read_fact(spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A fact written earlier, with the price bands of ``policy``; it must hold the policy's categories."""
+    return spark.read.parquet(path).select(
+        *[price_band("price", policy).alias(c) if c == "price_band" else c for c in FACT_COLUMNS]
+    )
+
+
 def catalogue_fact(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return fact_for(sales(spark, folder), policy, None)
 

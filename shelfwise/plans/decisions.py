@@ -4,6 +4,9 @@ Each job reads the raw tables from a folder, builds the sales fact and runs
 the decision operators.  Jobs that produce a decision table write it
 (overwriting, partitioned by ``cat`` where the table has it) into the run's
 output folder and return the stored table.
+
+Jobs on the main category take ``fact_dir``, the folder of a fact that
+``fact_table_build`` wrote earlier, and then skip the joins that build it.
 """
 
 from __future__ import annotations
@@ -12,15 +15,14 @@ import datetime as dt
 import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
 from shelfwise.operators.facts import FACT_COLUMNS
-from shelfwise.plans.common import fact_for, output_folder, publish, reuse, sales
+from shelfwise.plans.common import fact_for, output_folder, publish, read_fact, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
-from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
+from shelfwise.sources.sinks import fingerprint_files, run_folder, write_table, write_text_file
 from shelfwise.sources.tables import read_band_margins, read_price_scenarios
 
 DELIST_COLUMNS = (*assortment.SCORECARD_COLUMNS, "reason")
@@ -96,14 +98,31 @@ def reconciliation_of(
     return rec.select(*reconcile.RECON_COLUMNS)
 
 
-def _main(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
-    """The main category's fact, materialised once for jobs that read it several times."""
-    return reuse(main_fact_of(fact_for(sales(spark, folder), policy), policy))
+def _main_once(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
+    """The main category's fact for a single pass: read from ``fact_dir``, or built from the raw tables."""
+    fact = read_fact(spark, fact_dir, policy) if fact_dir else fact_for(sales(spark, folder), policy)
+    return main_fact_of(fact, policy)
+
+
+def _main(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
+    """The main category's fact for jobs that read it several times; stored first unless it already is."""
+    fact = _main_once(spark, folder, policy, fact_dir)
+    return fact if fact_dir else reuse(fact)
 
 
-def _main_windows(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
+def _main_windows(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
     """The main category's fact within the promotion windows only, materialised once."""
-    return reuse(promotion.review_window_rows(main_fact_of(fact_for(sales(spark, folder), policy), policy), policy))
+    return reuse(promotion.review_window_rows(_main_once(spark, folder, policy, fact_dir), policy))
+
+
+def _metrics(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
+    """The main category's SKU rows without scores: all that pricing needs, in one pass over the fact."""
+    return assortment.sku_metrics(_main_once(spark, folder, policy, fact_dir))
+
+
+def _scorecard(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
+    """The main category's scorecard over stored SKU rows, which are far fewer than the fact's."""
+    return assortment.score_skus(reuse(_metrics(spark, folder, policy, fact_dir)), policy)
 
 
 # ---------------------------------------------------------------- jobs
@@ -121,73 +140,103 @@ def price_band_matrix(spark: SparkSession, folder: str, policy: Policy = DEFAULT
     return publish(matrix, output_folder(spark, "price_band_matrix", output_dir), "band_matrix", ("cat",))
 
 
-def sku_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def sku_scorecard(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Main-category SKU scorecard."""
-    sc = scorecard_of(_main(spark, folder, policy), policy).select(*assortment.SCORECARD_COLUMNS)
+    sc = _scorecard(spark, folder, policy, fact_dir).select(*assortment.SCORECARD_COLUMNS)
     return publish(sc, output_folder(spark, "sku_scorecard", output_dir), "scorecard")
 
 
-def delist_list(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def delist_list(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Main-category delist list with reasons."""
-    dl = delist_of(scorecard_of(_main(spark, folder, policy), policy), policy).select(*DELIST_COLUMNS)
+    dl = delist_of(_scorecard(spark, folder, policy, fact_dir), policy).select(*DELIST_COLUMNS)
     return publish(dl, output_folder(spark, "delist_list", output_dir), "delist")
 
 
-def onboarding_candidates(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def onboarding_candidates(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Top sellers to onboard in the main category's undersupplied bands."""
-    fact = _main(spark, folder, policy)
+    fact = _main(spark, folder, policy, fact_dir)
     out = onboarding_of(scorecard_of(fact, policy), matrix_of(fact, policy), policy).select(*ONBOARDING_COLUMNS)
     return publish(out, output_folder(spark, "onboarding_candidates", output_dir), "onboarding")
 
 
-def pricing_scenarios(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def pricing_scenarios(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Pricing grid of the main category's bands with the raise verdict."""
-    sc = scorecard_of(_main(spark, folder, policy), policy)
-    grid = pricing_of(sc, read_band_margins(spark, folder), policy)
+    skus = _metrics(spark, folder, policy, fact_dir)
+    grid = pricing_of(skus, read_band_margins(spark, folder), policy)
     return publish(grid, output_folder(spark, "pricing_scenarios", output_dir), "pricing")
 
 
-def pricing_pivot(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def pricing_pivot(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """GP change per move and elasticity as columns, one row per band and verdict."""
-    sc = scorecard_of(_main(spark, folder, policy), policy)
-    grid = pricing_of(sc, read_band_margins(spark, folder), policy)
+    skus = _metrics(spark, folder, policy, fact_dir)
+    grid = pricing_of(skus, read_band_margins(spark, folder), policy)
     return pricing.pricing_pivot(grid, policy.price_moves, policy.elasticities)
 
 
-def promo_review(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def promo_review(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Promotion review of the main category per band."""
-    promo = promo_of(_main_windows(spark, folder, policy), read_band_margins(spark, folder), policy)
+    promo = promo_of(_main_windows(spark, folder, policy, fact_dir), read_band_margins(spark, folder), policy)
     return publish(promo.select(*promotion.REVIEW_COLUMNS), output_folder(spark, "promo_review", output_dir), "promotion")
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """GMV of each decision module against the fact table, per module."""
-    fact = _main(spark, folder, policy)
+    fact = _main(spark, folder, policy, fact_dir)
     margins = read_band_margins(spark, folder)
     sc = scorecard_of(fact, policy)
     return reconciliation_of(fact, matrix_of(fact, policy), sc, pricing_of(sc, margins, policy), promo_of(fact, margins, policy), policy)
 
 
-def category_kpis(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def category_kpis(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Headline numbers of the main category."""
-    fact = _main(spark, folder, policy)
+    fact = _main(spark, folder, policy, fact_dir)
     sc = scorecard_of(fact, policy)
     promo = promo_of(fact, read_band_margins(spark, folder), policy)
     return reports.category_kpis(matrix_of(fact, policy), delist_of(sc, policy), promo)
 
 
-def top_delist_rows(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, n: int = 10) -> DataFrame:
+def top_delist_rows(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    n: int = 10, fact_dir: str | None = None,
+) -> DataFrame:
     """The highest-scoring delist rows, for the report."""
-    dl = delist_of(scorecard_of(_main(spark, folder, policy), policy), policy)
+    dl = delist_of(_scorecard(spark, folder, policy, fact_dir), policy)
     order = [F.col("score").desc_nulls_last(), *[F.col(c) for c in assortment.SKU_KEY]]
     return reports.top_rows(dl, order, n).select(
         F.col("rank").cast("int"), *assortment.SKU_KEY, "items", "gmv", "avg_review", "score", "reason"
     )
 
 
-def top_onboarding_rows(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, n: int = 8) -> DataFrame:
+def top_onboarding_rows(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    n: int = 8, fact_dir: str | None = None,
+) -> DataFrame:
     """The first onboarding candidates by GMV, for the report."""
-    fact = _main(spark, folder, policy)
+    fact = _main(spark, folder, policy, fact_dir)
     ob = onboarding_of(scorecard_of(fact, policy), matrix_of(fact, policy), policy)
     order = [F.col("gmv_exact").desc_nulls_last(), F.col("seller_id")]
     return reports.top_rows(ob, order, n).select(
@@ -205,77 +254,113 @@ def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint_files(spark, folder, names=tuple(f"{n}.parquet" for n in INPUT_TABLES))
 
 
-def _baseline(spark: SparkSession, folder: str, policy: Policy) -> DataFrame:
-    sc = scorecard_of(_main(spark, folder, policy), policy)
-    return baseline_of(sc, read_band_margins(spark, folder), policy)
+def _baseline(spark: SparkSession, folder: str, policy: Policy, fact_dir: str | None) -> DataFrame:
+    skus = _metrics(spark, folder, policy, fact_dir)
+    return baseline_of(skus, read_band_margins(spark, folder), policy)
 
 
-def whatif_evaluation(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def whatif_evaluation(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Evaluate every valid what-if scenario against the main category's band baseline."""
-    return whatif.whatif_evaluation(read_price_scenarios(spark, folder), _baseline(spark, folder, policy), policy)
+    return whatif.whatif_evaluation(read_price_scenarios(spark, folder), _baseline(spark, folder, policy, fact_dir), policy)
 
 
-def scenario_rejects(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
+def scenario_rejects(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
     """Invalid what-if scenarios with the first failed rule, written to a quarantine table."""
-    rejects = whatif.scenario_rejects(read_price_scenarios(spark, folder), _baseline(spark, folder, policy))
+    rejects = whatif.scenario_rejects(read_price_scenarios(spark, folder), _baseline(spark, folder, policy, fact_dir))
     return publish(rejects, output_folder(spark, "scenario_rejects", output_dir), "quarantine/price_scenarios")
 
 
-def scenarios_from_baselines(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def scenarios_from_baselines(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """A standard scenario grid on each band baseline, evaluated with the what-if rules."""
-    return whatif.scenarios_from_baselines(_baseline(spark, folder, policy), policy)
+    return whatif.scenarios_from_baselines(_baseline(spark, folder, policy, fact_dir), policy)
 
 
-def sku_whatif(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sku_whatif(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Price scenarios at SKU grain for every main-category scorecard row."""
-    sc = scorecard_of(_main(spark, folder, policy), policy)
-    return pricing.sku_whatif(sc, read_band_margins(spark, folder), policy)
+    skus = _metrics(spark, folder, policy, fact_dir)
+    return pricing.sku_whatif(skus, read_band_margins(spark, folder), policy)
 
 
-def optimal_price_move(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def optimal_price_move(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Per band and elasticity, the GP-maximising move between -20% and +20%."""
-    return pricing.optimal_price_move(_baseline(spark, folder, policy))
+    return pricing.optimal_price_move(_baseline(spark, folder, policy, fact_dir))
 
 
-def breakeven_price_move(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def breakeven_price_move(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Per band and elasticity, the move at which scenario GP returns to base GP."""
-    return pricing.breakeven_price_move(_baseline(spark, folder, policy), policy.elasticities)
+    return pricing.breakeven_price_move(_baseline(spark, folder, policy, fact_dir), policy.elasticities)
 
 
-def seller_scorecard(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def seller_scorecard(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Main-category scores rolled up to sellers."""
-    sc = scorecard_of(_main(spark, folder, policy), policy)
+    sc = _scorecard(spark, folder, policy, fact_dir)
     return assortment.seller_scorecard(sc, delist_of(sc, policy))
 
 
-def delist_impact_shares(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def delist_impact_shares(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Share of scorecard rows and GMV removed by the delist list, per band and overall."""
-    sc = scorecard_of(_main(spark, folder, policy), policy)
+    sc = _scorecard(spark, folder, policy, fact_dir)
     out = assortment.delist_impact_shares(sc, delist_of(sc, policy))
     return out
 
 
-def delist_onboarding_overlap(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def delist_onboarding_overlap(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Onboarding candidates that also have delist rows."""
-    fact = _main(spark, folder, policy)
+    fact = _main(spark, folder, policy, fact_dir)
     sc = scorecard_of(fact, policy)
     return assortment.delist_onboarding_overlap(onboarding_of(sc, matrix_of(fact, policy), policy), delist_of(sc, policy))
 
 
-def promo_daily_curve(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def promo_daily_curve(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Daily event-week GMV per band beside the baseline's mean daily GMV."""
-    return promotion.promo_daily_curve(_main_windows(spark, folder, policy), policy)
+    return promotion.promo_daily_curve(_main_windows(spark, folder, policy, fact_dir), policy)
 
 
-def promo_discount_by_product(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def promo_discount_by_product(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Per-product event price cut and its cost."""
-    fact = main_fact_of(fact_for(sales(spark, folder), policy), policy)
+    fact = _main_once(spark, folder, policy, fact_dir)
     return promotion.discount_by_product(fact, policy, ()).drop("discount_exact")
 
 
-def promo_review_by_seller(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def promo_review_by_seller(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    fact_dir: str | None = None,
+) -> DataFrame:
     """Event week against the baseline per seller of the main category."""
-    return promotion.promo_review_by_seller(main_fact_of(fact_for(sales(spark, folder), policy), policy), policy)
+    return promotion.promo_review_by_seller(_main_once(spark, folder, policy, fact_dir), policy)
 
 
 def multiset_comparison(pairs: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
@@ -314,17 +399,16 @@ def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy =
     """Write the six decision tables as CSV and as Parquet, read them back and compare.
 
     A table round-trips when the stored rows equal the written rows as a
-    multiset, NULLs and +Infinity included.  The tables are persisted so the
+    multiset, NULLs and +Infinity included.  The tables are stored first, so the
     twelve writes and the comparison read the same rows; the writes run
     concurrently and the comparison is one aggregation.
     """
     out = output_folder(spark, "decision_tables_roundtrip", output_dir)
-    level = StorageLevel.MEMORY_AND_DISK
-    fact = fact_for(sales(spark, folder), policy).persist(level)
+    fact = reuse(fact_for(sales(spark, folder), policy))
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
     matrix = matrix_of(fact, policy)
-    sc = scorecard_of(main, policy).persist(level)
+    sc = reuse(scorecard_of(main, policy))
     tables = {
         "price_band_matrix": (matrix, ("cat",)),
         "sku_scorecard": (sc.select(*assortment.SCORECARD_COLUMNS), ()),
@@ -333,23 +417,15 @@ def decision_tables_roundtrip(spark: SparkSession, folder: str, policy: Policy =
         "pricing_scenarios": (pricing_of(sc, margins, policy), ()),
         "promo_review": (promo_of(main, margins, policy).select(*promotion.REVIEW_COLUMNS), ()),
     }
-    written = {name: df.persist(level) for name, (df, _) in tables.items()}
-    try:
-        jobs = {
-            f"{fmt}/{name}": (written[name], parts, fmt)
-            for name, (_, parts) in tables.items()
-            for fmt in ("csv", "parquet")
-        }
-        stored = publish_all(jobs, out)
-        pairs = [(key.split("/", 1)[1], key.split("/", 1)[0], jobs[key][0], stored[key]) for key in jobs]
-        rows = multiset_comparison(pairs).collect()
-    finally:
-        for df in (*written.values(), sc, fact):
-            df.unpersist()
-    return spark.createDataFrame(
-        [(r.tbl, r.format, r.rows_written, r.rows_read, r.identical) for r in rows],
-        "tbl string, format string, rows_written bigint, rows_read bigint, identical boolean",
-    )
+    written = publish_all({name: (df,) for name, (df, _) in tables.items()}, run_folder(spark, "decision-tables"))
+    jobs = {
+        f"{fmt}/{name}": (written[name], parts, fmt)
+        for name, (_, parts) in tables.items()
+        for fmt in ("csv", "parquet")
+    }
+    stored = publish_all(jobs, out)
+    pairs = [(key.split("/", 1)[1], key.split("/", 1)[0], jobs[key][0], stored[key]) for key in jobs]
+    return multiset_comparison(pairs)
 
 
 # ---------------------------------------------------------------- the decision run
@@ -427,39 +503,37 @@ def category_decision_run(
 ) -> DataFrame:
     """The whole decision run: build, reconcile, then write the six decision tables and the manifest.
 
-    The fact and the scorecard are persisted because every module reads
-    them; the four reconciled tables are persisted too (they are small), so
-    the gate and the writes share one computation.  Reconciliation runs
-    before any write; a failure raises ``ReconciliationError`` and writes
-    nothing.  Returns one row per decision table written with its row count.
+    The fact is stored once, as every module reads it, and so are the modules'
+    tables: the gate and the final writes share one computation.
+    Reconciliation runs before any output is written; a failure raises
+    ``ReconciliationError`` and leaves the output folder empty.  Returns one row
+    per decision table written with its row count.
     """
     out = output_folder(spark, "category_decision_run", output_dir)
-    level = StorageLevel.MEMORY_AND_DISK
-    fact = fact_for(sales(spark, folder), policy).persist(level)
+    fact = reuse(fact_for(sales(spark, folder), policy))
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
-    sc = scorecard_of(main, policy).persist(level)
-    matrix = matrix_of(fact, policy).persist(level)
-    grid = pricing_of(sc, margins, policy).persist(level)
-    promo = promo_of(main, margins, policy).persist(level)
-    cached = [fact, sc, matrix, grid, promo]
-    try:
-        recon = reconcile.require_passed(reconciliation_of(main, matrix, sc, grid, promo, policy))
-        tables = {
-            "band_matrix": (matrix, ("cat",)),
-            "scorecard": (sc.select(*assortment.SCORECARD_COLUMNS), ()),
-            "delist": (delist_of(sc, policy).select(*DELIST_COLUMNS), ()),
-            "onboarding": (onboarding_of(sc, matrix, policy).select(*ONBOARDING_COLUMNS), ()),
-            "pricing": (grid, ()),
-            "promotion": (promo.select(*promotion.REVIEW_COLUMNS), ()),
-        }
-        stored = publish_all(tables, out)
-        # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
-        metrics = reconcile.run_statistics(fact, fact, stored).collect()
-        _manifest(spark, folder, out, policy, metrics, recon)
-    finally:
-        for df in cached:
-            df.unpersist()
+    modules = {
+        "scorecard": (scorecard_of(main, policy),),
+        "band_matrix": (matrix_of(fact, policy),),
+        "promotion": (promo_of(main, margins, policy),),
+    }
+    ready = publish_all(modules, run_folder(spark, "decision-modules"))
+    sc, matrix, promo = (ready[name] for name in modules)
+    grid = pricing_of(sc, margins, policy)
+    recon = reconcile.require_passed(reconciliation_of(main, matrix, sc, grid, promo, policy))
+    tables = {
+        "band_matrix": (matrix, ("cat",)),
+        "scorecard": (sc.select(*assortment.SCORECARD_COLUMNS), ()),
+        "delist": (delist_of(sc, policy).select(*DELIST_COLUMNS), ()),
+        "onboarding": (onboarding_of(sc, matrix, policy).select(*ONBOARDING_COLUMNS), ()),
+        "pricing": (grid, ()),
+        "promotion": (promo.select(*promotion.REVIEW_COLUMNS), ()),
+    }
+    stored = publish_all(tables, out)
+    # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
+    metrics = reconcile.run_statistics(fact, fact, stored).collect()
+    _manifest(spark, folder, out, policy, metrics, recon)
     counts = {r["metric"]: int(r["value"]) for r in metrics}
     return spark.createDataFrame(
         [(name, counts[f"{name}_rows"]) for name in DECISION_TABLES], "tbl string, rows bigint"

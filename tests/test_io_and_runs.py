@@ -6,6 +6,7 @@ import hashlib
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.facts import FACT_COLUMNS
@@ -95,3 +96,12 @@ def test_large_files_are_hashed_as_a_stream(spark, tmp_path):
     rows = fingerprint_files(spark, str(tmp_path), whole_file_bytes=1000).collect()
     assert [(r.path, r.bytes) for r in rows] == [("empty", 0), ("large", 100_000), ("small", 2)]
     assert all(r.sha256 == hashlib.sha256((tmp_path / r.path).read_bytes()).hexdigest() for r in rows)
+
+
+@pytest.mark.parametrize("job", [decisions.delist_list, decisions.pricing_scenarios, decisions.promo_review])
+def test_jobs_start_from_a_stored_fact(spark, sf0001, out_dir, job):
+    decisions.fact_table_build(spark, sf0001, output_dir=out_dir)
+    stored = job(spark, sf0001, fact_dir=f"{out_dir}/fact")
+    built = job(spark, sf0001)
+    assert stored.count() > 0
+    assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
