@@ -2,10 +2,13 @@
 
 One classifier sees a document's text as hashed character trigrams, the other
 only what a page listing tells: source, language, length and layout.  Both
-start from the labelled documents.  In each round either picks the unlabelled
-documents that it is surest of and hands them, with its verdict, to the other.
-A part of the labels is set aside; on it the two scores are calibrated and
-weighed against each other, and the combination scores every document.
+start from a sample of the labelled documents.  In each round both score all
+unlabelled documents, and each hands those that it is surest of, with its
+verdict, to the other; their share of the corpus grows from round to round.
+However many they are, all are learned from: they are dealt into parts, a
+classifier is fitted to each part, and the fits are averaged.  A part of the
+labels is set aside; on it the two scores are calibrated and weighed against
+each other, and the combination scores every document.
 """
 
 from __future__ import annotations
@@ -23,23 +26,46 @@ from shelfwise.llm.common import map_rows, store
 TEXT_DIMENSIONS = 1 << 10
 PAGE_HASHES = 64
 ROUNDS = 5
-PER_ROUND = 200
+#: Each round hands over this share of the unlabelled documents more than the one before.
+ROUND_SHARE = 0.05
 LABELLED_SAMPLE = 4000
-UNLABELLED_SAMPLE = 4000
+#: Handed-over documents that one fit learns from, besides the labelled ones.
+PART_ROWS = 4000
+#: Margins are counted in steps of a hundredth.
+STEPS = 100
 CHARS_AT_ONCE = 1 << 20
 _UPPER = bytes(range(65, 91))
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
-def text_view(text: str | None) -> np.ndarray:
-    """Hashed shares of character trigrams, case and punctuation included, as square roots; short texts say less."""
+def trigram_counts(text: str | None) -> np.ndarray:
+    """Counts of hashed character trigrams, case and punctuation included."""
     raw = b" %b " % (text or "").encode()
-    counts = np.zeros(TEXT_DIMENSIONS)
+    counts = np.zeros(TEXT_DIMENSIONS, np.int64)
     for start in range(0, len(raw) - 2, CHARS_AT_ONCE):
         codes = np.frombuffer(raw, np.uint8, min(CHARS_AT_ONCE + 2, len(raw) - start), start).astype(np.uint32)
         grams = (codes[:-2] << np.uint32(16) | codes[1:-1] << np.uint32(8) | codes[2:]) * np.uint32(2654435761)
         counts += np.bincount(grams >> np.uint32(22), minlength=TEXT_DIMENSIONS)
-    return np.sqrt(counts / (counts.sum() + 100)).astype(np.float32)
+    return counts
+
+
+def text_view(counts: np.ndarray) -> np.ndarray:
+    """Shares of the trigrams in each row of counts, as square roots; short texts say less."""
+    return np.sqrt(counts / (counts.sum(axis=1, keepdims=True) + 100)).astype(np.float32)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as bytes, the low ones of all counts first, without the zeros at the end."""
+    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes().rstrip(b"\0")
+
+
+def unpack_view(view: int, packed: list[bytes]) -> np.ndarray:
+    """Rows of the text view (0) or the page view (1) from their stored form."""
+    if view:
+        return np.frombuffer(b"".join(packed), np.float32).reshape(len(packed), -1)
+    planes = np.frombuffer(b"".join(p.ljust(4 * TEXT_DIMENSIONS, b"\0") for p in packed), np.uint8)
+    planes = planes.reshape(len(packed), 4, TEXT_DIMENSIONS)
+    return text_view(sum(planes[:, i].astype(np.int64) << 8 * i for i in range(4)))
 
 
 def page_view(text: str | None, source: str | None, lang: str | None) -> np.ndarray:
@@ -90,13 +116,14 @@ def fit_linear(
     x, y = (rows - mean) / scale, good.astype(np.float32)
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     importance = (np.where(y > 0, 0.5 / share, 0.5 / (1 - share)) if balanced else np.ones(len(y))) / len(y)
+    importance = importance.astype(np.float32)
     weights, bias = np.zeros(rows.shape[1], np.float32), 0.0
     speed, drift = np.zeros_like(weights), 0.0
-    rate = 4 / (1 + np.square(x).sum(axis=1) @ importance)
+    rate = float(4 / (1 + np.square(x).sum(axis=1) @ importance))
     for _ in range(steps):
         error = importance * (_sigmoid(x @ (weights + 0.9 * speed) + bias + 0.9 * drift) - y)
         speed = 0.9 * speed - rate * (error @ x + penalty * weights)
-        drift = 0.9 * drift - rate * error.sum()
+        drift = 0.9 * drift - rate * float(error.sum())
         weights, bias = (weights + speed).astype(np.float32), bias + drift
     return Linear(mean, scale, weights, float(bias))
 
@@ -120,79 +147,130 @@ class QualityModel:
         return np.column_stack([*single, _sigmoid(self.combined.margin(margins))])
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, known: np.ndarray) -> QualityModel:
-    """Train on rows where ``known``; every fourth of them only calibrates.  The other rows are the unlabelled pool."""
-    labelled = np.flatnonzero(known)
-    checks, taught = labelled[::4], np.delete(labelled, slice(None, None, 4))
-    share = good[taught].mean()
-    sets = [(taught, good[taught])] * 2
-    free = [np.flatnonzero(~known)] * 2
-    for turn in range(ROUNDS + 1):
-        models = tuple(fit_linear(v[rows], y) for v, (rows, y) in zip(views, sets))
-        if turn == ROUNDS:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            pool = free[other]
-            margin = models[own].margin(views[own][pool])
-            order = np.argsort(margin, kind="stable")
-            best = order[len(order) - round(min(PER_ROUND, len(pool)) * share) :]
-            worst = order[: round(min(PER_ROUND, len(pool)) * (1 - share))]
-            best, worst = best[margin[best] > 1], worst[margin[worst] < -1]
-            rows, y = sets[other]
-            picked = np.concatenate([best, worst])
-            verdict = np.concatenate([np.ones(len(best)), np.zeros(len(worst))])
-            sets[other] = np.concatenate([rows, pool[picked]]), np.concatenate([y, verdict])
-            free[other] = np.delete(pool, picked)
+def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: DataFrame) -> QualityModel:
+    """Train on labelled rows, every fourth of which only calibrates, and on the unlabelled ``pool``.
+
+    ``pool`` has ``deal``, a number that spreads its rows evenly, and both views as stored.
+    """
+    checks = np.arange(len(good)) % 4 == 0
+    taught, verdicts = tuple(v[~checks] for v in views), good[~checks]
+    models = tuple(fit_linear(v, verdicts) for v in taught)
+    shared = pool.sparkSession.sparkContext.broadcast((taught, verdicts))
+    for turn in range(1, ROUNDS + 1):
+        cuts = _surest(pool, models, turn * ROUND_SHARE, float(verdicts.mean()))
+        models = _teach(pool, models, cuts, shared)
     margins = np.column_stack([m.margin(v[checks]) for m, v in zip(models, views)])
     calibrations = tuple(fit_linear(margins[:, i : i + 1], good[checks], balanced=False) for i in range(2))
     return QualityModel(models, calibrations, fit_linear(margins, good[checks], balanced=False))
 
 
-def fit_quality(
-    documents: DataFrame,
-    labels: DataFrame,
-    labelled_sample: int = LABELLED_SAMPLE,
-    unlabelled_sample: int = UNLABELLED_SAMPLE,
-) -> QualityModel | None:
-    """Co-train on at most so many labelled and unlabelled documents, those with the smallest hashed ``doc_id``.
+def _steps(model: Linear, rows: np.ndarray) -> np.ndarray:
+    return np.floor(np.clip(model.margin(rows), -30, 30) * STEPS).astype(np.int64)
+
+
+def _surest(pool: DataFrame, models: tuple[Linear, Linear], part: float, share: float) -> list[tuple[int, int, int]]:
+    """Per classifier the steps up to which a document is surely bad and from which it is surely good, and how many are.
+
+    They take in ``part`` of the pool, ``share`` of it good, as far as the margins are beyond 1.
+    """
+
+    def rows(batch: pa.RecordBatch) -> dict[str, object]:
+        found = [np.unique(_steps(m, unpack_view(i, batch.column(i).to_pylist())), return_counts=True) for i, m in enumerate(models)]
+        return {
+            "view": pa.array(np.repeat([0, 1], [len(s) for s, _ in found]), pa.int32()),
+            "step": np.concatenate([s for s, _ in found]),
+            "n": np.concatenate([n for _, n in found]),
+        }
+
+    counted = map_rows(pool.select("text", "page"), rows, "view int, step bigint, n bigint")
+    counts = counted.groupBy("view", "step").agg(F.sum("n").alias("n")).orderBy("step").collect()
+    cuts = []
+    for view in range(2):
+        steps, n = (np.array([r[c] for r in counts if r["view"] == view], np.int64) for c in ("step", "n"))
+        ends = []
+        for order, wanted in ((slice(None), 1 - share), (slice(None, None, -1), share)):
+            reached = np.searchsorted(n[order].cumsum(), max(1, part * wanted * n.sum()))
+            ends.append(int(steps[order][min(reached, len(steps) - 1)]) if len(steps) else 0)
+        bad, good = min(ends[0], -STEPS - 1), max(ends[1], STEPS)
+        cuts.append((bad, good, int(n[(steps <= bad) | (steps >= good)].sum())))
+    return cuts
+
+
+def _teach(pool: DataFrame, models: tuple[Linear, Linear], cuts: list[tuple[int, int, int]], shared) -> tuple[Linear, Linear]:
+    """Fit each classifier to the labelled rows and to all documents that the other one is sure of."""
+    parts = [-(-n // PART_ROWS) for _, _, n in cuts]
+
+    def picked(batch: pa.RecordBatch) -> dict[str, object]:
+        out = []
+        for own, other in ((0, 1), (1, 0)):
+            steps = _steps(models[own], unpack_view(own, batch.column(own).to_pylist()))
+            chosen = np.flatnonzero((steps <= cuts[own][0]) | (steps >= cuts[own][1]))
+            deal = batch.column(2).to_numpy()[chosen]
+            out.append((np.full(len(chosen), other, np.int32), deal % max(1, parts[own]), deal, steps[chosen] > 0,
+                        batch.column(other).take(pa.array(chosen)).to_pylist()))
+        view, part, deal, good = (np.concatenate(c) for c in list(zip(*out))[:4])
+        return {"view": view, "part": part, "deal": deal, "good": good, "row": pa.array(out[0][4] + out[1][4], pa.binary())}
+
+    def fit(table: pa.Table) -> pa.Table:
+        view, order = table["view"][0].as_py(), np.argsort(table["deal"].to_numpy(), kind="stable")
+        rows = unpack_view(view, table["row"].to_pylist())[order]
+        taught, verdicts = shared.value
+        model = fit_linear(np.concatenate([taught[view], rows]), np.concatenate([verdicts, table["good"].to_numpy()[order]]))
+        weights = model.weights / model.scale
+        line = [*weights.tolist(), float(model.bias - model.mean @ weights)]
+        return pa.table({"view": pa.array([view], pa.int32()), "part": table["part"][:1], "n": [len(rows)], "line": [line]})
+
+    handed = map_rows(pool.select("text", "page", "deal"), picked, "view int, part bigint, deal bigint, good boolean, row binary")
+    fits = handed.groupBy("view", "part").applyInArrow(fit, "view int, part bigint, n bigint, line array<double>").collect()
+    fits.sort(key=lambda r: r["part"])
+    new = list(models)
+    for view in range(2):
+        if own := [r for r in fits if r["view"] == view]:
+            line = np.average([r["line"] for r in own], axis=0, weights=[r["n"] for r in own])
+            size = len(line) - 1
+            new[view] = Linear(np.zeros(size, np.float32), np.ones(size, np.float32), line[:-1].astype(np.float32), float(line[-1]))
+    return tuple(new)
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, labelled_sample: int = LABELLED_SAMPLE) -> QualityModel | None:
+    """Co-train on all unlabelled documents and at most so many labelled ones, those with the smallest hashed ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Returns None
     where the sample lacks one of the two classes.
     """
     judged = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ids = documents.select("doc_id").where("doc_id is not null").distinct().join(judged, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    parts = [
-        ids.where(which).orderBy(order, "doc_id").limit(n)
-        for which, n in (("quality is not null", labelled_sample), ("quality is null", unlabelled_sample))
-    ]
-    chosen = store(parts[0].unionByName(parts[1]), "quality-sample")
-    # The sample is bounded by the two arguments.
-    texts = documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    ids = documents.select("doc_id").where("doc_id is not null").distinct().join(judged, "doc_id")
+    chosen = store(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_sample), "quality-sample")
 
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
-        text, page = _views(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
+        texts, sources, langs = (batch.column(i).to_pylist() for i in (1, 2, 3))
         return {
             "doc_id": batch.column(0),
-            "quality": batch.column(4),
-            "text": pa.array([r.tobytes() for r in text], pa.binary()),
-            "page": pa.array([r.tobytes() for r in page], pa.binary()),
+            "text": pa.array([pack_counts(trigram_counts(t)) for t in texts], pa.binary()),
+            "page": pa.array([page_view(*x).tobytes() for x in zip(texts, sources, langs)], pa.binary()),
         }
 
-    seen = map_rows(texts.select("doc_id", "text", "source", "lang", F.col("quality").cast("int")), rows,
-                    "doc_id bigint, quality int, text binary, page binary").collect()
+    def viewed(some: DataFrame) -> DataFrame:
+        picked = some.select(F.col("doc_id").cast("bigint"), "text", "source", "lang")
+        return map_rows(picked, rows, "doc_id bigint, text binary, page binary")
+
+    # The sample is bounded by the argument.
+    known = F.broadcast(chosen)
+    seen = viewed(documents.join(known, "doc_id", "left_semi")).join(known, "doc_id").collect()
     seen.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
-    known = np.array([r["quality"] is not None for r in seen], bool)
-    good = np.array([r["quality"] or 0 for r in seen], np.float32)
-    if min((good[known] > 0).sum(), (good[known] == 0).sum()) < 8:
+    good = np.array([r["quality"] for r in seen], np.float32)
+    if min((good > 0).sum(), (good == 0).sum()) < 8:
         return None
-    views = tuple(np.frombuffer(b"".join(r[v] for r in seen), np.float32).reshape(len(seen), -1) for v in ("text", "page"))
-    return co_train(views, good, known)
+    views = tuple(unpack_view(i, [bytes(r[v]) for r in seen]) for i, v in enumerate(("text", "page")))
+    # The views are smaller than the texts, so they are what is shuffled and read again in each round.
+    deal = F.abs(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())) % (1 << 40))
+    pool = viewed(documents).join(judged, "doc_id", "left_anti").select("text", "page", deal.alias("deal"))
+    return co_train(views, good, store(pool, "quality-pool"))
 
 
 def _views(texts, sources, langs) -> tuple[np.ndarray, np.ndarray]:
     return (
-        np.array([text_view(t) for t in texts]),
+        text_view(np.array([trigram_counts(t) for t in texts])),
         np.array([page_view(*x) for x in zip(texts, sources, langs)]),
     )
 

@@ -258,6 +258,22 @@ def test_quality(spark, empty):
     assert cotraining.score_quality(empty, labels).count() == 0
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    # Half of the unlabelled documents, the last ones by hash, have words that no other document has; their source is bad.
+    draw = random.Random(8)
+    order = [r[0] for r in spark.range(9000).orderBy(F.xxhash64("id")).collect()]
+    odd = "zyx kwv jqp vuw qxz pjk".split()
+    rows = [(i, " ".join(draw.choices(EN.split(), k=20)), "en", draw.choice(["fine", "spam"])) for i in order[:4500]]
+    rows += [(i, " ".join(draw.choices(EN.split(), k=10) + draw.choices(odd, k=10)), "en", "spam") for i in order[4500:]]
+    for i in range(9000, 9400):
+        words = draw.choices(EN.split(), k=20) + ["nice" if i % 2 else "buy"]
+        rows.append((i, " ".join(words), "en", "fine" if i % 2 else "spam"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9000, 9400)], "doc_id bigint, quality int")
+    found = cotraining.score_quality(docs, labels).where(F.col("doc_id").isin(order[4500:]))
+    assert found.where("text_score < 0.5").count() > 4400
+
+
 def test_patterns_equal_plain_regular_expressions():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
