@@ -85,9 +85,12 @@ class TextEncoder:
     def _split(self, text: str) -> list[bytes]:
         raw = text.encode()
         folded = raw.lower()
-        if self.folds_case and not any(s in folded for s in self.special):
-            raw = folded
-        return raw.split()
+        if not self.folds_case or any(s in folded for s in self.special):
+            return raw.split()
+        if raw.isascii():
+            return folded.split()
+        # A mark may combine with a small letter only, so other words keep their case for the tokenizer.
+        return [w.lower() if w.isascii() else w for w in raw.split()]
 
     def _join(self, held: list[list[bytes]]) -> Iterator[bytes]:
         new = set().union(*held).difference(self.known)

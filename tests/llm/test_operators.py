@@ -184,6 +184,14 @@ def test_words_encode_as_in_their_text():
         assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == wanted
 
 
+def test_capitals_with_combining_marks_keep_their_ids():
+    # These marks combine with the small letter only.
+    texts = ["H\u0331amas", "Some J\u030c T\u0308 W\u030a Y\u030a Words", "h\u0331amas"]
+    coder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    wanted = [coder.full.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == wanted
+
+
 def test_shards(docs, empty):
     rows = kd_shards.shard_documents(docs, shards=5).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(
