@@ -29,6 +29,8 @@ SAMPLE_TEXTS = 3000
 PRECISION = 0.995
 LEAST_EXAMPLES = 40
 CONTEXT = 40
+#: Of a card number, the longest kind.
+MOST_DIGITS = 19
 Span = tuple[str, int, int]
 
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -38,7 +40,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[ ().,/_-]{0,3}[0-9]){6,22}(?![0-9A-Za-z])")
+#: Neighbouring groups of digits: one number, or several in a row.
+_NUMBERS = re.compile(r"(?<![0-9A-Za-z])[+(]{0,2}[0-9]+(?:[ ().,/_-]{1,3}[0-9]+)*(?![0-9A-Za-z])")
+_GROUP = re.compile(r"[+(]{0,2}([0-9]+)")
+#: A digit group next to a span that looks like a part of the same number.
+_JOINED_BEFORE = re.compile(r"[0-9][().,/_-]$")
+_JOINED_AFTER = re.compile(r"[().,/_-][0-9]")
 _SPELLED = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?(?:@|[\[({] ?at ?[\])}]) ?"
     r"[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[({] ?dot ?[\])}]) ?[A-Za-z0-9-]{1,63}){1,4}"
@@ -102,20 +109,29 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Everything that might be personal data; a span may be proposed as several kinds, and spans may overlap."""
+    """Everything that might be personal data; a span may be proposed as several kinds, and spans may overlap.
+
+    Of numbers in a row, every run of digit groups with a fitting count of
+    digits is proposed, from each start the longest first.
+    """
     found = []
     if _SPELLED_HINT.search(text):
         found += [("email", *m.span()) for m in _SPELLED.finditer(text)]
-    for m in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
-        size = len(digits_of(m[0]))
-        if m[0].count(".") == 3 and size <= 12:
-            found.append(("ip", *m.span()))
-        if size >= 13:
-            found.append(("card", *m.span()))
-        if size <= 15:
-            found.append(("phone", *m.span()))
-            if size > 10 and (gap := re.search(r"[ ,/]+(?=[+(]*[0-9])", m[0])):
-                found.append(("phone", m.start() + gap.end(), m.end()))
+    for m in _NUMBERS.finditer(text) if _DIGIT.search(text) else ():
+        groups = [(g.start(), g.end(), g.end() - g.start(1)) for g in _GROUP.finditer(text, *m.span())]
+        for i, (start, _, _) in enumerate(groups):
+            size, runs = 0, []
+            for k, (_, end, digits) in enumerate(groups[i : i + MOST_DIGITS], 1):
+                size += digits
+                if size > MOST_DIGITS:
+                    break
+                if k == 4 and size <= 12 and text.count(".", start, end) == 3:
+                    runs.append(("ip", start, end))
+                if size >= 13:
+                    runs.append(("card", start, end))
+                if 7 <= size <= 15:
+                    runs.append(("phone", start, end))
+            found += reversed(runs)
     return found
 
 
@@ -143,6 +159,8 @@ def features(text: str, span: Span) -> list[float]:
         float(before[-1:].isspace() or not before),
         float(after[:1].isspace() or not after),
         float(after[:1].isalnum() or before[-1:].isalnum()),
+        float(bool(_JOINED_BEFORE.search(before[-2:]))),
+        float(bool(_JOINED_AFTER.match(after))),
         len(digits_of(near)) / (len(near) or 1),
         float(bool(_CUES[kind].search(before))),
         float(bool(_CUES["other"].search(before[-16:]))),
@@ -193,6 +211,19 @@ def examples(text: str) -> tuple[list[list[float]], list[bool], list[int]]:
             for form in forms:
                 add(text[max(0, start - CONTEXT) : start] + form + text[end : end + CONTEXT],
                     (kind, min(start, CONTEXT), min(start, CONTEXT) + len(form)), verdict)
+        if kind in ("card", "phone"):
+            # Two numbers in a row: each is one, a run across both or a part of one is none.
+            forms = _loosened(kind, own)[1:] + [own] * (kind == "card")
+            form, gap = forms[salt % len(forms)], (", ", " ", " / ")[salt // 7 % 3]
+            first, second = min(start, CONTEXT), min(start, CONTEXT) + len(form + gap)
+            pair = text[max(0, start - CONTEXT) : start] + form + gap + form + text[end : end + CONTEXT]
+            right = [(kind, at, at + len(form)) for at in (first, second)]
+            wrong = [s for s in candidates(pair) if s[0] in (kind, "card") and s not in right and _overlaps(s, right)]
+            for span in right:
+                add(pair, span, True)
+            for span in wrong:
+                if kind == "phone" or not passes_luhn(digits_of(pair[span[1] : span[2]])):
+                    add(pair, span, False)
     for span in candidates(text):
         if not any(a < span[2] and span[1] < b for _, a, b in found):
             if span[0] == "ip" or (span[0] == "card" and not passes_luhn(digits_of(text[span[1] : span[2]]))):
@@ -210,13 +241,13 @@ class SpanModel:
     thresholds: dict[str, float]
 
     def more_spans(self, text: str, found: list[Span]) -> list[Span]:
-        """Candidates that pass, surest first, as long as they overlap nothing found before."""
+        """Candidates that pass, surest first and of equally sure ones the first, as long as they overlap nothing found before."""
         open_spans = [s for s in candidates(text) if s[0] in self.thresholds and not _overlaps(s, found)]
         if not open_spans:
             return []
         sure = self.trees.probability(np.array([features(text, s) for s in open_spans]))
         added: list[Span] = []
-        for i in np.argsort(-sure, kind="stable"):
+        for i in np.argsort(-sure.round(2), kind="stable"):
             if sure[i] >= self.thresholds[open_spans[i][0]] and not _overlaps(open_spans[i], added):
                 added.append(open_spans[i])
         return added

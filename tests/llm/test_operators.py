@@ -324,6 +324,18 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_in_a_row_are_each_proposed():
+    # Invented phone numbers, and card numbers made for tests.
+    phones, cards = ["212-555-0100", "212-555-0199"], ["4111 1111 1111 1111", "5500 0000 0000 0004"]
+    for kind, numbers, text in (
+        ("phone", phones, ", ".join(phones)),
+        ("phone", phones[:1], f"{phones[0]}, 1999"),
+        ("card", cards, " ".join(cards)),
+        ("phone", phones, ", ".join(phones * 9)),
+    ):
+        assert set(numbers) <= {text[a:b] for k, a, b in personal_data.candidates(text) if k == kind}
+
+
 def test_conversations_round_trip(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up turns, with strings that look like the template's marks.
