@@ -6,15 +6,17 @@ overlap: numbers without the plus or with other separators, addresses written
 with "at" and "dot".  Boosted trees judge each candidate by its format and
 by the text around it.  They learn from the corpus: what the patterns find,
 also rewritten in looser forms, against candidates that break a rule of their
-kind.  A threshold per kind is set on candidates kept out of training, so that
-hardly any false one passes; candidates above it are added to the patterns'.
+kind.  A threshold per kind is set on the candidates of all texts kept out of
+training, so that hardly any false one passes; candidates above it are added to the patterns'.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.boosting import BoostedTrees, fit_trees
-from shelfwise.llm.common import map_rows
+from shelfwise.llm.common import map_rows, store
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_TEXTS = 3000
+#: Texts to learn from for each kind, and as many again with look-alikes.
+SAMPLE_TEXTS = 600
+#: Probabilities are counted in steps of a thousandth.
+STEPS = 1000
 PRECISION = 0.995
 LEAST_EXAMPLES = 40
 CONTEXT = 40
@@ -258,41 +263,66 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 
 
 def fit_spans(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SpanModel | None:
-    """Learn from up to ``sample_texts`` texts that the patterns find something in, those with the smallest hash.
+    """Learn from up to ``sample_texts`` texts of each kind that the patterns find, those with the smallest hash.
 
-    A kind with fewer than ``LEAST_EXAMPLES`` examples gets no threshold, and
-    so no spans beyond the patterns'.  Returns None where nothing can be learned.
+    As many texts that only look alike are added.  Every fourth text of the
+    sample, and all other documents, set the thresholds.  A kind with fewer than
+    ``LEAST_EXAMPLES`` examples there gets none, and so no spans beyond the
+    patterns'.  Returns None where nothing can be learned.
     """
-    hint = F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 .()-]{6}")
-    order = F.xxhash64("text")
-    sample = documents.where(hint).select(F.struct(order.alias("h"), F.md5("text").alias("m")).alias("k"), "text")
-    chosen = sample.select("k").distinct().orderBy("k").limit(sample_texts)
-    texts = sample.join(F.broadcast(chosen), "k").dropDuplicates(["k"]).select("text")
+    hint = F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 .()-]{6}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]")
+    hinted = documents.where(hint).select(F.xxhash64("text").alias("h"), F.md5("text").alias("m"), "text")
+
+    def kinds_of(batch: pa.RecordBatch) -> dict[str, object]:
+        found = [sorted({KINDS.index(k) for k, _, _ in pattern_spans(t.as_py())}) or [len(KINDS)] for t in batch.column(2)]
+        at = pa.array([i for i, own in enumerate(found) for _ in own])
+        kinds = pa.array([k for own in found for k in own], pa.int32())
+        return {"h": batch.column(0).take(at), "m": batch.column(1).take(at), "kind": kinds}
+
+    keys = store(map_rows(hinted, kinds_of, "h bigint, m string, kind int").distinct(), "personal-data-kinds")
+    parts = [keys.where(F.col("kind") == i).select("h", "m").orderBy("h", "m").limit(sample_texts) for i in range(len(KINDS) + 1)]
+    chosen = store(reduce(DataFrame.unionByName, parts).distinct(), "personal-data-sample")
+    # The sample is bounded by the argument.
+    taught = F.broadcast(chosen.where(F.pmod("h", F.lit(4)) != 0))
 
     def rows(batch: pa.RecordBatch) -> dict[str, object]:
         made = [examples(t.as_py()) for t in batch.column(0)]
         return {
             "rows": pa.array([np.array(r, np.float32).tobytes() for r, _, _ in made], pa.binary()),
             "yes": pa.array([y for _, y, _ in made], pa.list_(pa.bool_())),
-            "kinds": pa.array([k for _, _, k in made], pa.list_(pa.int32())),
         }
 
-    seen = map_rows(texts, rows, "rows binary, yes array<boolean>, kinds array<int>").collect()
+    texts = hinted.join(taught, ["h", "m"]).dropDuplicates(["h", "m"]).select("text")
+    seen = map_rows(texts, rows, "rows binary, yes array<boolean>").collect()
     seen.sort(key=lambda r: bytes(r["rows"]))
-    yes, kinds = (np.array([x for r in seen for x in r[c]]) for c in ("yes", "kinds"))
+    yes = np.array([x for r in seen for x in r["yes"]], bool)
     if len(yes) < LEAST_EXAMPLES or yes.all():
         return None
-    table = np.frombuffer(b"".join(r["rows"] for r in seen), np.float32).reshape(len(yes), -1)
-    checks = np.concatenate([np.full(len(r["yes"]), i % 4 == 0) for i, r in enumerate(seen)])
-    trees = fit_trees(table[~checks], yes[~checks].astype(float))
-    sure, thresholds = trees.probability(table), {}
+    trees = fit_trees(np.frombuffer(b"".join(r["rows"] for r in seen), np.float32).reshape(len(yes), -1), yes.astype(float))
+
+    def judged(batch: pa.RecordBatch) -> dict[str, object]:
+        made = [examples(t.as_py()) for t in batch.column(0)]
+        table = np.array([r for rows, _, _ in made for r in rows], np.float32)
+        steps = np.floor(trees.probability(table) * STEPS) if len(table) else []
+        counts = Counter(zip((k for _, _, own in made for k in own), map(int, steps), (y for _, own, _ in made for y in own)))
+        kinds, steps, verdicts = zip(*counts) if counts else ((), (), ())
+        return {
+            "kind": pa.array(kinds, pa.int32()),
+            "step": pa.array(steps, pa.int32()),
+            "yes": pa.array(verdicts, pa.bool_()),
+            "n": pa.array(counts.values(), pa.int64()),
+        }
+
+    others = hinted.join(taught, ["h", "m"], "left_anti").select("text")
+    counted = map_rows(others, judged, "kind int, step int, yes boolean, n bigint").groupBy("kind", "step")
+    counts = counted.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("yes"), F.col("n")).otherwise(0)).alias("right")).collect()
+    thresholds = {}
     for i, kind in enumerate(KINDS):
-        own = checks & (kinds == i)
-        if own.sum() >= LEAST_EXAMPLES and yes[own].any():
-            order = np.argsort(-sure[own], kind="stable")
-            right = np.cumsum(yes[own][order]) / np.arange(1, own.sum() + 1)
-            if (good := np.flatnonzero(right >= PRECISION)).size:
-                thresholds[kind] = max(0.9, float(sure[own][order][good[-1]]))
+        own = sorted(((r["step"], r["n"], r["right"]) for r in counts if r["kind"] == i), reverse=True)
+        if sum(n for _, n, _ in own) >= LEAST_EXAMPLES and any(right for _, _, right in own):
+            step, n, right = np.array(own).T
+            if (good := np.flatnonzero(right.cumsum() / n.cumsum() >= PRECISION)).size:
+                thresholds[kind] = max(0.9, float(step[good[-1]]) / STEPS)
     return SpanModel(trees, thresholds)
 
 

@@ -336,6 +336,14 @@ def test_numbers_in_a_row_are_each_proposed():
         assert set(numbers) <= {text[a:b] for k, a, b in personal_data.candidates(text) if k == kind}
 
 
+def test_rare_kinds_get_a_threshold(spark):
+    # Invented mail addresses in most texts, and a card number made for tests in a few.
+    rows = [(i, f"{EN} mail u{i}@mail.example.com") for i in range(12000)]
+    rows += [(i, f"{i} {EN} card 4111 1111 1111 1111 or call +1 (212) 555-{i}") for i in range(12000, 12040)]
+    model = personal_data.fit_spans(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {"email", "card", "phone"} <= set(model.thresholds)
+
+
 def test_conversations_round_trip(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up turns, with strings that look like the template's marks.
