@@ -7,12 +7,13 @@ Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, cotraining, decontaminate, kd_shards, language_id, mixing
-from shelfwise.llm import perfect_hash, personal_data, simhash, token_files
+from shelfwise.llm import chat, cotraining, decontaminate, hard_negatives, kd_shards, language_id, manifest
+from shelfwise.llm import mixing, perfect_hash, personal_data, repeats, simhash, token_files
 from shelfwise.llm.common import documents
 from shelfwise.sources.sinks import run_folder
 
@@ -107,3 +108,29 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for training and report what the formatted data holds when read back."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     return chat.conversation_digests(chat.read_back(chat.format_conversations(conversations, tokenizer), tokenizer))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector, searched for among all."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def proven_documents(texts: DataFrame, edits: Mapping[str, Column], levels: int = manifest.LEVELS) -> DataFrame:
+    """Seal all documents in a hash tree by language, and check each one, as ``edits`` leave it, against the root."""
+    sealed = manifest.seal(texts, "doc_id", "lang", ("doc_id", "source", "lang", "n_chars", "text"), edits, levels)
+    siblings = F.array_join(F.transform("path", lambda s: F.substr(s, F.lit(2))), "")
+    return sealed.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all passages of 200 bytes that occur elsewhere are cut?"""
+    cut = repeats.remove_repeats(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
