@@ -149,21 +149,51 @@ def poor_review_rule(policy: Policy = DEFAULT_POLICY):
     )
 
 
-def delist(scorecard: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:
-    """Rows at or below the group's score quantile, or poorly reviewed with enough items.
+def delist_reasons(scorecard: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:
+    """Every scorecard row with the ``reason`` to delist it, NULL for rows to keep.
 
-    The quantile interpolates between order statistics and ties at the
-    cutoff are kept.  When both rules hold the reason is ``poor_reviews``.
+    Rows go at or below the group's score quantile, or if poorly reviewed with
+    enough items.  The quantile interpolates between order statistics and ties
+    at the cutoff are listed.  When both rules hold the reason is ``poor_reviews``.
     """
     cutoffs = scorecard.groupBy(*by).agg(
         F.percentile(F.col("score"), policy.delist_percentile).alias("_cutoff")
     )
-    rule = poor_review_rule(policy)
+    reason = F.when(poor_review_rule(policy), "poor_reviews").when(F.col("score") <= F.col("_cutoff"), "bottom_score")
+    return scorecard.join(F.broadcast(cutoffs), list(by), "left").withColumn("reason", reason).drop("_cutoff")
+
+
+def delist(scorecard: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:
+    """The rows to delist, each with its reason (see ``delist_reasons``)."""
+    return delist_reasons(scorecard, policy, by).where("reason IS NOT NULL")
+
+
+def delist_backtest(judged: DataFrame, later: DataFrame) -> DataFrame:
+    """How rows that were listed (by reason) and rows that were kept sold afterwards.
+
+    ``judged`` holds a scorecard of past sales with a ``reason``, ``later`` the
+    fact rows since then.  Later sales are summed per product, seller and band
+    before they meet the scorecard; those without a scorecard row are left out.
+    """
+    review = F.col("review_score").cast("decimal(38,18)")
+    sold = later.groupBy(*SKU_KEY).agg(
+        F.count(F.lit(1)).alias("later_items"),
+        F.sum(F.col("price").cast(MONEY)).alias("later_gmv"),
+        F.sum(review).alias("review_total"),
+        F.count(review).alias("reviewed"),
+    )
     return (
-        scorecard.join(F.broadcast(cutoffs), list(by), "left")
-        .filter((F.col("score") <= F.col("_cutoff")) | rule)
-        .withColumn("reason", F.when(rule, F.lit("poor_reviews")).otherwise(F.lit("bottom_score")))
-        .drop("_cutoff")
+        judged.select(*SKU_KEY, F.coalesce("reason", F.lit("kept")).alias("outcome"), "gmv_exact")
+        .join(sold, list(SKU_KEY), "left")
+        .groupBy("outcome")
+        .agg(
+            F.count(F.lit(1)).alias("sku_rows"),
+            as_double(F.sum("gmv_exact")).alias("past_gmv"),
+            F.count("later_items").alias("still_selling"),
+            F.coalesce(F.sum("later_items"), F.lit(0)).alias("later_items"),
+            F.coalesce(as_double(F.sum("later_gmv")), F.lit(0.0)).alias("later_gmv"),
+            as_double(exact_mean(F.sum("review_total"), F.sum("reviewed"), 18, 20)).alias("later_review"),
+        )
     )
 
 

@@ -14,6 +14,7 @@ aggregated per order before the join so it cannot multiply lines.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import price_band
 from shelfwise.policy import DEFAULT_POLICY, Policy
+from shelfwise.sources.tables import SalesTables
 
 LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
 FACT_COLUMNS = (*LINE_COLUMNS, "ts", "cat", "review_score", "price_band")
@@ -46,6 +48,22 @@ def product_categories(products: DataFrame, categories: DataFrame, names: Iterab
     ).select("product_id", "cat")
 
 
+def past_and_present_facts(tables: SalesTables, policy: Policy, moment: dt.datetime) -> DataFrame:
+    """The sales fact with each sale reviewed as it was known at its side of ``moment``.
+
+    Sales before that moment carry the mean of the reviews created before it
+    alone; later sales carry the mean of all their reviews.
+    """
+    score = F.col("review_score")
+    means = tables.reviews.groupBy("order_id").agg(
+        F.avg(F.when(F.col("review_creation_date") < F.lit(moment), score)).alias("known"), F.avg(score).alias("final")
+    )
+    sold = delivered_items(tables.lines, tables.orders, tables.products, tables.categories, policy)
+    reviewed = F.when(F.col("ts") < F.lit(moment), F.col("known")).otherwise(F.col("final"))
+    fact = sold.join(means, "order_id", "left").withColumn("review_score", reviewed)
+    return assign_price_band(fact, policy).select(*FACT_COLUMNS)
+
+
 def order_review_means(reviews: DataFrame) -> DataFrame:
     """Mean review score per order over all its review rows (copies count)."""
     return reviews.groupBy("order_id").agg(

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions.bands import price_band
 from shelfwise.functions.calendar import in_window, week_start
+from shelfwise.functions.numeric import exact_mean
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 def _counter_rng():
@@ -144,6 +146,48 @@ def kmeans_segments(
     return out.withColumn("distance", dist), centres
 
 
+def weekly_price_points(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per product and week (from Monday): units sold, mean price, and the band of that price."""
+    sold = fact.where(F.col("price") > 0).groupBy("product_id", week_start("ts").alias("week"))
+    weekly = sold.agg(F.count(F.lit(1)).alias("units"), exact_mean(F.sum("price"), F.count("price")).alias("price"))
+    return weekly.withColumn("price_band", price_band("price", policy))
+
+
+def rolling_elasticity(weekly: DataFrame, weeks: int = 13) -> DataFrame:
+    """Price elasticity per band, estimated anew for every run of ``weeks`` successive weeks.
+
+    ``weekly`` comes from ``weekly_price_points`` and is read twice.  Each week
+    of a product joins the up to ``weeks`` runs it belongs to, so a run is
+    estimated from its own weeks alone.  ``week_start`` is the run's last
+    Monday; runs lie between the first and the last week with a sale, and
+    weeks without sales count.  Within a run and band, a product tells
+    something only if it had two or more prices; the slope of ln(units) on
+    ln(price) is taken around each product's own means.
+    """
+    span = weekly.agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    ends = F.sequence(F.greatest("week", F.date_add("first", 7 * (weeks - 1))), F.least(F.date_add("week", 7 * (weeks - 1)), "last"), F.expr("interval 7 days"))
+    whole = F.greatest("week", F.date_add("first", 7 * (weeks - 1))) <= F.least(F.date_add("week", 7 * (weeks - 1)), "last")
+    x, y = F.log(F.col("price").cast("double")), F.log(F.col("units").cast("double"))
+    products = (
+        weekly.crossJoin(F.broadcast(span))
+        .where(whole)
+        .withColumn("week_start", F.explode(ends))
+        .groupBy("price_band", "week_start", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxy(y, x).alias("sxy"),
+            F.regr_sxx(y, x).alias("sxx"),
+            (F.min("price") < F.max("price")).alias("varied"),
+        )
+        .where("varied")
+    )
+    return products.groupBy("price_band", "week_start").agg(
+        (F.round(F.sum("sxy") / F.sum("sxx"), 6) + F.lit(0.0)).alias("elasticity"),
+        F.sum("n").alias("n_obs"),
+        F.count(F.lit(1)).alias("n_products"),
+    ).select("price_band", "week_start", "elasticity", "n_obs", "n_products")
+
+
 def within_product_elasticity(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per band, the within-product least-squares slope of ln(units) on ln(price) over product-weeks.
 
@@ -153,8 +197,6 @@ def within_product_elasticity(fact: DataFrame, policy: Policy = DEFAULT_POLICY)
     distinct weekly prices in the band are left out.  A product's window
     holds its weeks, bounded by the calendar.
     """
-    from shelfwise.functions.bands import price_band
-
     weekly = (
         fact.filter(F.col("price").isNotNull() & (F.col("price") > 0))
         .groupBy("product_id", week_start("ts").alias("week"))

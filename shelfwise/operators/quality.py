@@ -252,3 +252,28 @@ def classify_rows(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         c = F.coalesce(F.expr(cond), F.lit(False))
         expr = F.when(c, F.lit(name)) if expr is None else expr.when(c, F.lit(name))
     return df.withColumn("failed_rule", expr if expr is not None else F.lit(None).cast("string"))
+
+
+def claim_risks(claims: DataFrame, assumptions: DataFrame, gaps: DataFrame, contradictions: DataFrame) -> DataFrame:
+    """Every claim with the open gaps behind its assumptions and the open contradictions about its sources.
+
+    References are followed once per distinct list of ids, not per claim, and
+    come back as sorted sets.  Claims keep all their rows, those without an id
+    included; a list that is NULL or leads nowhere gives an empty set.
+    """
+    open_gaps = gaps.where("status != 'closed'").select("gap_id")
+    behind = assumptions.select("assumption_id", F.col("data_gap").alias("gap_id")).join(open_gaps, "gap_id").distinct()
+    disputed = contradictions.where("status != 'resolved'").select(
+        F.explode(F.array("source_a", "source_b")).alias("source_id"), "contradiction_id"
+    )
+
+    def followed(ids: str, one: str, risks: DataFrame, found: str, name: str) -> DataFrame:
+        cited = claims.select(ids).distinct().select(ids, F.explode(id_set(ids)).alias(one))
+        return cited.join(risks, one).groupBy(ids).agg(F.sort_array(F.collect_set(found)).alias(name))
+
+    by_gap = followed("assumption_ids", "assumption_id", behind, "gap_id", "open_gaps")
+    by_dispute = followed("source_ids", "source_id", disputed, "contradiction_id", "open_contradictions")
+    none = F.array().cast("array<string>")
+    traced = claims.join(by_gap, "assumption_ids", "left").join(by_dispute, "source_ids", "left")
+    sets = [F.coalesce(name, none).alias(name) for name in ("open_gaps", "open_contradictions")]
+    return traced.select("claim_id", *sets).withColumn("at_risk", (F.size("open_gaps") > 0) | (F.size("open_contradictions") > 0))

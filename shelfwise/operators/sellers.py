@@ -1,4 +1,4 @@
-"""Seller views: dependence on top sellers, and delivery against the promised date."""
+"""Seller views: dependence on top sellers, deliveries, ratings as they were at each sale, and peaks of open orders."""
 
 from __future__ import annotations
 
@@ -53,3 +53,87 @@ def seller_delivery_review(lines: DataFrame, orders: DataFrame, review_means: Da
             exact_avg(F.when(late, F.col("review_score"))).cast("double").alias("review_late"),
         )
     )
+
+
+def seller_orders(lines: DataFrame) -> DataFrame:
+    """Each order once for every seller with a line in it."""
+    return lines.select("order_id", "seller_id").distinct()
+
+
+def purchases_and_reviews(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Everything that happens to a seller's rating, by seller and day: purchases (``score`` NULL) and answered reviews.
+
+    A review counts for each seller with a line in its order, even if the order itself is missing.
+    """
+    bought = orders.select("order_id", F.col("order_purchase_timestamp").alias("at"), F.lit(None).cast("int").alias("score"))
+    answered = reviews.select("order_id", F.col("review_answer_timestamp").alias("at"), F.col("review_score").alias("score"))
+    return seller_orders(lines).join(bought.unionByName(answered), "order_id").withColumn("day", F.to_date("at"))
+
+
+def seller_rating_at_purchase(events: DataFrame) -> DataFrame:
+    """The number and mean of the reviews that a seller had at the moment of each purchase.
+
+    ``events`` comes from ``purchases_and_reviews`` and is read twice.  Only
+    reviews answered before the purchase count.  A seller's history is summed
+    day by day, and events are only put in order within a day, so a seller
+    with a tenth of all orders is spread over as many tasks as there are days.
+    """
+    counted = {"reviews": F.count("score"), "total": F.sum("score")}
+    seller = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = events.groupBy("seller_id", "day").agg(*[value.alias(name) for name, value in counted.items()])
+    before = daily.select("seller_id", "day", *[F.coalesce(F.sum(c).over(seller), F.lit(0)).alias(f"{c}_before") for c in counted])
+    # At one instant purchases come first (NULL scores do), so they see no review answered just then.
+    today = Window.partitionBy("seller_id", "day").orderBy("at", "score").rowsBetween(Window.unboundedPreceding, 0)
+    known = events.select("*", *[F.coalesce(value.over(today), F.lit(0)).alias(name) for name, value in counted.items()])
+    reviews = F.col("reviews") + F.col("reviews_before")
+    return known.where("score IS NULL").join(before, ["seller_id", "day"]).select(
+        "order_id",
+        "seller_id",
+        F.col("at").alias("ts"),
+        reviews.alias("known_reviews"),
+        F.try_divide((F.col("total") + F.col("total_before")).cast("double"), reviews).alias("rating"),
+    )
+
+
+def seller_open_order_peak(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The most orders that each seller had open at once, and the first instant at which it did.
+
+    An order is open from its purchase until it is handed to the carrier.  The
+    count moves at these instants only: it is followed within each day, and a
+    day passes on what is still open, so no seller's history has to fit one task.
+    """
+    handed_over = F.col("order_delivered_carrier_date")
+    open_orders = orders.where(handed_over > F.col("order_purchase_timestamp")).select(
+        "order_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("order_purchase_timestamp").alias("at"), F.lit(1).alias("change")),
+                F.struct(handed_over.alias("at"), F.lit(-1).alias("change")),
+            )
+        ),
+    )
+    moves = (
+        seller_orders(lines)
+        .join(open_orders, "order_id")
+        .groupBy("seller_id", "at")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
+        .withColumn("day", F.to_date("at"))
+    )
+    today = Window.partitionBy("seller_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    seller = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        moves.withColumn("open", F.sum("change").over(today))
+        .groupBy("seller_id", "day")
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum("opened").alias("opened"),
+            F.max("open").alias("most"),
+            F.min_by("at", F.struct(-F.col("open"), F.col("at"))).alias("at"),
+        )
+        .withColumn("most", F.col("most") + F.coalesce(F.sum("change").over(seller), F.lit(0)))
+    )
+    return days.groupBy("seller_id").agg(
+        F.sum("opened").alias("orders"),
+        F.max("most").alias("peak_open"),
+        F.min_by("at", F.struct(-F.col("most"), F.col("at"))).alias("peak_at"),
+    )

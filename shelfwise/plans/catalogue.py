@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import assortment, bands, promotion, reconcile, sellers, trends
+from shelfwise.operators import assortment, bands, baskets, promotion, reconcile, sellers, trends
 from shelfwise.operators.facts import order_review_means
 from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
@@ -164,3 +164,21 @@ def seller_delivery_review(spark: SparkSession, folder: str) -> DataFrame:
     """How often each seller's deliveries miss the promised date, and what that does to reviews."""
     tables = sales(spark, folder)
     return sellers.seller_delivery_review(tables.lines, tables.orders, order_review_means(tables.reviews))
+
+
+def products_bought_together(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Which products share baskets more often than chance?"""
+    return baskets.products_bought_together(reuse(baskets.basket_products(catalogue_fact(spark, folder, policy))))
+
+
+def seller_rating_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating that each seller had at the moment of every sale."""
+    tables = sales(spark, folder)
+    events = sellers.purchases_and_reviews(tables.lines, tables.orders, tables.reviews)
+    return sellers.seller_rating_at_purchase(reuse(events))
+
+
+def seller_open_order_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders that each seller ever had open at once, and when."""
+    tables = sales(spark, folder)
+    return sellers.seller_open_order_peak(tables.lines, tables.orders)

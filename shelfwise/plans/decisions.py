@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
-from shelfwise.operators.facts import FACT_COLUMNS
+from shelfwise.operators.facts import FACT_COLUMNS, past_and_present_facts
 from shelfwise.plans.common import fact_for, output_folder, publish, read_fact, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.sinks import fingerprint_files, run_folder, write_table, write_text_file
@@ -338,6 +338,16 @@ def delist_onboarding_overlap(
     return assortment.delist_onboarding_overlap(onboarding_of(sc, matrix_of(fact, policy), policy), delist_of(sc, policy))
 
 
+def delist_rule_backtest(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, split: dt.datetime = dt.datetime(2018, 3, 1)
+) -> DataFrame:
+    """Delist from the sales and reviews before ``split`` alone, then compare how listed and kept rows sold since."""
+    fact = reuse(main_fact_of(past_and_present_facts(sales(spark, folder), policy, split), policy))
+    past = F.col("ts") < F.lit(split)
+    scored = assortment.score_skus(reuse(assortment.sku_metrics(fact.where(past))), policy)
+    return assortment.delist_backtest(assortment.delist_reasons(scored, policy), fact.where(~past))
+
+
 def promo_daily_curve(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
     fact_dir: str | None = None,

@@ -73,6 +73,12 @@ def claim_reference_sets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def claim_risk_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Which claims rest on open data gaps or unresolved contradictions?"""
+    led = read_ledgers(spark, folder)
+    return quality.claim_risks(led.claims, led.assumptions, led.gaps, led.contradictions)
+
+
 def evidence_audit_status(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the ledger audit in one row: status, ledger sizes, violations and the checks that failed."""
     led = read_ledgers(spark, folder)
