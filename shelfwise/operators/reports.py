@@ -1,4 +1,4 @@
-"""Report tables: category headline numbers and top rows."""
+"""Report tables: category headline numbers, top rows and the action plan per band."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import MONEY, as_double, exact_ratio, half_even
+from shelfwise.policy import DEFAULT_POLICY, Policy
 
 
 def category_kpis(matrix: DataFrame, delisted: DataFrame, promo: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
@@ -51,3 +52,38 @@ def top_rows(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] =
     if not by:
         return df.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(w))
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+
+
+def band_action_plan(
+    matrix: DataFrame,
+    grid: DataFrame,
+    delisted: DataFrame,
+    onboarding: DataFrame,
+    promo: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """One row per band of the matrix with the findings of every module, and the price action they allow.
+
+    The cheapest band keeps its prices, as it draws traffic.  Any other band is
+    raised only if it is undersupplied and the pricing scenarios leave room.
+    """
+    bands = matrix.where(F.col("cat") == policy.main_category).select("price_band", "gmv", "band_verdict")
+    room = grid.select("price_band", F.col("verdict").alias("pricing_verdict")).distinct()
+    listed = delisted.groupBy("price_band").agg(F.count(F.lit(1)).alias("delist_rows"), F.sum(F.col("gmv").cast(MONEY)).alias("delist_gmv"))
+    invited = onboarding.groupBy(F.col("band").alias("price_band")).agg(F.count(F.lit(1)).alias("onboarding_sellers"))
+    lift = promo.select("price_band", F.col("gmv_lift_pct").alias("promo_lift_pct"))
+    sheet = bands
+    for findings in (room, listed, invited, lift):
+        sheet = sheet.join(findings, "price_band", "left")
+    may_rise = (F.col("band_verdict") == "undersupplied") & (F.col("pricing_verdict") == "room_to_raise")
+    return sheet.select(
+        "price_band",
+        "gmv",
+        "band_verdict",
+        "pricing_verdict",
+        F.coalesce("delist_rows", F.lit(0)).cast("bigint").alias("delist_rows"),
+        F.coalesce(F.col("delist_gmv").cast("double"), F.lit(0.0)).alias("delist_gmv"),
+        F.coalesce("onboarding_sellers", F.lit(0)).cast("bigint").alias("onboarding_sellers"),
+        "promo_lift_pct",
+        F.when(F.col("price_band") == policy.band_labels[0], "hold_for_traffic").when(may_rise, "raise").otherwise("hold").alias("price_action"),
+    )

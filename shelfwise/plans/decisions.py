@@ -12,19 +12,25 @@ Jobs on the main category take ``fact_dir``, the folder of a fact that
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numeric import MONEY
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
 from shelfwise.operators.facts import FACT_COLUMNS, past_and_present_facts
 from shelfwise.plans.common import fact_for, output_folder, publish, read_fact, reuse, sales
-from shelfwise.policy import DEFAULT_POLICY, Policy
-from shelfwise.sources.sinks import fingerprint_files, run_folder, write_table, write_text_file
+from shelfwise.policy import DEFAULT_POLICY, Policy, policy_from_file_text
+from shelfwise.sources.sinks import fingerprint_files, read_text_file, run_folder, write_table, write_text_file
 from shelfwise.sources.tables import read_band_margins, read_price_scenarios
 
+#: A policy file that comes with the library: bedding as the main category, with equal scoring weights.
+EXAMPLE_POLICY = (Path(__file__).parents[1] / "policies" / "bed_bath_table.json").as_uri()
 DELIST_COLUMNS = (*assortment.SCORECARD_COLUMNS, "reason")
 ONBOARDING_COLUMNS = ("seller_id", "skus", "gmv", "avg_review", "band", "action")
 RUN_INPUTS = ("order_lines", "shop_orders", "products", "category_names", "order_reviews", "band_margins")
@@ -448,6 +454,7 @@ def _manifest(
     policy: Policy,
     metrics: list,
     recon: list,
+    policy_file: dict | None = None,
 ) -> None:
     """Write the run manifest as one JSON document with the hash of every input file; their sizes lie beside it."""
     fps = fingerprint_files(spark, folder, names=tuple(f"{n}.parquet" for n in RUN_INPUTS))
@@ -456,6 +463,7 @@ def _manifest(
     doc = {
         "policy_version": policy.version,
         "policy_sha256": policy.fingerprint,
+        "policy_file": policy_file,
         "main_category": policy.main_category,
         "comparison_categories": list(policy.comparison_categories),
         "generated_at": dt.datetime.now(dt.timezone.utc).isoformat(),
@@ -520,6 +528,14 @@ def category_decision_run(
     per decision table written with its row count.
     """
     out = output_folder(spark, "category_decision_run", output_dir)
+    _, counts = _decide(spark, folder, policy, out)
+    return spark.createDataFrame([(name, counts[f"{name}_rows"]) for name in DECISION_TABLES], "tbl string, rows bigint")
+
+
+def _decide(
+    spark: SparkSession, folder: str, policy: Policy, out: str, policy_file: dict | None = None
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Build, reconcile and write the decision tables and the manifest; returns the stored tables and the run's counts."""
     fact = reuse(fact_for(sales(spark, folder), policy))
     main = main_fact_of(fact, policy)
     margins = read_band_margins(spark, folder)
@@ -543,8 +559,44 @@ def category_decision_run(
     stored = publish_all(tables, out)
     # Reviews join per order as a left join, so the fact's orders are the in-scope orders.
     metrics = reconcile.run_statistics(fact, fact, stored).collect()
-    _manifest(spark, folder, out, policy, metrics, recon)
-    counts = {r["metric"]: int(r["value"]) for r in metrics}
-    return spark.createDataFrame(
-        [(name, counts[f"{name}_rows"]) for name in DECISION_TABLES], "tbl string, rows bigint"
+    _manifest(spark, folder, out, policy, metrics, recon, policy_file)
+    return stored, {r["metric"]: int(r["value"]) for r in metrics}
+
+
+def policy_decision_run(
+    spark: SparkSession, folder: str, policy_file: str = EXAMPLE_POLICY, output_dir: str | None = None
+) -> DataFrame:
+    """The whole decision run under the policy of a JSON file, with the GMV that each table accounts for.
+
+    The file is read and checked before anything else: an invalid policy, like
+    a failed reconciliation, raises and leaves nothing written.  The manifest
+    names the file with its size and SHA-256.
+    """
+    text = read_text_file(spark, policy_file)
+    policy, raw = policy_from_file_text(text), text.encode()
+    lineage = {"path": policy_file, "sha256": hashlib.sha256(raw).hexdigest(), "bytes": len(raw)}
+    stored, counts = _decide(spark, folder, policy, output_folder(spark, "policy_decision_run", output_dir), lineage)
+    # The pricing table repeats a band's GMV for every scenario.
+    bands_once = stored["pricing"].select("price_band", F.col("base_gmv").alias("gmv")).distinct()
+    totals = [
+        (bands_once if name == "pricing" else stored[name]).agg(
+            F.lit(name).alias("tbl"), F.coalesce(F.sum(F.col("gmv").cast(MONEY)), F.lit(0)).cast("double").alias("gmv")
+        )
+        for name in DECISION_TABLES
+    ]
+    rows = spark.createDataFrame([(name, counts[f"{name}_rows"]) for name in DECISION_TABLES], "tbl string, rows bigint")
+    return rows.join(F.broadcast(reduce(DataFrame.unionByName, totals)), "tbl").select("tbl", "rows", "gmv")
+
+
+def band_action_plan(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None, fact_dir: str | None = None,
+) -> DataFrame:
+    """One decision sheet per band of the main category: what all modules found, and the price action that follows."""
+    fact, margins = _main(spark, folder, policy, fact_dir), read_band_margins(spark, folder)
+    sc, matrix = reuse(scorecard_of(fact, policy)), matrix_of(fact, policy)
+    sheet = reports.band_action_plan(
+        matrix, pricing_of(sc, margins, policy), delist_of(sc, policy),
+        onboarding_of(sc, matrix, policy), promo_of(fact, margins, policy), policy,
     )
+    return publish(sheet, output_folder(spark, "band_action_plan", output_dir), "band_action_plan")

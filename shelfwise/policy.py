@@ -99,28 +99,88 @@ class Policy:
         return self.baseline_start, self.baseline_end + dt.timedelta(days=1)
 
 
-def policy_from_json(text: str) -> Policy:
-    """A policy from a JSON object whose keys are ``Policy`` fields; fields left out keep their defaults.
-
-    Dates are ISO strings and ``weights`` an object by measure.  Unknown keys
-    are refused, so a misspelt one cannot leave a default in force unnoticed.
+#: The keys of a policy file, and the ``Policy`` fields that they set.
+POLICY_FILE = {
+    "policy_version": "version",
+    "main_category": "main_category",
+    "benchmark_categories": "comparison_categories",
+    "scoring_weights": "weights",
+    "thresholds": {
+        "delist_percentile": "delist_percentile",
+        "hard_review_floor": "review_floor",
+        "hard_review_min_items": "review_min_items",
+        "gap_ratio": "gap_threshold",
+        "intro_review_floor": "onboarding_review_floor",
+        "intro_seller_limit": "onboarding_limit",
+    },
+    "pricing": {"price_moves": "price_moves", "elasticities": "elasticities"},
+    "promotion_windows": {
+        "event_start": "event_start",
+        "event_end": "event_end",
+        "baseline_start": "baseline_start",
+        "baseline_end": "baseline_end",
+        "baseline_weeks": "baseline_periods",
+    },
+    "reconciliation_tolerance": "tolerance",
+}
+
+
+def policy_from_file_text(text: str) -> Policy:
+    """A policy from the text of a policy file: every key of ``POLICY_FILE`` must be there.
+
+    Further keys are allowed, for notes.  Values that contradict each other
+    raise ``ValueError``, like a key that is missing.
     """
+    return Policy(**_field_values(_fields_of_file(_json_object(text), POLICY_FILE, "")))
+
+
+def _fields_of_file(given: dict, form: dict, within: str) -> dict:
+    if missing := sorted(form.keys() - given.keys()):
+        raise ValueError(f"the policy file lacks {', '.join(within + m for m in missing)}")
+    values = {}
+    for key, field_name in form.items():
+        if isinstance(field_name, str):
+            values[field_name] = given[key]
+        elif isinstance(given[key], dict):
+            values |= _fields_of_file(given[key], field_name, f"{within}{key}.")
+        else:
+            raise ValueError(f"{within}{key} must be an object")
+    return values
+
+
+def _json_object(text: str) -> dict:
     given = json.loads(text)
     if not isinstance(given, dict):
         raise ValueError("a policy must be a JSON object")
+    return given
+
+
+def policy_from_json(text: str) -> Policy:
+    """A policy from a whole policy file, or from a JSON object of the ``Policy`` fields that differ from the defaults.
+
+    Dates are ISO strings and ``weights`` an object by measure.  Unknown fields
+    are refused, so a misspelt one cannot leave a default in force unnoticed.
+    """
+    given = _json_object(text)
+    if given.keys() & (POLICY_FILE.keys() - {f.name for f in fields(Policy)}):
+        return policy_from_file_text(text)
     known = {f.name for f in fields(Policy)} - {"extra"}
     if unknown := sorted(given.keys() - known):
         raise ValueError(f"unknown policy fields: {', '.join(unknown)}")
+    return Policy(**_field_values(given))
+
+
+def _field_values(given: dict) -> dict:
     values = {}
     for name, value in given.items():
         if name.startswith(("event_", "baseline_")) and name != "baseline_periods":
             value = dt.date.fromisoformat(value)
         elif name == "weights":
-            value = tuple(value.items())
+            value = tuple((measure, float(weight)) for measure, weight in value.items())
         elif isinstance(value, list):
             value = tuple(value)
         values[name] = value
-    return Policy(**values)
+    return values
 
 
 DEFAULT_POLICY = Policy()

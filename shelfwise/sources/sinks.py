@@ -91,6 +91,17 @@ def read_written(
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """One small UTF-8 document, such as a policy file, from any file system that the cluster can reach."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text document (a manifest) through the cluster's file system, replacing it."""
     jvm = spark.sparkContext._jvm
