@@ -2,31 +2,34 @@
 
 Order lines (or reviews) are read as a stream of files; the dimensions
 (orders, products, categories, review means) are static tables joined to
-each micro-batch and persisted so a batch does not rescan them.  No
-watermark is set: a late line still updates its old day, hour or band,
-which is the point of these jobs, so state grows with the number of keys
-(orders, products, sellers x days), not with rows.  Every job keeps its
-progress in a checkpoint folder; restarting with the same folder resumes
-where it stopped without losing or repeating rows.
+each micro-batch.  No watermark is set: a late line still updates its old day,
+hour or band, which is the point of these jobs, so state grows with the number
+of keys (orders, products, sellers x days), not with rows, and is kept on disk.
+Every job keeps its progress in a checkpoint folder; restarting with the same
+folder resumes where it stopped without losing or repeating rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions.bands import price_band
 from shelfwise.functions.calendar import in_window
 from shelfwise.operators.facts import LINE_COLUMNS, delivered_orders, order_review_means, product_categories
 from shelfwise.plans.common import output_folder, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
+from shelfwise.session import RECOMMENDED_CONF
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import SalesTables
 from shelfwise.streaming.sinks import KeyedUpdateLog
 from shelfwise.streaming.sources import stream_table
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -55,13 +58,13 @@ def _static_dimensions(tables: SalesTables, policy: Policy, category_names):
 def fact_stream(
     lines: DataFrame, tables: SalesTables, policy: Policy = DEFAULT_POLICY, category_names=()
 ) -> DataFrame:
-    """Arriving order lines turned into fact rows by stream-static joins."""
+    """Arriving order lines turned into fact rows; lines of other categories drop out before they meet their orders."""
     names = policy.categories if category_names == () else category_names
     orders, cats = _static_dimensions(tables, policy, names)
     return (
         lines.select(*LINE_COLUMNS)
-        .join(orders, "order_id")
         .join(cats, "product_id")
+        .join(orders, "order_id")
         .select(
             *LINE_COLUMNS,
             "ts",
@@ -72,29 +75,49 @@ def fact_stream(
     )
 
 
-def _await(query) -> None:
+def _process(writer: DataStreamWriter, spark: SparkSession, path: str | None = None) -> None:
+    """Process what has arrived, then stop.  State is kept on disk, whatever the session's own setting is."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        query = writer.trigger(availableNow=True).start(path)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _append_fact(fact: DataFrame, run: StreamRun) -> DataFrame:
+    writer = fact.writeStream.format("parquet").option("checkpointLocation", run.checkpoint).partitionBy("cat").outputMode("append")
+    _process(writer, fact.sparkSession, run.output)
+    return fact.sparkSession.read.schema(fact.schema).parquet(run.output).select(*fact.columns)
+
+
 def streaming_fact_append(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, run: StreamRun | None = None
 ) -> DataFrame:
     """Append fact rows as order lines arrive; returns the fact table written so far."""
     run = _run(folder, spark, "streaming_fact_append", run)
     lines = stream_table(spark, folder, "order_lines", schemas.ORDER_LINES, run.max_files_per_trigger)
-    fact = fact_stream(lines, sales(spark, folder), policy)
-    q = (
-        fact.writeStream.format("parquet")
-        .option("checkpointLocation", run.checkpoint)
-        .partitionBy("cat")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(run.output)
+    return _append_fact(fact_stream(lines, sales(spark, folder), policy), run)
+
+
+def streaming_order_line_match(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, run: StreamRun | None = None
+) -> DataFrame:
+    """Append fact rows while orders and their lines both arrive; returns the fact table written so far.
+
+    Whichever of the two comes first waits in the state for the other, for as
+    long as it takes: no watermark ever drops it.  Only lines in the categories
+    of the policy and delivered orders wait.  A line whose order never arrives
+    stays there.
+    """
+    run = _run(folder, spark, "streaming_order_line_match", run)
+    lines, orders = (
+        stream_table(spark, folder, name, schemas.RAW_SALES[name], run.max_files_per_trigger) for name in ("order_lines", "shop_orders")
     )
-    _await(q)
-    return spark.read.schema(fact.schema).parquet(run.output).select(*fact.columns)
+    return _append_fact(fact_stream(lines, replace(sales(spark, folder), orders=orders), policy), run)
 
 
 def streaming_dedup_lines(
@@ -103,29 +126,17 @@ def streaming_dedup_lines(
     """Emit each order line the first time its key is seen; later copies are dropped."""
     run = _run(folder, spark, "streaming_dedup_lines", run)
     lines = stream_table(spark, folder, "order_lines", schemas.ORDER_LINES, run.max_files_per_trigger)
-    q = (
-        lines.dropDuplicates(["order_id", "order_item_id"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", run.checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(run.output)
-    )
-    _await(q)
+    first = lines.dropDuplicates(["order_id", "order_item_id"])
+    writer = first.writeStream.format("parquet").option("checkpointLocation", run.checkpoint).outputMode("append")
+    _process(writer, spark, run.output)
     return spark.read.schema(schemas.ORDER_LINES).parquet(run.output)
 
 
 def _aggregate_stream(stream: DataFrame, keys: list[str], aggs: list, run: StreamRun) -> tuple[KeyedUpdateLog, DataFrame]:
     agg = stream.groupBy(*keys).agg(*aggs)
     log = KeyedUpdateLog(run.output, keys, run.snapshot_every)
-    q = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint)
-        .foreachBatch(log)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(q)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(log)
+    _process(writer, agg.sparkSession)
     return log, agg
 
 

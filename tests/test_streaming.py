@@ -83,7 +83,7 @@ def test_band_gmv_and_dedup_match_batch(spark, arriving, tmp_path):
     clean = dedup_lines(sales(spark, str(folder)).lines)
     assert dedup.count() == clean.count() == clean.select("order_id", "order_item_id").distinct().count()
     # Three batches with a snapshot after every second one: the read combines a snapshot and a later batch.
-    assert (Path(band_run.output) / "snapshots" / "upto=1" / "_SUCCESS").exists()
+    assert (Path(band_run.output) / "snapshots" / "side=0" / "_upto").read_text() == "1"
 
 
 def test_orders_that_arrive_between_runs_are_seen(spark, arriving, tmp_path):
@@ -122,13 +122,40 @@ def test_review_means_upsert(spark, arriving, tmp_path):
     assert_same_rows([r.asDict() for r in got.collect()], [r.asDict() for r in want.collect()], cols, ["order_id"])
 
 
-def test_update_log_trims_old_batches_and_survives_a_replay(spark, tmp_path):
-    log = KeyedUpdateLog(str(tmp_path), ["k"], snapshot_every=2)
-    batches = [spark.createDataFrame([(i % 3, i)], "k int, v int") for i in range(6)]
-    for i, batch in enumerate(batches):
-        log(batch, i)
-    log(batches[5], 5)
-    assert sorted(p.name for p in (tmp_path / "updates").iterdir()) == ["batch_id=4", "batch_id=5"]
-    restarted = KeyedUpdateLog(str(tmp_path), ["k"], snapshot_every=2)
-    restarted(spark.createDataFrame([(0, 9)], "k int, v int"), 6)
-    assert sorted(map(tuple, restarted.current(spark, batches[0].schema).collect())) == [(0, 9), (1, 4), (2, 5)]
+def test_lines_and_orders_wait_for_each_other(spark, arriving, tmp_path):
+    """Lines come newest first and orders oldest first, over three runs, so most wait for their other half."""
+    folder, parts = arriving
+    _arrive(folder, parts, "order_reviews", 3)
+    orders = pq.read_table(folder / "shop_orders.parquet")
+    (folder / "shop_orders.parquet").unlink()
+    (folder / "shop_orders.parquet").mkdir()
+    (folder / "order_lines.parquet").mkdir(exist_ok=True)
+    third = -(-orders.num_rows // 3)
+    run, sizes = _run(tmp_path, "match"), []
+    for i in range(3):
+        pq.write_table(orders.slice(i * third, third), folder / "shop_orders.parquet" / f"{i}.parquet")
+        _arrive(folder, parts, "order_lines", i + 1)
+        fact = jobs.streaming_order_line_match(spark, str(folder), run=run)
+        sizes.append(fact.count())
+    again = jobs.streaming_order_line_match(spark, str(folder), run=run)
+    batch = policy_fact(spark, str(folder)).select(*FACT_COLUMNS)
+    assert_same_rows([r.asDict() for r in again.collect()], [r.asDict() for r in batch.collect()], list(FACT_COLUMNS))
+    assert sizes[0] < sizes[1] < sizes[2] == again.count()
+
+
+@pytest.mark.parametrize("every", [3, 0])
+def test_update_log_stays_small_across_restarts(spark, tmp_path, every):
+    schema, latest = "k int, v int", {}
+    for i in range(14):
+        rows = [(i % 5, i), (7, -i)]
+        latest |= dict(rows)
+        log = KeyedUpdateLog(str(tmp_path), ["k"], every)
+        log(spark.createDataFrame(rows, schema), i)
+        if i % 4 == 0:
+            log(spark.createDataFrame(rows, schema), i)  # The batch is replayed.
+    batches = list((tmp_path / "updates" / f"every={every}").iterdir())
+    assert len(batches) == (6 if every else 14)
+    read = KeyedUpdateLog(str(tmp_path), ["k"], 2)
+    assert dict(map(tuple, read.current(spark, spark.createDataFrame([], schema).schema).collect())) == latest
+    read(spark.createDataFrame([(0, 99)], schema), 14)
+    assert dict(map(tuple, read.current(spark, spark.createDataFrame([], schema).schema).collect())) == latest | {0: 99}
