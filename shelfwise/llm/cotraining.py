@@ -3,17 +3,18 @@
 One classifier sees a document's text as hashed character trigrams, the other
 only what a page listing tells: source, language, length and layout.  Both
 start from a sample of the labelled documents.  In each round both score all
-unlabelled documents, and each hands those that it is surest of, with its
-verdict, to the other; their share of the corpus grows from round to round.
-However many they are, all are learned from: they are dealt into parts, a
-classifier is fitted to each part, and the fits are averaged.  A part of the
-labels is set aside; on it the two scores are calibrated and weighed against
-each other, and the combination scores every document.
+other documents, and each hands those that it is surest of, with its verdict,
+to the other; their share of the corpus grows from round to round.  However
+many they are, all are learned from: the corpus is dealt into parts once, a
+classifier is fitted to each part where it lies, and Spark averages the fits.
+A part of the labels is set aside; on it the two scores are calibrated and
+weighed against each other, and the combination scores every document.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,16 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import map_rows, store
+from shelfwise.llm.common import map_rows, store, whole_groups
 
 TEXT_DIMENSIONS = 1 << 10
 PAGE_HASHES = 64
 ROUNDS = 5
-#: Each round hands over this share of the unlabelled documents more than the one before.
+#: Each round hands over this share of the documents outside the sample more than the one before.
 ROUND_SHARE = 0.05
 LABELLED_SAMPLE = 4000
-#: Handed-over documents that one fit learns from, besides the labelled ones.
-PART_ROWS = 4000
+#: With fewer labelled documents of a class, the labels teach nothing.
+LEAST_OF_CLASS = 8
+#: Documents of a part.  At most about a quarter of them is handed over, for one fit.
+PART_ROWS = 16384
 #: Margins are counted in steps of a hundredth.
 STEPS = 100
 CHARS_AT_ONCE = 1 << 20
@@ -148,9 +151,9 @@ class QualityModel:
 
 
 def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: DataFrame) -> QualityModel:
-    """Train on labelled rows, every fourth of which only calibrates, and on the unlabelled ``pool``.
+    """Train on labelled rows, every fourth of which only calibrates, and on the ``pool`` of all others.
 
-    ``pool`` has ``deal``, a number that spreads its rows evenly, and both views as stored.
+    ``pool`` has both views as stored, and lies sorted by the ``part`` that a row was dealt to.
     """
     checks = np.arange(len(good)) % 4 == 0
     taught, verdicts = tuple(v[~checks] for v in views), good[~checks]
@@ -168,8 +171,8 @@ def _steps(model: Linear, rows: np.ndarray) -> np.ndarray:
     return np.floor(np.clip(model.margin(rows), -30, 30) * STEPS).astype(np.int64)
 
 
-def _surest(pool: DataFrame, models: tuple[Linear, Linear], part: float, share: float) -> list[tuple[int, int, int]]:
-    """Per classifier the steps up to which a document is surely bad and from which it is surely good, and how many are.
+def _surest(pool: DataFrame, models: tuple[Linear, Linear], part: float, share: float) -> list[tuple[int, int]]:
+    """Per classifier the steps up to which a document is surely bad and from which it is surely good.
 
     They take in ``part`` of the pool, ``share`` of it good, as far as the margins are beyond 1.
     """
@@ -191,52 +194,43 @@ def _surest(pool: DataFrame, models: tuple[Linear, Linear], part: float, share:
         for order, wanted in ((slice(None), 1 - share), (slice(None, None, -1), share)):
             reached = np.searchsorted(n[order].cumsum(), max(1, part * wanted * n.sum()))
             ends.append(int(steps[order][min(reached, len(steps) - 1)]) if len(steps) else 0)
-        bad, good = min(ends[0], -STEPS - 1), max(ends[1], STEPS)
-        cuts.append((bad, good, int(n[(steps <= bad) | (steps >= good)].sum())))
+        cuts.append((min(ends[0], -STEPS - 1), max(ends[1], STEPS)))
     return cuts
 
 
-def _teach(pool: DataFrame, models: tuple[Linear, Linear], cuts: list[tuple[int, int, int]], shared) -> tuple[Linear, Linear]:
+def _teach(pool: DataFrame, models: tuple[Linear, Linear], cuts: list[tuple[int, int]], shared) -> tuple[Linear, Linear]:
     """Fit each classifier to the labelled rows and to all documents that the other one is sure of."""
-    parts = [-(-n // PART_ROWS) for _, _, n in cuts]
-
-    def picked(batch: pa.RecordBatch) -> dict[str, object]:
-        out = []
-        for own, other in ((0, 1), (1, 0)):
-            steps = _steps(models[own], unpack_view(own, batch.column(own).to_pylist()))
-            chosen = np.flatnonzero((steps <= cuts[own][0]) | (steps >= cuts[own][1]))
-            deal = batch.column(2).to_numpy()[chosen]
-            out.append((np.full(len(chosen), other, np.int32), deal % max(1, parts[own]), deal, steps[chosen] > 0,
-                        batch.column(other).take(pa.array(chosen)).to_pylist()))
-        view, part, deal, good = (np.concatenate(c) for c in list(zip(*out))[:4])
-        return {"view": view, "part": part, "deal": deal, "good": good, "row": pa.array(out[0][4] + out[1][4], pa.binary())}
-
-    def fit(table: pa.Table) -> pa.Table:
-        view, order = table["view"][0].as_py(), np.argsort(table["deal"].to_numpy(), kind="stable")
-        rows = unpack_view(view, table["row"].to_pylist())[order]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taught, verdicts = shared.value
-        model = fit_linear(np.concatenate([taught[view], rows]), np.concatenate([verdicts, table["good"].to_numpy()[order]]))
-        weights = model.weights / model.scale
-        line = [*weights.tolist(), float(model.bias - model.mean @ weights)]
-        return pa.table({"view": pa.array([view], pa.int32()), "part": table["part"][:1], "n": [len(rows)], "line": [line]})
-
-    handed = map_rows(pool.select("text", "page", "deal"), picked, "view int, part bigint, deal bigint, good boolean, row binary")
-    fits = handed.groupBy("view", "part").applyInArrow(fit, "view int, part bigint, n bigint, line array<double>").collect()
-    fits.sort(key=lambda r: r["part"])
+        for part in whole_groups(batches, "part"):
+            for own, other in ((0, 1), (1, 0)):
+                steps = np.concatenate([_steps(models[own], unpack_view(own, b.column(own).to_pylist())) for b in part.to_batches(1024)])
+                chosen = np.flatnonzero((steps <= cuts[own][0]) | (steps >= cuts[own][1]))
+                if not chosen.size:
+                    continue
+                rows = unpack_view(other, part.column(other).take(pa.array(chosen)).to_pylist())
+                model = fit_linear(np.concatenate([taught[other], rows]), np.concatenate([verdicts, steps[chosen] > 0]))
+                weights = model.weights / model.scale
+                line = np.append(weights, model.bias - model.mean @ weights).astype(np.float64)
+                yield pa.RecordBatch.from_pydict({"view": pa.array([other], pa.int32()), "n": [len(rows)], "line": [line]})
+
+    fits = pool.mapInArrow(fit, "view int, n bigint, line array<double>").select("view", "n", F.posexplode("line"))
+    mean = fits.groupBy("view", "pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("mean")).orderBy("pos").collect()
     new = list(models)
     for view in range(2):
-        if own := [r for r in fits if r["view"] == view]:
-            line = np.average([r["line"] for r in own], axis=0, weights=[r["n"] for r in own])
+        if line := [r["mean"] for r in mean if r["view"] == view]:
             size = len(line) - 1
-            new[view] = Linear(np.zeros(size, np.float32), np.ones(size, np.float32), line[:-1].astype(np.float32), float(line[-1]))
+            new[view] = Linear(np.zeros(size, np.float32), np.ones(size, np.float32), np.array(line[:-1], np.float32), line[-1])
     return tuple(new)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, labelled_sample: int = LABELLED_SAMPLE) -> QualityModel | None:
-    """Co-train on all unlabelled documents and at most so many labelled ones, those with the smallest hashed ``doc_id``.
+    """Co-train on at most so many labelled documents, those with the smallest hashed ``doc_id``, and on all others.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Returns None
-    where the sample lacks one of the two classes.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Documents outside
+    the sample count as unlabelled.  Returns None where the sample holds fewer
+    than ``LEAST_OF_CLASS`` documents of one of the two classes.
     """
     judged = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     ids = documents.select("doc_id").where("doc_id is not null").distinct().join(judged, "doc_id")
@@ -259,13 +253,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, labelled_sample: int =
     seen = viewed(documents.join(known, "doc_id", "left_semi")).join(known, "doc_id").collect()
     seen.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
     good = np.array([r["quality"] for r in seen], np.float32)
-    if min((good > 0).sum(), (good == 0).sum()) < 8:
+    if min((good > 0).sum(), (good == 0).sum()) < LEAST_OF_CLASS:
         return None
     views = tuple(unpack_view(i, [bytes(r[v]) for r in seen]) for i, v in enumerate(("text", "page")))
-    # The views are smaller than the texts, so they are what is shuffled and read again in each round.
+    # The views are smaller than the texts.  They are shuffled once, and each round reads them where they lie.
+    parts = -(-documents.count() // PART_ROWS)
     deal = F.abs(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())) % (1 << 40))
-    pool = viewed(documents).join(judged, "doc_id", "left_anti").select("text", "page", deal.alias("deal"))
-    return co_train(views, good, store(pool, "quality-pool"))
+    others = viewed(documents.join(known, "doc_id", "left_anti")).withColumn("deal", deal)
+    dealt = others.select("text", "page", (F.col("deal") % parts).alias("part"), "deal")
+    pool = dealt.repartition(parts, "part").sortWithinPartitions("part", "deal").drop("deal")
+    return co_train(views, good, store(pool, "quality-pool", drop_shuffles=True))
 
 
 def _views(texts, sources, langs) -> tuple[np.ndarray, np.ndarray]:
@@ -281,8 +278,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, model: QualityModel |
     Returns per input row ``doc_id``, ``quality_score``, the calibrated
     ``text_score`` and ``page_score`` of the single views, and ``keep`` (score
     at least 0.5).  NULL and empty texts are bad: score 0.  Where ``labels``
-    lack one of the two classes nothing can be learned, and all other
-    documents are kept with NULL scores.  NULL sources and languages are
+    hold fewer than ``LEAST_OF_CLASS`` documents of a class nothing can be
+    learned, and all other documents are kept with NULL scores.  NULL sources and languages are
     values of their own.
     """
     model = model or fit_quality(documents, labels)
