@@ -45,6 +45,7 @@ def _windows(fact: DataFrame, policy: Policy) -> DataFrame:
 def window_totals(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat", "price_band")) -> DataFrame:
     """Items, exact GMV and distinct orders per group in the event and the baseline windows.
 
+    Rows are summed per order first, so orders are counted without comparing them again.
     Event totals are not divided; baseline totals are divided by the
     configured number of periods and are NULL when the group has no baseline
     rows.  Groups with baseline rows only are kept with zero event items.
@@ -52,13 +53,19 @@ def window_totals(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence
     w = _windows(fact, policy)
     price = F.col("price").cast(MONEY)
     periods = F.lit(policy.baseline_periods)
-    agg = w.groupBy(*by).agg(
-        F.count(F.when(F.col("_event"), 1)).alias("items"),
-        F.sum(F.when(F.col("_event"), price)).alias("gmv_exact"),
-        F.count_distinct(F.when(F.col("_event"), F.col("order_id"))).alias("orders"),
-        F.count(F.when(F.col("_base"), 1)).alias("_b_items"),
+    per_order = w.groupBy(*by, "order_id").agg(
+        F.count_if("_event").alias("_items"),
+        F.sum(F.when(F.col("_event"), price)).alias("_gmv"),
+        F.count_if("_base").alias("_b_items"),
         F.sum(F.when(F.col("_base"), price)).alias("_b_gmv"),
-        F.count_distinct(F.when(F.col("_base"), F.col("order_id"))).alias("_b_orders"),
+    )
+    agg = per_order.groupBy(*by).agg(
+        F.sum("_items").alias("items"),
+        F.sum("_gmv").cast("decimal(32,2)").alias("gmv_exact"),
+        F.count_if(F.col("_items") > 0).alias("orders"),
+        F.sum("_b_items").alias("_b_items"),
+        F.sum("_b_gmv").cast("decimal(32,2)").alias("_b_gmv"),
+        F.count_if(F.col("_b_items") > 0).alias("_b_orders"),
     )
     has_base = F.col("_b_items") > 0
     return agg.select(

@@ -127,3 +127,6 @@ ALL_TABLES = {
     "price_scenarios": PRICE_SCENARIOS,
     **LEDGERS,
 }
+
+#: Tables with text that people wrote, line breaks included.
+FREE_TEXT = {"order_reviews", "band_margins", *LEDGERS}

@@ -12,13 +12,16 @@ import datetime as dt
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Files up to this size are hashed as one value in a task; larger ones are streamed.
-WHOLE_FILE_BYTES = 1 << 30
+CHUNK_BYTES = 1 << 20
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
@@ -114,19 +117,13 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def fingerprint_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*",
-    names: tuple[str, ...] = (),
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def fingerprint_files(spark: SparkSession, folder: str, pattern: str = "*", names: tuple[str, ...] = ()) -> DataFrame:
     """SHA-256 and size of every file under ``folder`` (or its entries ``names``), path relative to it, sorted.
 
-    Hashing runs on the executors over ``binaryFile`` rows.  That source skips
-    empty files and cannot load a file over 2 GiB.  Empty files come from the
-    file index with the hash of no bytes and size 0; files over
-    ``whole_file_bytes`` are read as a stream, a few kilobytes at a time.
+    Every file is a task of its own, which reads it a megabyte at a time; only
+    the list of names passes through Spark's driver.  Stores that Python cannot
+    open (``pyarrow.fs`` knows local files, HDFS, S3, GCS and Azure) are read by
+    Spark instead: a task then holds a whole file, of 2 GiB at most.
     """
     paths = [f"{folder.rstrip('/')}/{n}" for n in names] if names else [folder]
     files = (
@@ -135,43 +132,41 @@ def fingerprint_files(
         .option("pathGlobFilter", pattern)
         .load(paths)
     )
-    listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    large = files.where(F.col("length") > whole_file_bytes).select("path", "length").collect()
-    streamed = spark.createDataFrame(
-        [(r["path"], _stream_sha256(spark, r["path"]), r["length"]) for r in large],
-        "path string, sha256 string, length bigint",
-    )
-    hashed = (
-        files.where(F.col("length") <= whole_file_bytes)
-        .select("path", F.sha2(F.col("content"), 256).alias("sha256"), "length")
-        .unionByName(streamed)
-        .select(_path_part(F.col("path")).alias("key"), "sha256", "length")
-    )
-    prefix = _qualified_path(spark, folder).rstrip("/") + "/"
-    key = _path_part(listing["uri"])
-    return (
-        listing.select(key.alias("key"))
-        .join(hashed, "key", "left")
-        .select(
-            F.when(F.startswith(F.col("key"), F.lit(prefix)), F.expr(f"substring(key, {len(prefix) + 1})"))
-            .otherwise(F.col("key"))
-            .alias("path"),
-            F.coalesce(F.col("sha256"), F.lit(EMPTY_SHA256)).alias("sha256"),
-            F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("bytes"),
+    uris = files.inputFiles()
+    # Names come as URIs, in which blanks and other characters are encoded.
+    listing = spark.createDataFrame([(uri, unquote(uri)) for uri in uris], "uri string, name string")
+    if uris and _python_opens(uris[0]):
+        hashed = listing.repartition(len(uris)).mapInArrow(_hash_files, "name string, sha256 string, bytes bigint")
+    else:
+        # This source leaves out empty files, so they are added from the list.
+        content = files.select(_path_part(F.col("path")).alias("key"), F.sha2("content", 256).alias("sha256"), "length")
+        hashed = listing.withColumn("key", _path_part(F.col("name"))).join(content, "key", "left").select(
+            "name", F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("sha256"), F.coalesce("length", F.lit(0)).alias("bytes")
         )
-        .orderBy("path")
-    )
+    prefix = _qualified_path(spark, folder).rstrip("/") + "/"
+    key = _path_part(F.col("name"))
+    inside = F.when(F.startswith(key, F.lit(prefix)), F.substr(key, F.lit(len(prefix) + 1))).otherwise(key)
+    return hashed.select(inside.alias("path"), "sha256", F.col("bytes").cast("bigint")).orderBy("path")
 
 
-def _stream_sha256(spark: SparkSession, path: str) -> str:
-    """SHA-256 of one file of any size, read through the cluster's file system in constant memory."""
-    jvm = spark.sparkContext._jvm
-    source = jvm.org.apache.hadoop.fs.Path(path)
-    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+def _python_opens(uri: str) -> bool:
     try:
-        return jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
-    finally:
-        stream.close()
+        filesystem, path = FileSystem.from_uri(uri)
+        return filesystem.get_file_info(path).is_file
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
+
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri, name in zip(*(c.to_pylist() for c in batch.columns)):
+            filesystem, path = FileSystem.from_uri(uri)
+            digest, size = hashlib.sha256(), 0
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                while chunk := stream.read(CHUNK_BYTES):
+                    digest.update(chunk)
+                    size += len(chunk)
+            yield pa.RecordBatch.from_pydict({"name": [name], "sha256": [digest.hexdigest()], "bytes": [size]})
 
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"

@@ -3,7 +3,8 @@
 Tables live in one folder as ``<name>.parquet`` or ``<name>.csv`` (a file or a
 folder of part files).  Columns are selected by name and cast to the fixed
 schema, so only the needed columns reach the scan and extra columns are
-ignored.  CSV is read as text and cast with ``try_cast``: a malformed value
+ignored.  A large CSV file is split over tasks, unless its table holds free
+text, where a line break may lie inside a value.  CSV is read as text and cast with ``try_cast``: a malformed value
 becomes NULL, which the ingest checks then reject instead of failing the job.
 """
 
@@ -48,7 +49,7 @@ def read_table(
     elif fmt == "csv":
         raw = (
             spark.read.option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", name in schemas.FREE_TEXT)
             .option("escape", '"')
             .option("inferSchema", False)
             .csv(path)

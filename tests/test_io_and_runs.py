@@ -13,7 +13,7 @@ from shelfwise.operators.facts import FACT_COLUMNS
 from shelfwise.plans import decisions, quality
 from shelfwise.plans.common import fact_for
 from shelfwise.policy import Policy
-from shelfwise.sources import schemas
+from shelfwise.sources import schemas, sinks
 from shelfwise.sources.sinks import fingerprint_files, write_table
 from shelfwise.sources.tables import read_sales_tables, read_table
 from tests.conftest import assert_same_rows
@@ -90,11 +90,16 @@ def test_multiset_comparison_sees_a_missing_copy(spark):
     assert (r.rows_written, r.rows_read, r.identical) == (3, 2, False)
 
 
-def test_large_files_are_hashed_as_a_stream(spark, tmp_path):
-    for name, content in {"small": b"ab", "large": b"x" * 100_000, "empty": b""}.items():
+@pytest.mark.parametrize("python_opens", [True, False])
+def test_files_are_hashed_where_they_lie(spark, tmp_path, monkeypatch, python_opens):
+    files = {"a b%20c.gz": b"\x1f\x8b no archive", "in/large": b"x" * 2_500_000, "in/empty": b"", "small": b"ab"}
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    rows = fingerprint_files(spark, str(tmp_path), whole_file_bytes=1000).collect()
-    assert [(r.path, r.bytes) for r in rows] == [("empty", 0), ("large", 100_000), ("small", 2)]
+    if not python_opens:
+        monkeypatch.setattr(sinks, "_python_opens", lambda uri: False)
+    rows = fingerprint_files(spark, str(tmp_path)).collect()
+    assert [(r.path, r.bytes) for r in rows] == sorted((name, len(content)) for name, content in files.items())
     assert all(r.sha256 == hashlib.sha256((tmp_path / r.path).read_bytes()).hexdigest() for r in rows)
 
 
@@ -105,3 +110,17 @@ def test_jobs_start_from_a_stored_fact(spark, sf0001, out_dir, job):
     built = job(spark, sf0001)
     assert stored.count() > 0
     assert stored.exceptAll(built).isEmpty() and built.exceptAll(stored).isEmpty()
+
+
+def test_large_csv_is_read_by_several_tasks(spark, tmp_path):
+    line = "o{0},1,p,s,2018-01-01 00:00:00,1.50,0.10"
+    rows = "\n".join(["order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value", *[line.format(i) for i in range(20_000)]])
+    (tmp_path / "order_lines.csv").write_text(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        lines = read_table(spark, str(tmp_path), "order_lines", schemas.ORDER_LINES, "csv")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 3
+        assert lines.where("price = 1.5").select("order_id").distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
