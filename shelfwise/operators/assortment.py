@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import month_index
-from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_mean, exact_ratio, half_even, half_up
+from shelfwise.functions.calendar import in_window, month_index
+from shelfwise.functions.numeric import MONEY, as_double, exact_mean, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 SKU_KEY = ("product_id", "seller_id", "price_band")
@@ -39,20 +39,43 @@ def sku_metrics(fact: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
 
     Freight ratio is the mean of freight/price over rows where both are known
     and the price is not zero.  Months active counts calendar-month boundaries
-    between the first and last sale, plus one.  ``gmv_exact`` keeps the
-    decimal sum for exact downstream totals.
+    between the first and last sale, plus one.  ``gmv_exact``, ``review_total``
+    and ``reviewed`` keep exact sums and counts, from which totals of any
+    coarser group follow without the sales.
     """
+    return _sku_columns(fact.groupBy(*by, *SKU_KEY).agg(*_sku_sums()), by)
+
+
+def sku_metrics_with_totals(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``sku_metrics``, and beside them one row per category that sums its sales once more, in the same pass.
+
+    ``is_total`` tells them apart.  A total comes from the sales themselves,
+    not from the rows above it, so it can serve to check them; it also has the
+    GMV of the event window.
+    """
+    event = F.sum(F.when(in_window("ts", policy.event_window), F.col("price").cast(MONEY)))
+    sets = fact.groupingSets([["cat", *SKU_KEY], ["cat"]], "cat", *SKU_KEY)
+    sums = sets.agg(*_sku_sums(), event.alias("event_gmv"), (F.grouping_id() > 0).alias("is_total"))
+    return _sku_columns(sums, ("cat",), ("event_gmv", "is_total"))
+
+
+def _sku_sums() -> list[Column]:
     ratio = F.try_divide(F.col("freight_value").cast(RATIO), F.nullif(F.col("price"), F.lit(0)))
-    g = fact.groupBy(*by, *SKU_KEY).agg(
+    review = F.col("review_score").cast("decimal(38,18)")
+    return [
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
         F.count("price").alias("_n_price"),
-        exact_avg("review_score").alias("_review_mean"),
+        F.sum(review).alias("review_total"),
+        F.count(review).alias("reviewed"),
         F.sum(ratio.cast("decimal(38,15)")).alias("_ratio_sum"),
         F.count(ratio).alias("_ratio_n"),
         F.min(month_index("ts")).alias("_m0"),
         F.max(month_index("ts")).alias("_m1"),
-    )
+    ]
+
+
+def _sku_columns(g: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     months = (F.col("_m1") - F.col("_m0") + 1).cast("int")
     velocity = half_even(exact_ratio(F.col("items"), months, 0), 3)
     return g.select(
@@ -61,11 +84,14 @@ def sku_metrics(fact: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
         "items",
         as_double(half_up("gmv_exact", 2)).alias("gmv"),
         as_double(half_up(exact_mean("gmv_exact", "_n_price"), 2)).alias("avg_price"),
-        as_double(half_up("_review_mean", 2)).alias("avg_review"),
+        as_double(half_up(exact_mean("review_total", "reviewed", 18, 20), 2)).alias("avg_review"),
         as_double(half_up(exact_mean("_ratio_sum", "_ratio_n", 15, 12), 3)).alias("freight_ratio"),
         months.alias("months_active"),
         as_double(velocity).alias("velocity"),
         "gmv_exact",
+        "review_total",
+        "reviewed",
+        *keep,
     )
 
 

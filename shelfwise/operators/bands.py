@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_ratio, half_even, half_up
+from shelfwise.functions.numeric import MONEY, as_double, exact_avg, exact_mean, exact_ratio, half_even, half_up
 from shelfwise.policy import DEFAULT_POLICY, Policy
 
 MATRIX_COLUMNS = (
@@ -38,6 +38,21 @@ def band_metrics(fact: DataFrame, by: Sequence[str] = ("cat", "price_band")) ->
         F.sum(F.col("price").cast(MONEY)).alias("gmv_exact"),
         exact_avg("review_score").alias("_review_mean"),
     )
+    return _metric_columns(agg, by)
+
+
+def band_metrics_from_skus(skus: DataFrame, by: Sequence[str] = ("cat", "price_band")) -> DataFrame:
+    """``band_metrics`` from SKU rows, which are far fewer than the sales behind them."""
+    agg = skus.groupBy(*by).agg(
+        F.count_distinct("product_id").alias("skus"),
+        F.sum("items").alias("items"),
+        F.sum("gmv_exact").cast("decimal(32,2)").alias("gmv_exact"),
+        exact_mean(F.sum("review_total"), F.sum("reviewed"), 18, 20).alias("_review_mean"),
+    )
+    return _metric_columns(agg, by)
+
+
+def _metric_columns(agg: DataFrame, by: Sequence[str]) -> DataFrame:
     return agg.select(
         *by,
         "skus",
@@ -82,5 +97,13 @@ def band_verdicts(shares: DataFrame, threshold: float = DEFAULT_POLICY.gap_thres
 
 def band_matrix(fact: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Band matrix per category."""
-    out = band_verdicts(band_shares(band_metrics(fact)), policy.gap_threshold)
-    return out.select(*MATRIX_COLUMNS)
+    return _matrix(band_metrics(fact), policy)
+
+
+def band_matrix_from_skus(skus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Band matrix per category from SKU rows."""
+    return _matrix(band_metrics_from_skus(skus), policy)
+
+
+def _matrix(metrics: DataFrame, policy: Policy) -> DataFrame:
+    return band_verdicts(band_shares(metrics), policy.gap_threshold).select(*MATRIX_COLUMNS)

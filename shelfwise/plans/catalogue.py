@@ -23,9 +23,18 @@ CATALOGUE_DELIST_COLUMNS = ("cat", *assortment.SKU_KEY, "items", "gmv", "avg_rev
 CATALOGUE_PROMO_COLUMNS = ("cat", *promotion.REVIEW_COLUMNS)
 
 
-def _require_same_gmv(fact: DataFrame, name: str, table: DataFrame, policy: Policy) -> None:
-    """Raise before anything is written if ``table`` and the fact disagree on a category's GMV."""
-    totals = reconcile.control_totals(fact, policy, ("cat",))
+def _skus_and_totals(spark: SparkSession, folder: str, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """SKU rows of the whole catalogue, and each category's own GMV totals, from one pass over the sales."""
+    rows = reuse(assortment.sku_metrics_with_totals(catalogue_fact(spark, folder, policy), policy))
+    none = F.lit(0).cast("decimal(32,2)")
+    totals = rows.where("is_total").select(
+        "cat", F.coalesce("gmv_exact", none).alias("full_period"), F.coalesce("event_gmv", none).alias("promotion_window")
+    )
+    return rows.where("NOT is_total").drop("event_gmv", "is_total"), totals
+
+
+def _require_same_gmv(totals: DataFrame, name: str, table: DataFrame, policy: Policy) -> None:
+    """Raise before anything is written if ``table`` and the sales disagree on a category's GMV."""
     module = {name: ("full_period", table, "gmv")}
     checked = reconcile.reconcile(totals, module, totals.select("cat"), policy.tolerance, ("cat",))
     reconcile.require_passed(checked.where("not passed"))
@@ -33,9 +42,9 @@ def _require_same_gmv(fact: DataFrame, name: str, table: DataFrame, policy: Poli
 
 def catalogue_band_matrix(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Band matrix of every translated category, written partitioned by ``cat`` once its GMV agrees with the fact."""
-    fact = reuse(catalogue_fact(spark, folder, policy))
-    matrix = reuse(bands.band_matrix(fact, policy))
-    _require_same_gmv(fact, "band_matrix", matrix, policy)
+    skus, totals = _skus_and_totals(spark, folder, policy)
+    matrix = bands.band_matrix_from_skus(skus, policy)
+    _require_same_gmv(totals, "band_matrix", matrix, policy)
     return publish(matrix, output_folder(spark, "catalogue_band_matrix", output_dir), "band_matrix", ("cat",))
 
 
@@ -48,9 +57,9 @@ def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = D
 
     Written partitioned by ``cat`` once its GMV agrees with the fact.
     """
-    fact = reuse(catalogue_fact(spark, folder, policy))
-    sc = reuse(catalogue_scorecard_of(fact, policy).select(*CATALOGUE_SCORECARD_COLUMNS))
-    _require_same_gmv(fact, "scorecard", sc, policy)
+    skus, totals = _skus_and_totals(spark, folder, policy)
+    sc = assortment.score_skus(skus, policy).select(*CATALOGUE_SCORECARD_COLUMNS)
+    _require_same_gmv(totals, "scorecard", sc, policy)
     return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",), rebalance=True)
 
 
@@ -90,9 +99,9 @@ def catalogue_reconciliation(spark: SparkSession, folder: str, policy: Policy =
 
 def seller_onboarding_all_bands(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Top well-reviewed sellers per category in its undersupplied bands."""
-    fact = reuse(catalogue_fact(spark, folder, policy))
-    sc = catalogue_scorecard_of(fact, policy)
-    out = assortment.onboarding_candidates(sc, bands.band_matrix(fact, policy), policy, ("cat",))
+    skus = reuse(assortment.sku_metrics(catalogue_fact(spark, folder, policy)))
+    matrix = bands.band_matrix_from_skus(skus, policy)
+    out = assortment.onboarding_candidates(assortment.score_skus(skus, policy), matrix, policy, ("cat",))
     return out.select("cat", F.col("rank").cast("int"), "seller_id", "skus", "gmv", "avg_review", "band")
 
 

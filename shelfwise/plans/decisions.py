@@ -131,6 +131,11 @@ def _scorecard(spark: SparkSession, folder: str, policy: Policy, fact_dir: str |
     return assortment.score_skus(reuse(_metrics(spark, folder, policy, fact_dir)), policy)
 
 
+def _invited(scorecard: DataFrame, policy: Policy) -> DataFrame:
+    """Sellers to onboard; a scorecard row also holds what the band matrix needs."""
+    return onboarding_of(scorecard, bands.band_matrix_from_skus(scorecard, policy), policy)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -169,8 +174,7 @@ def onboarding_candidates(
     output_dir: str | None = None, fact_dir: str | None = None,
 ) -> DataFrame:
     """Top sellers to onboard in the main category's undersupplied bands."""
-    fact = _main(spark, folder, policy, fact_dir)
-    out = onboarding_of(scorecard_of(fact, policy), matrix_of(fact, policy), policy).select(*ONBOARDING_COLUMNS)
+    out = _invited(_scorecard(spark, folder, policy, fact_dir), policy).select(*ONBOARDING_COLUMNS)
     return publish(out, output_folder(spark, "onboarding_candidates", output_dir), "onboarding")
 
 
@@ -242,8 +246,7 @@ def top_onboarding_rows(
     n: int = 8, fact_dir: str | None = None,
 ) -> DataFrame:
     """The first onboarding candidates by GMV, for the report."""
-    fact = _main(spark, folder, policy, fact_dir)
-    ob = onboarding_of(scorecard_of(fact, policy), matrix_of(fact, policy), policy)
+    ob = _invited(_scorecard(spark, folder, policy, fact_dir), policy)
     order = [F.col("gmv_exact").desc_nulls_last(), F.col("seller_id")]
     return reports.top_rows(ob, order, n).select(
         F.col("rank").cast("int"), "seller_id", "skus", "gmv", "avg_review", "band"
@@ -339,9 +342,8 @@ def delist_onboarding_overlap(
     fact_dir: str | None = None,
 ) -> DataFrame:
     """Onboarding candidates that also have delist rows."""
-    fact = _main(spark, folder, policy, fact_dir)
-    sc = scorecard_of(fact, policy)
-    return assortment.delist_onboarding_overlap(onboarding_of(sc, matrix_of(fact, policy), policy), delist_of(sc, policy))
+    sc = _scorecard(spark, folder, policy, fact_dir)
+    return assortment.delist_onboarding_overlap(_invited(sc, policy), delist_of(sc, policy))
 
 
 def delist_rule_backtest(

@@ -118,8 +118,8 @@ def _doubled(build):
 
 def test_wrong_gmv_stops_both_runs_before_they_write(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(decisions, "matrix_of", _doubled(decisions.matrix_of))
-    monkeypatch.setattr(catalogue.bands, "band_matrix", _doubled(catalogue.bands.band_matrix))
-    monkeypatch.setattr(catalogue, "catalogue_scorecard_of", _doubled(catalogue.catalogue_scorecard_of))
+    monkeypatch.setattr(catalogue.bands, "band_matrix_from_skus", _doubled(catalogue.bands.band_matrix_from_skus))
+    monkeypatch.setattr(catalogue.assortment, "score_skus", _doubled(catalogue.assortment.score_skus))
     for job in (decisions.category_decision_run, catalogue.catalogue_band_matrix, catalogue.catalogue_sku_scorecard):
         out = tmp_path / job.__name__
         with pytest.raises(reconcile.ReconciliationError):
