@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ SAMPLE_TEXTS = 600
 STEPS = 1000
 PRECISION = 0.995
 LEAST_EXAMPLES = 40
+#: The least probability for a kind that is too rare to set a threshold on.
+STRICT = 0.99
 CONTEXT = 40
 #: Of a card number, the longest kind.
 MOST_DIGITS = 19
@@ -209,6 +214,7 @@ def examples(text: str) -> tuple[list[list[float]], list[bool], list[int]]:
         kinds.append(KINDS.index(span[0]))
 
     found = pattern_spans(text)
+    placed = {k: Taken([s for s in found if s[0] == k]) for k in KINDS}
     for kind, start, end in found:
         add(text, (kind, start, end), True)
         own, salt = text[start:end], zlib.crc32(text[start:end].encode())
@@ -223,21 +229,42 @@ def examples(text: str) -> tuple[list[list[float]], list[bool], list[int]]:
             first, second = min(start, CONTEXT), min(start, CONTEXT) + len(form + gap)
             pair = text[max(0, start - CONTEXT) : start] + form + gap + form + text[end : end + CONTEXT]
             right = [(kind, at, at + len(form)) for at in (first, second)]
-            wrong = [s for s in candidates(pair) if s[0] in (kind, "card") and s not in right and _overlaps(s, right)]
+            wrong = [s for s in candidates(pair) if s[0] in (kind, "card") and s not in right and Taken(right).meets(s)]
             for span in right:
                 add(pair, span, True)
             for span in wrong:
                 if kind == "phone" or not passes_luhn(digits_of(pair[span[1] : span[2]])):
                     add(pair, span, False)
     for span in candidates(text):
-        if not any(a < span[2] and span[1] < b for _, a, b in found):
+        met = {k for k, taken in placed.items() if taken.meets(span)}
+        if not met:
             if span[0] == "ip" or (span[0] == "card" and not passes_luhn(digits_of(text[span[1] : span[2]]))):
                 add(text, span, False)
-        elif span[0] not in {k for k, a, b in found if a < span[2] and span[1] < b}:
+        elif span[0] not in met:
             add(text, span, False)
     return rows, yes, kinds
 
 
+class Taken:
+    """Where a text is taken by spans, sorted so that a look-up takes two steps however many they are."""
+
+    def __init__(self, spans: Iterable[Span] = ()):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        #: The furthest end of any span up to each one.
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def meets(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[1]
+
+    def take(self, span: Span) -> None:
+        """Add a span that meets none of the others."""
+        at = bisect_left(self.starts, span[1])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])
+
+
 @dataclass
 class SpanModel:
     """Trees that judge candidates, and the least probability for each kind."""
@@ -247,28 +274,26 @@ class SpanModel:
 
     def more_spans(self, text: str, found: list[Span]) -> list[Span]:
         """Candidates that pass, surest first and of equally sure ones the first, as long as they overlap nothing found before."""
-        open_spans = [s for s in candidates(text) if s[0] in self.thresholds and not _overlaps(s, found)]
+        taken = Taken(found)
+        open_spans = [s for s in candidates(text) if s[0] in self.thresholds and not taken.meets(s)]
         if not open_spans:
             return []
         sure = self.trees.probability(np.array([features(text, s) for s in open_spans]))
-        added: list[Span] = []
+        added, taken = [], Taken()
         for i in np.argsort(-sure.round(2), kind="stable"):
-            if sure[i] >= self.thresholds[open_spans[i][0]] and not _overlaps(open_spans[i], added):
+            if sure[i] >= self.thresholds[open_spans[i][0]] and not taken.meets(open_spans[i]):
                 added.append(open_spans[i])
+                taken.take(open_spans[i])
         return added
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(start < span[2] and span[1] < end for _, start, end in others)
-
-
-def fit_spans(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SpanModel | None:
+def fit_spans(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS, least_examples: int = LEAST_EXAMPLES) -> SpanModel | None:
     """Learn from up to ``sample_texts`` texts of each kind that the patterns find, those with the smallest hash.
 
     As many texts that only look alike are added.  Every fourth text of the
     sample, and all other documents, set the thresholds.  A kind with fewer than
-    ``LEAST_EXAMPLES`` examples there gets none, and so no spans beyond the
-    patterns'.  Returns None where nothing can be learned.
+    ``least_examples`` examples there gets the threshold ``STRICT``.  Returns
+    None where the sample itself has fewer, or nothing to tell apart.
     """
     hint = F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9][0-9 .()-]{6}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]")
     hinted = documents.where(hint).select(F.xxhash64("text").alias("h"), F.md5("text").alias("m"), "text")
@@ -296,7 +321,7 @@ def fit_spans(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SpanMod
     seen = map_rows(texts, rows, "rows binary, yes array<boolean>").collect()
     seen.sort(key=lambda r: bytes(r["rows"]))
     yes = np.array([x for r in seen for x in r["yes"]], bool)
-    if len(yes) < LEAST_EXAMPLES or yes.all():
+    if len(yes) < least_examples or yes.all():
         return None
     trees = fit_trees(np.frombuffer(b"".join(r["rows"] for r in seen), np.float32).reshape(len(yes), -1), yes.astype(float))
 
@@ -319,7 +344,9 @@ def fit_spans(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SpanMod
     thresholds = {}
     for i, kind in enumerate(KINDS):
         own = sorted(((r["step"], r["n"], r["right"]) for r in counts if r["kind"] == i), reverse=True)
-        if sum(n for _, n, _ in own) >= LEAST_EXAMPLES and any(right for _, _, right in own):
+        if sum(n for _, n, _ in own) < least_examples:
+            thresholds[kind] = STRICT
+        elif any(right for _, _, right in own):
             step, n, right = np.array(own).T
             if (good := np.flatnonzero(right.cumsum() / n.cumsum() >= PRECISION)).size:
                 thresholds[kind] = max(0.9, float(step[good[-1]]) / STEPS)

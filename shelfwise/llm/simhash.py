@@ -7,7 +7,9 @@ within a small Hamming distance are found exactly:
 * The 64 bits are divided among ``max_distance // 2 + 1`` trees.  Of two linked
   fingerprints at least one tree sees them at most one bit apart.
 * A tree measures, level by level, the Hamming distance of a few bits to that
-  level's vantage point.  The distances name the path to a shard.
+  level's vantage point.  The distances name the path to a shard.  The more
+  fingerprints there are, the fewer bits a level takes and the deeper the tree,
+  so shards do not grow with the corpus.
 * By the triangle inequality, fingerprints one bit apart lie on the same path
   or on paths that differ by one ring at one level.  Every other branch is
   pruned: a fingerprint is kept in its own shard and copied into those just
@@ -34,7 +36,10 @@ from shelfwise.llm.components import connected_components
 
 SEED = 42
 VANTAGE = 0x9E3779B97F4A7C15
-LEVEL_BITS = 4
+#: Bits of a level, and the share of random fingerprints that one of them meets in its shard.
+LEVELS = {4: (70 / 256) ** 8, 2: (6 / 16) ** 16, 1: 0.5**32}
+#: Fingerprints that one should meet in its shard at most.
+SHARD_ROWS = 64
 SHINGLES_AT_ONCE = 1 << 16
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -92,9 +97,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     )
 
 
-def links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Links (``a``, ``b``) that connect all ``fingerprint`` values within ``max_distance`` bits of each other."""
-    shards = distinct.select("fingerprint", F.explode(_shards(max_distance)).alias("at")).select(
+def bits_of_level(fingerprints: int) -> int:
+    """The most bits per level with which shards stay small for so many fingerprints."""
+    return next((bits for bits, share in LEVELS.items() if fingerprints * share <= SHARD_ROWS), min(LEVELS))
+
+
+def links(distinct: DataFrame, max_distance: int = 3, level_bits: int | None = None) -> DataFrame:
+    """Links (``a``, ``b``) that connect all ``fingerprint`` values within ``max_distance`` bits of each other.
+
+    ``level_bits`` follows from their number if it is not given, and leaves the
+    groups that the links make alone.
+    """
+    level_bits = level_bits or bits_of_level(distinct.count())
+    shards = distinct.select("fingerprint", F.explode(_shards(max_distance, level_bits)).alias("at")).select(
         F.col("at.shard").alias("shard"), F.col("at.home").alias("home"), "fingerprint"
     )
 
@@ -117,13 +132,13 @@ def links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     return placed.mapInArrow(search, "a bigint, b bigint")
 
 
-def _shards(max_distance: int):
+def _shards(max_distance: int, level_bits: int):
     """All (shard, home) places of a fingerprint: its own shard in each tree and those one ring further."""
     trees = max_distance // 2 + 1
     far = F.col("fingerprint").bitwiseXOR(F.lit(_signed(VANTAGE)))
     places = []
     for tree, bits in enumerate(np.array_split(np.arange(64), trees)):
-        levels = np.array_split(bits, max(1, len(bits) // LEVEL_BITS))
+        levels = np.array_split(bits, max(1, len(bits) // level_bits))
         rings, path, step = [], F.lit(tree).cast("bigint"), trees
         for level in levels:
             ring = F.bit_count(far.bitwiseAND(F.lit(_signed(sum(1 << int(b) for b in level))))).cast("bigint")
