@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import map_rows, store
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 16 << 20
+#: Text of a block.  Built, it takes about 120 times as much memory on Spark's driver, and 13 times in a broadcast.
+BLOCK_BYTES = 2 << 20
 WORDS_AT_ONCE = 1 << 18
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z, keeps digits, a-z and all non-ASCII bytes, and turns the rest into spaces.

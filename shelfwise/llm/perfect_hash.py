@@ -4,8 +4,8 @@ The index holds each distinct digest once.  Digests are dealt by hash over
 shards of about ``SHARD_DIGESTS``, and every shard has a minimal perfect hash
 of its own: a digest's bucket names a seed and a shift that together send all
 digests of the shard to different slots, with no slot left empty.  A slot
-holds the full digest and the locator (``doc_id``) of the copy that stays.  A
-lookup reads one slot and compares all bytes, so a text that the index does not
+holds the full digest, the locator (``doc_id``) of the copy that stays and the
+number of copies indexed.  A lookup reads one slot and compares all bytes, so a text that the index does not
 hold is never taken for one that it does.
 """
 
@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -23,7 +23,8 @@ from shelfwise.llm.common import store
 
 SHARD_DIGESTS = 4096
 BUCKET_DIGESTS = 4
-INDEX = "shard int, digests binary, winners array<bigint>, pilots array<int>"
+INDEX = "shard int, digests binary, winners array<bigint>, copies array<bigint>, pilots array<int>"
+_GROUPS = ("digest", "first_id", "copies")
 
 
 def text_digests(documents: DataFrame) -> DataFrame:
@@ -38,28 +39,31 @@ def digest_groups(digests: DataFrame) -> DataFrame:
 
 
 def build_index(groups: DataFrame) -> DataFrame:
-    """A minimal perfect hash index of ``groups`` (``digest``, ``first_id``), one row per shard."""
+    """A minimal perfect hash index of ``groups`` as ``digest_groups`` returns them, one row per shard."""
     shards = max(1, math.ceil(groups.count() / SHARD_DIGESTS))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         raw = np.frombuffer(b"".join(part["digest"]), np.uint64).reshape(-1, 4)
         pilots, slots = _perfect_hash(raw)
-        digests, winners = np.empty_like(raw), np.empty(len(raw), object)
+        digests, winners, copies = np.empty_like(raw), np.empty(len(raw), object), np.empty(len(raw), np.int64)
         digests[slots], winners[slots] = raw, [None if pd.isna(x) else int(x) for x in part["first_id"]]
-        return pd.DataFrame(
-            {"shard": [part["shard"].iloc[0]], "digests": [digests.tobytes()], "winners": [list(winners)], "pilots": [pilots]}
-        )
+        copies[slots] = part["copies"]
+        row = {"shard": part["shard"].iloc[0], "digests": digests.tobytes(), "winners": list(winners), "copies": copies, "pilots": pilots}
+        return pd.DataFrame({name: [value] for name, value in row.items()})
 
-    dealt = groups.select(_shard(shards), "digest", "first_id")
+    dealt = groups.select(_shard(shards), *_GROUPS)
     return store(dealt.groupBy("shard").applyInPandas(build, INDEX), "digest-index").withColumn("shards", F.lit(shards))
 
 
 def find(groups: DataFrame, index: DataFrame) -> DataFrame:
-    """Look each ``digest`` of ``groups`` up in ``index``; ``known`` tells whether it is there, ``winner`` is its locator."""
+    """Look each ``digest`` of ``groups`` up in ``index``.
+
+    ``known`` tells whether it is there, ``winner`` is its locator and ``indexed`` its copies there.
+    """
     shards = (index.select("shards").first() or [1])[0]
 
     def look(part: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        known, winner = np.zeros(len(part), bool), np.full(len(part), None, object)
+        known, winner, indexed = np.zeros(len(part), bool), np.full(len(part), None, object), np.zeros(len(part), np.int64)
         if len(shard) and len(part):
             row = shard.iloc[0]
             raw = np.frombuffer(b"".join(part["digest"]), np.uint64).reshape(-1, 4)
@@ -67,25 +71,27 @@ def find(groups: DataFrame, index: DataFrame) -> DataFrame:
             slots = _slots(raw, np.asarray(row["pilots"], np.int64), len(held))
             known = (held[slots] == raw).all(axis=1)
             winner[known] = np.asarray(row["winners"], object)[slots[known]]
-        found = part[["digest", "first_id", "copies"]].assign(known=known)
+            indexed[known] = np.asarray(row["copies"], np.int64)[slots[known]]
+        found = part[list(_GROUPS)].assign(known=known, indexed=indexed)
         found["winner"] = pd.array([None if pd.isna(x) else int(x) for x in winner], "Int64")
         return found
 
-    dealt = groups.select(_shard(shards), "digest", "first_id", "copies")
+    dealt = groups.select(_shard(shards), *_GROUPS)
     return (
         dealt.groupBy("shard")
         .cogroup(index.drop("shards").groupBy("shard"))
-        .applyInPandas(look, "digest binary, first_id bigint, copies bigint, known boolean, winner bigint")
+        .applyInPandas(look, "digest binary, first_id bigint, copies bigint, known boolean, indexed bigint, winner bigint")
     )
 
 
 def exact_duplicates(documents: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Which rows repeat a text that is already there?
 
-    ``history`` is an index of texts kept earlier; without one, the index is
-    built over ``documents`` itself.  Copies of an indexed text give way to its
-    winner.  Texts that the index lacks are grouped among themselves, and the
-    smallest ``doc_id`` stays.
+    ``history`` is an index of texts kept earlier.  Without one, the half of
+    ``documents`` with the smaller ``doc_id`` is indexed, and the other half is
+    looked up in it.  Copies of an indexed text give way to its winner.  Texts
+    that the index lacks are grouped among themselves, and the smallest
+    ``doc_id`` stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the row that
     stays), ``group_size`` (rows of ``documents`` with this text), ``kept`` and
@@ -94,12 +100,27 @@ def exact_duplicates(documents: DataFrame, history: DataFrame | None = None) ->
     text that fills a third of the table is looked up once.
     """
     digests = store(text_digests(documents), "text-digests")
-    groups = store(digest_groups(digests), "digest-groups")
-    found = find(groups, build_index(groups) if history is None else history).select(
-        "digest", F.when(F.col("known"), F.col("winner")).otherwise(F.col("first_id")).alias("keep_id"), "copies"
-    )
+    if history is not None:
+        return _verdicts(digests, _keepers(find(store(digest_groups(digests), "digest-groups"), history), F.col("copies")))
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    old = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    older, newer = digests.where(old), digests.where(~old)
+    indexed = store(digest_groups(older), "digest-groups")
+    found = store(find(digest_groups(newer), build_index(indexed)), "digest-lookups")
+    again = found.where("known").select("digest", F.col("copies").alias("again"))
+    all_copies = F.col("copies") + F.coalesce("again", F.lit(0))
+    first = indexed.join(again, "digest", "left").select("digest", F.col("first_id").alias("keep_id"), all_copies.alias("copies"))
+    return _verdicts(older, first).unionByName(_verdicts(newer, _keepers(found, F.col("copies") + F.col("indexed"))))
+
+
+def _keepers(found: DataFrame, copies: Column) -> DataFrame:
+    keeper = F.when(F.col("known"), F.col("winner")).otherwise(F.col("first_id"))
+    return found.select("digest", keeper.alias("keep_id"), copies.alias("copies"))
+
+
+def _verdicts(digests: DataFrame, keepers: DataFrame) -> DataFrame:
     same_id = W.partitionBy("digest", "doc_id").orderBy(F.lit(1))
-    return digests.withColumn("copy", F.row_number().over(same_id)).join(found, "digest").select(
+    return digests.withColumn("copy", F.row_number().over(same_id)).join(keepers, "digest").select(
         "doc_id",
         "keep_id",
         F.col("copies").alias("group_size"),

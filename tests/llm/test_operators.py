@@ -114,6 +114,17 @@ def test_history_wins_over_new_copies(spark):
     assert found == {1: (100, False), 2: (2, True), 3: (2, False)}
 
 
+def test_newer_documents_are_looked_up_in_the_older_half(spark, monkeypatch):
+    """Made-up texts: some only in the older half, some only in the newer one, some in both."""
+    rows = [(i, f"text {i % 30 if i < 100 else i % 50}") for i in range(200)]
+    looked_up, find = [], perfect_hash.find
+    monkeypatch.setattr(perfect_hash, "find", lambda *args: looked_up.append(find(*args)) or looked_up[-1])
+    found = {r.doc_id: r for r in perfect_hash.exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    sizes = Counter(text for _, text in rows)
+    assert all((found[i].keep_id, found[i].group_size) == (next(j for j, t in rows if t == text), sizes[text]) for i, text in rows)
+    assert {r.known: r["count"] for r in looked_up[0].groupBy("known").count().collect()} == {True: 30, False: 20}
+
+
 def test_perfect_hash_fills_every_slot():
     for size in (1, 2, 3, 100, 4096):
         keys = np.random.default_rng(size).integers(0, 1 << 63, (size, 4), np.int64).view(np.uint64)
