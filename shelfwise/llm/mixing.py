@@ -35,7 +35,7 @@ def mix(
     max_epochs: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Choose documents so that tokens follow ``weights``; returns all their columns and ``mix_epoch``.
+    """Choose documents so that tokens follow ``weights``; returns all their columns and ``mix_epoch``, which replaces one of that name.
 
     ``levels`` names the tree's levels from the top, each with an expression
     over ``documents``.  ``weights`` maps a path such as ``("web", "en")`` to
@@ -50,13 +50,11 @@ def mix(
     table gives no rows.
     """
     plan = mixture_plan(documents, levels, weights, budget, max_epochs, seed)
-    keys = [f"mix_{name}" for name in levels]
     rows = _with_plan(documents, levels, plan)
     last = _order(seed) <= F.col("mix_last")
     copies = F.col("mix_full") + F.when(last, 1).otherwise(0)
-    return rows.withColumn("mix_epoch", F.explode(F.filter(F.sequence(F.lit(-1), copies - 1), lambda e: e >= 0))).drop(
-        *keys, "mix_full", "mix_last"
-    )
+    epochs = F.explode(F.filter(F.sequence(F.lit(-1), copies - 1), lambda e: e >= 0))
+    return rows.select("document", epochs.alias("mix_epoch")).select("document.*", "mix_epoch")
 
 
 def mixture_plan(
@@ -152,8 +150,10 @@ def _order(seed: int) -> Column:
 
 
 def _with_plan(documents: DataFrame, levels: Mapping[str, Column], plan: DataFrame) -> DataFrame:
+    """Each document, as one column so that its own columns may have any name, with its leaf's part of the plan."""
     keys = [f"mix_{name}" for name in levels]
-    named = documents.withColumns({k: c.cast("string") for k, c in zip(keys, levels.values())})
+    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "mix_epoch"]).alias("document")
+    named = documents.select(document, "doc_id", *[c.cast("string").alias(k) for k, c in zip(keys, levels.values())])
     return _same(named, plan.select(*keys, "mix_full", "mix_last"), keys, small=plan)
 
 

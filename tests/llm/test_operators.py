@@ -386,3 +386,12 @@ def test_pipeline_stages(docs, empty, spark, tmp_path):
                 assert out.exceptAll(left).count() == 0
             left = out
         assert (left.count() > 0) == some
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = [(i, "some words here", f"s{i % 2}", "a", "b", "c", i) for i in range(8)]
+    columns = ["doc_id", "text", "source", "mix_source", "mix_full", "odd.name", "mix_epoch"]
+    docs = spark.createDataFrame(rows, columns)
+    mixed = mixing.mix(docs, {"source": F.col("source")}, {("s0",): 0.5, ("s1",): 0.5})
+    assert mixed.columns == columns
+    assert sorted(tuple(r) for r in mixed.collect()) == [(*row[:-1], 0) for row in rows]
