@@ -8,6 +8,7 @@ into one partial sum per band and draw, and Spark adds the partials.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -232,45 +233,41 @@ def event_week_forecast(fact: DataFrame, policy: Policy = DEFAULT_POLICY, histor
     fitted with a least-squares line (week index on GMV); the forecast is the
     line at the event week.  Returns the naive mean, the trend forecast,
     the actual event GMV and the lift over the trend forecast.  Weeks with no
-    sales count as 0, from a generated week calendar.
+    sales count as 0, so the fit needs only two sums per band, and one pass.
     """
-    import datetime as dt
-
     start = policy.event_start
     first = start - dt.timedelta(days=7 * history_weeks)
-    hist_window = (first, start)
-    weeks = [first + dt.timedelta(days=7 * i) for i in range(history_weeks)]
-    hist = (
-        fact.filter(in_window("ts", hist_window))
-        .withColumn("_i", (F.datediff(F.to_date("ts"), F.lit(first)) / 7).cast("int"))
-        .groupBy("price_band", "_i")
-        .agg(F.sum("price").cast("double").alias("_g"))
-    )
-    event = fact.filter(in_window("ts", policy.event_window)).groupBy("price_band").agg(
-        F.sum("price").cast("double").alias("actual_event_gmv")
-    )
-    bands = hist.select("price_band").union(event.select("price_band")).distinct()
-    grid = bands.select("price_band", F.explode(F.sequence(F.lit(0), F.lit(len(weeks) - 1))).alias("_i"))
-    filled = grid.join(hist, ["price_band", "_i"], "left").withColumn("_g", F.coalesce("_g", F.lit(0.0)))
-    n = float(len(weeks))
-    fit = filled.groupBy("price_band").agg(
-        F.avg("_g").alias("baseline_mean_wk"),
-        F.sum(F.col("_i") * F.col("_g")).alias("_sxy"),
-        F.sum("_g").alias("_sy"),
-    )
+    before, event = in_window("ts", (first, start)), in_window("ts", policy.event_window)
+    week = F.floor(F.datediff(F.to_date("ts"), F.lit(first)) / 7).cast("int")
+
+    def total(value, within):
+        return F.sum(F.when(within, value)).cast("double")
+
+    weeks, n = range(history_weeks), float(history_weeks)
+    fit = fact.where(before | event).groupBy("price_band").agg(
+        F.coalesce(total(F.col("price") * week, before), F.lit(0.0)).alias("_sxy"),
+        F.coalesce(total(F.col("price"), before), F.lit(0.0)).alias("_sy"),
+        total(F.col("price"), event).alias("actual_event_gmv"),
+    ).withColumn("baseline_mean_wk", F.col("_sy") / F.lit(n))
     sx = sum(range(len(weeks)))
     sxx = sum(i * i for i in range(len(weeks)))
     slope = (F.col("_sxy") - F.lit(sx) * F.col("_sy") / F.lit(n)) / F.lit(sxx - sx * sx / n)
     intercept = F.col("baseline_mean_wk") - slope * F.lit(sx / n)
     out = fit.select(
         "price_band",
+        "actual_event_gmv",
         F.lit(history_weeks).alias("weeks_used"),
         "baseline_mean_wk",
         slope.alias("trend_per_week"),
         F.greatest(F.lit(0.0), intercept + slope * F.lit(float(len(weeks)))).alias("trend_forecast"),
     )
-    return out.join(event, "price_band", "left").select(
-        "*",
+    return out.select(
+        "price_band",
+        "weeks_used",
+        "baseline_mean_wk",
+        "trend_per_week",
+        "trend_forecast",
+        "actual_event_gmv",
         F.when(F.col("trend_forecast") > 0, (F.coalesce("actual_event_gmv", F.lit(0.0)) / F.col("trend_forecast") - 1) * 100).alias(
             "lift_vs_forecast_pct"
         ),

@@ -61,21 +61,19 @@ def monthly_band_gmv(fact: DataFrame) -> DataFrame:
 def weekly_category_gmv_change(fact: DataFrame) -> DataFrame:
     """Weekly GMV per category (weeks start Monday) with week-over-week change and trailing 4-week mean.
 
-    Weeks without sales between a category's first and last week are filled
-    with 0 from a generated calendar, so the window functions see consecutive
-    weeks; a category's week list is bounded by the calendar, not the data.
+    Weeks without sales between a category's first and last week count as 0:
+    each week also stands for the empty ones up to the next, so the window
+    functions see consecutive weeks and the sales are read once.
     """
     weekly = fact.groupBy("cat", week_start("ts").alias("week_start")).agg(
         F.coalesce(F.sum(F.col("price")), F.lit(0).cast(MONEY)).alias("_gmv")
     )
-    span = weekly.groupBy("cat").agg(F.min("week_start").alias("_a"), F.max("week_start").alias("_b"))
-    calendar = span.select(
-        "cat", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start")
-    )
-    filled = calendar.join(weekly, ["cat", "week_start"], "left").withColumn(
-        "_gmv", F.coalesce(F.col("_gmv"), F.lit(0).cast(MONEY))
-    )
     w = Window.partitionBy("cat").orderBy("week_start")
+    last = F.coalesce(F.date_sub(F.lead("week_start").over(w), 7), F.col("week_start"))
+    weeks = weekly.withColumn("_last", last).select(
+        "cat", "_gmv", F.posexplode(F.sequence("week_start", "_last", F.expr("INTERVAL 7 DAYS"))).alias("_gap", "week_start")
+    )
+    filled = weeks.withColumn("_gmv", F.when(F.col("_gap") == 0, F.col("_gmv")).otherwise(F.lit(0).cast(MONEY)))
     prev = F.lag("_gmv").over(w)
     latest = w.rowsBetween(-3, 0)
     return filled.select(
@@ -148,15 +146,19 @@ def review_score_distribution(fact: DataFrame) -> DataFrame:
     return g.withColumn("share", F.col("items") / F.sum("items").over(w))
 
 
-def quantile_price_bands(fact: DataFrame) -> DataFrame:
+def product_price_counts(fact: DataFrame) -> DataFrame:
+    """How often each product was sold at each price."""
+    return fact.where("price IS NOT NULL").groupBy("cat", "product_id", "price").agg(F.count(F.lit(1)).alias("n"))
+
+
+def quantile_price_bands(priced: DataFrame) -> DataFrame:
     """Per category, quartile price edges (interpolated) and each quartile band's items, products and GMV.
 
-    The exact percentile keeps one counter per distinct price of a category;
+    ``priced`` comes from ``product_price_counts`` and is read twice.  The exact percentile keeps one counter per distinct price of a category;
     prices have two decimals, so that is bounded by the price range.
     """
-    priced = fact.filter(F.col("price").isNotNull())
     edges = priced.groupBy("cat").agg(
-        F.percentile(F.col("price").cast("double"), [0.25, 0.5, 0.75]).alias("_q")
+        F.percentile(F.col("price").cast("double"), [0.25, 0.5, 0.75], F.col("n")).alias("_q")
     )
     p = F.col("price").cast("double")
     q1, q2, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
@@ -167,9 +169,9 @@ def quantile_price_bands(fact: DataFrame) -> DataFrame:
     return banded.groupBy("cat", "band").agg(
         F.first(lower).alias("lower_edge"),
         F.first(upper).alias("upper_edge"),
-        F.count(F.lit(1)).alias("items"),
+        F.sum("n").alias("items"),
         F.count_distinct("product_id").alias("skus"),
-        F.sum(F.col("price")).alias("gmv"),
+        F.sum(F.col("price") * F.col("n")).cast(MONEY).alias("gmv"),
     ).select("cat", F.col("band").cast("int"), "lower_edge", "upper_edge", "items", "skus", "gmv")
 
 

@@ -156,7 +156,7 @@ def review_score_distribution(spark: SparkSession, folder: str, policy: Policy =
 
 def quantile_price_bands(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Quartile price bands per category."""
-    return trends.quantile_price_bands(catalogue_fact(spark, folder, policy))
+    return trends.quantile_price_bands(reuse(trends.product_price_counts(catalogue_fact(spark, folder, policy))))
 
 
 def log_price_bands(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
