@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import assortment, bands, baskets, promotion, reconcile, sellers, trends
-from shelfwise.operators.facts import order_review_means
+from shelfwise.operators import assortment, bands, baskets, promotion, reconcile, reviews, sellers, trends
+from shelfwise.operators.facts import order_review_means, product_categories
 from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.tables import read_band_margins
@@ -191,3 +191,10 @@ def seller_open_order_peak(spark: SparkSession, folder: str) -> DataFrame:
     """The most orders that each seller ever had open at once, and when."""
     tables = sales(spark, folder)
     return sellers.seller_open_order_peak(tables.lines, tables.orders)
+
+
+def review_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words mark the poor reviews of each category?"""
+    tables = sales(spark, folder)
+    categories = product_categories(tables.products, tables.categories, None)
+    return reviews.complaint_words(reuse(reviews.review_word_counts(tables.reviews, tables.lines, categories)))
