@@ -14,13 +14,16 @@ def month_index(ts: Column | str) -> Column:
     return F.year(t) * 12 + F.month(t)
 
 
+def moment(value: dt.datetime) -> Column:
+    """A zone-less point in time; the time zones of the driver and the session do not shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_window(ts: Column | str, window: tuple[dt.date, dt.date]) -> Column:
     """start <= ts < end for a half-open window of dates."""
     t = F.col(ts) if isinstance(ts, str) else ts
     start, end = window
-    return (t >= F.lit(dt.datetime.combine(start, dt.time()))) & (
-        t < F.lit(dt.datetime.combine(end, dt.time()))
-    )
+    return (t >= moment(dt.datetime.combine(start, dt.time()))) & (t < moment(dt.datetime.combine(end, dt.time())))
 
 
 def week_start(ts: Column | str) -> Column:

@@ -17,7 +17,7 @@ percentiles are cheap here: the inputs are rounded (scores to 4 decimals in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ SCORECARD_COLUMNS = (
     *SKU_KEY, "items", "gmv", "avg_price", "avg_review", "freight_ratio",
     "months_active", "velocity", "score",
 )
+SCORE_TERMS = ("gmv", "velocity", "review", "freight")
 RATIO = "decimal(27,15)"
 
 
@@ -124,10 +125,22 @@ def minmax_normalize(
 
 
 def score_skus(metrics: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:
-    """Weighted score of normalised GMV, velocity, review and inverted freight ratio (4 decimals).
+    """Weighted score of normalised GMV, velocity, review and inverted freight ratio (4 decimals)."""
+    weights = {name: F.lit(policy.weight(name)) for name in SCORE_TERMS}
+    return score_terms(metrics, by).select(*metrics.columns, weighted_score(weights).alias("score"))
 
-    Imputed review and freight values exist only inside the score; the
-    stored columns keep their NULLs.  A NULL GMV gives a NULL score.
+
+def weighted_score(weights: Mapping[str, Column]) -> Column:
+    """The score of a row with ``score_terms``, given a weight for each term."""
+    gmv, velocity, review, freight = (weights[name] * F.col(f"{name}_term") for name in SCORE_TERMS)
+    return as_double(half_even(gmv + velocity + review + freight, 4))
+
+
+def score_terms(metrics: DataFrame, by: Sequence[str] = ("cat",)) -> DataFrame:
+    """Add what the score weighs: ``gmv_term``, ``velocity_term``, ``review_term`` and ``freight_term``.
+
+    Imputed review and freight values exist only inside the terms; the
+    stored columns keep their NULLs.  A NULL GMV gives a NULL term.
 
     All group statistics come from one aggregation: a column filled with its
     median has min = least(min, median) and max = greatest(max, median) when
@@ -155,13 +168,13 @@ def score_skus(metrics: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence
 
     review = F.coalesce(F.col("avg_review"), F.col("_med_avg_review"))
     freight = F.coalesce(F.col("freight_ratio"), F.col("_med_freight_ratio"))
-    score = (
-        F.lit(policy.weight("gmv")) * norm("gmv", F.col("gmv"))
-        + F.lit(policy.weight("velocity")) * norm("velocity", F.col("velocity"))
-        + F.lit(policy.weight("review")) * norm("avg_review", review)
-        + F.lit(policy.weight("freight")) * (F.lit(1.0) - norm("freight_ratio", freight))
+    return joined.select(
+        *metrics.columns,
+        norm("gmv", F.col("gmv")).alias("gmv_term"),
+        norm("velocity", F.col("velocity")).alias("velocity_term"),
+        norm("avg_review", review).alias("review_term"),
+        (F.lit(1.0) - norm("freight_ratio", freight)).alias("freight_term"),
     )
-    return joined.select(*metrics.columns, as_double(half_even(score, 4)).alias("score"))
 
 
 def sku_scorecard(fact: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ("cat",)) -> DataFrame:

@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import price_band
+from shelfwise.functions.calendar import moment
 from shelfwise.policy import DEFAULT_POLICY, Policy
 from shelfwise.sources.tables import SalesTables
 
@@ -48,22 +49,41 @@ def product_categories(products: DataFrame, categories: DataFrame, names: Iterab
     ).select("product_id", "cat")
 
 
-def past_and_present_facts(tables: SalesTables, policy: Policy, moment: dt.datetime) -> DataFrame:
-    """The sales fact with each sale reviewed as it was known at its side of ``moment``.
+def past_and_present_facts(tables: SalesTables, policy: Policy, split: dt.datetime) -> DataFrame:
+    """The sales fact with each sale reviewed as it was known at its side of ``split``.
 
     Sales before that moment carry the mean of the reviews created before it
     alone; later sales carry the mean of all their reviews.
     """
     score = F.col("review_score")
     means = tables.reviews.groupBy("order_id").agg(
-        F.avg(F.when(F.col("review_creation_date") < F.lit(moment), score)).alias("known"), F.avg(score).alias("final")
+        F.avg(F.when(F.col("review_creation_date") < moment(split), score)).alias("known"), F.avg(score).alias("final")
     )
     sold = delivered_items(tables.lines, tables.orders, tables.products, tables.categories, policy)
-    reviewed = F.when(F.col("ts") < F.lit(moment), F.col("known")).otherwise(F.col("final"))
+    reviewed = F.when(F.col("ts") < moment(split), F.col("known")).otherwise(F.col("final"))
     fact = sold.join(means, "order_id", "left").withColumn("review_score", reviewed)
     return assign_price_band(fact, policy).select(*FACT_COLUMNS)
 
 
+def fact_as_known(tables: SalesTables, policy: Policy, date: dt.datetime) -> DataFrame:
+    """The sales fact of today with what was known of it at ``date``, from one pass over the lines.
+
+    ``was_known`` marks the sales whose order had been delivered before that
+    date, and ``known_score`` is the mean of the reviews answered before it.
+    """
+    score = F.col("review_score")
+    answered = F.when(F.col("review_answer_timestamp") < moment(date), score)
+    means = tables.reviews.groupBy("order_id").agg(F.avg(score).alias("review_score"), F.avg(answered).alias("known_score"))
+    was_known = F.coalesce(F.col("order_delivered_customer_date") < moment(date), F.lit(False))
+    orders = delivered_orders(tables.orders, policy.delivered_status, was_known.alias("was_known"))
+    fact = (
+        tables.lines.select(*LINE_COLUMNS)
+        .join(orders.join(means, "order_id", "left"), "order_id")
+        .join(product_categories(tables.products, tables.categories, policy.categories), "product_id")
+    )
+    return assign_price_band(fact, policy).select(*FACT_COLUMNS, "was_known", "known_score")
+
+
 def order_review_means(reviews: DataFrame) -> DataFrame:
     """Mean review score per order over all its review rows (copies count)."""
     return reviews.groupBy("order_id").agg(
@@ -71,10 +91,10 @@ def order_review_means(reviews: DataFrame) -> DataFrame:
     )
 
 
-def delivered_orders(orders: DataFrame, status: str) -> DataFrame:
-    """Orders whose status equals ``status`` exactly, with their purchase time."""
+def delivered_orders(orders: DataFrame, status: str, *more: Column) -> DataFrame:
+    """Orders whose status equals ``status`` exactly, with their purchase time and any ``more`` columns."""
     return orders.filter(F.col("order_status") == F.lit(status)).select(
-        "order_id", F.col("order_purchase_timestamp").alias("ts")
+        "order_id", F.col("order_purchase_timestamp").alias("ts"), *more
     )
 
 

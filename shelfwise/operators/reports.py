@@ -1,4 +1,4 @@
-"""Report tables: category headline numbers, top rows and the action plan per band."""
+"""Report tables: category headline numbers, top rows, the action plan per band and changed decisions."""
 
 from __future__ import annotations
 
@@ -87,3 +87,20 @@ def band_action_plan(
         "promo_lift_pct",
         F.when(F.col("price_band") == policy.band_labels[0], "hold_for_traffic").when(may_rise, "raise").otherwise("hold").alias("price_action"),
     )
+
+
+#: What a decision can be about; a table that does not use a column leaves it empty.
+DECISION_KEY = ("tbl", "cat", "price_band", "product_id", "seller_id")
+
+
+def decisions_of(name: str, table: DataFrame, decision: str, keys: Sequence[str]) -> DataFrame:
+    """The decisions of one table in a common form: ``DECISION_KEY`` and the ``value`` decided."""
+    about = [F.col(c) if c in keys else F.lit("").alias(c) for c in DECISION_KEY[1:]]
+    return table.select(F.lit(name).alias("tbl"), *about, F.col(decision).alias("value"))
+
+
+def changed_decisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Decisions that differ between two runs, with both values; NULL where a run has no such decision."""
+    both = before.withColumn("run", F.lit("before")).unionByName(after.withColumn("run", F.lit("after")))
+    sides = [F.max(F.when(F.col("run") == run, F.col("value"))).alias(run) for run in ("before", "after")]
+    return both.groupBy(*DECISION_KEY).agg(*sides).where("NOT before <=> after")

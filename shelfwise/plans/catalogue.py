@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import assortment, bands, baskets, promotion, reconcile, reviews, sellers, trends
+from shelfwise.operators import assortment, bands, baskets, delisting, promotion, reconcile, reviews, sellers, trends
 from shelfwise.operators.facts import order_review_means, product_categories
 from shelfwise.plans.common import catalogue_fact, output_folder, policy_fact, publish, reuse, sales
 from shelfwise.policy import DEFAULT_POLICY, Policy
@@ -23,9 +23,9 @@ CATALOGUE_DELIST_COLUMNS = ("cat", *assortment.SKU_KEY, "items", "gmv", "avg_rev
 CATALOGUE_PROMO_COLUMNS = ("cat", *promotion.REVIEW_COLUMNS)
 
 
-def _skus_and_totals(spark: SparkSession, folder: str, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """SKU rows of the whole catalogue, and each category's own GMV totals, from one pass over the sales."""
-    rows = reuse(assortment.sku_metrics_with_totals(catalogue_fact(spark, folder, policy), policy))
+def skus_and_totals(fact: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """SKU rows of all categories in ``fact``, and each category's own GMV totals, from one pass over the sales."""
+    rows = reuse(assortment.sku_metrics_with_totals(fact, policy))
     none = F.lit(0).cast("decimal(32,2)")
     totals = rows.where("is_total").select(
         "cat", F.coalesce("gmv_exact", none).alias("full_period"), F.coalesce("event_gmv", none).alias("promotion_window")
@@ -33,7 +33,7 @@ def _skus_and_totals(spark: SparkSession, folder: str, policy: Policy) -> tuple[
     return rows.where("NOT is_total").drop("event_gmv", "is_total"), totals
 
 
-def _require_same_gmv(totals: DataFrame, name: str, table: DataFrame, policy: Policy) -> None:
+def require_same_gmv(totals: DataFrame, name: str, table: DataFrame, policy: Policy) -> None:
     """Raise before anything is written if ``table`` and the sales disagree on a category's GMV."""
     module = {name: ("full_period", table, "gmv")}
     checked = reconcile.reconcile(totals, module, totals.select("cat"), policy.tolerance, ("cat",))
@@ -42,9 +42,9 @@ def _require_same_gmv(totals: DataFrame, name: str, table: DataFrame, policy: Po
 
 def catalogue_band_matrix(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, output_dir: str | None = None) -> DataFrame:
     """Band matrix of every translated category, written partitioned by ``cat`` once its GMV agrees with the fact."""
-    skus, totals = _skus_and_totals(spark, folder, policy)
+    skus, totals = skus_and_totals(catalogue_fact(spark, folder, policy), policy)
     matrix = bands.band_matrix_from_skus(skus, policy)
-    _require_same_gmv(totals, "band_matrix", matrix, policy)
+    require_same_gmv(totals, "band_matrix", matrix, policy)
     return publish(matrix, output_folder(spark, "catalogue_band_matrix", output_dir), "band_matrix", ("cat",))
 
 
@@ -57,9 +57,9 @@ def catalogue_sku_scorecard(spark: SparkSession, folder: str, policy: Policy = D
 
     Written partitioned by ``cat`` once its GMV agrees with the fact.
     """
-    skus, totals = _skus_and_totals(spark, folder, policy)
+    skus, totals = skus_and_totals(catalogue_fact(spark, folder, policy), policy)
     sc = assortment.score_skus(skus, policy).select(*CATALOGUE_SCORECARD_COLUMNS)
-    _require_same_gmv(totals, "scorecard", sc, policy)
+    require_same_gmv(totals, "scorecard", sc, policy)
     return publish(sc, output_folder(spark, "catalogue_sku_scorecard", output_dir), "scorecard", ("cat",), rebalance=True)
 
 
@@ -69,6 +69,18 @@ def catalogue_delist_list(spark: SparkSession, folder: str, policy: Policy = DEF
     return assortment.delist(sc, policy, ("cat",)).select(*CATALOGUE_DELIST_COLUMNS)
 
 
+def delist_replacements(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """For every row to delist, which kept offer of its category and band is closest in price?"""
+    sc = assortment.score_skus(reuse(assortment.sku_metrics(catalogue_fact(spark, folder, policy))), policy)
+    return delisting.delist_replacements(reuse(assortment.delist_reasons(sc, policy)))
+
+
+def delist_weight_sensitivity(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Under how many of all reasonable scoring weights is each row of the catalogue listed?"""
+    skus = reuse(assortment.sku_metrics(catalogue_fact(spark, folder, policy)))
+    return delisting.delist_weight_sensitivity(skus, policy)
+
+
 def catalogue_promo_of(fact: DataFrame, margins: DataFrame, policy: Policy) -> DataFrame:
     return promotion.promo_review(fact, margins, policy, ("cat",))
 

@@ -21,6 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.calendar import moment
 from shelfwise.functions.numeric import MONEY
 from shelfwise.operators import assortment, bands, pricing, promotion, reconcile, reports, whatif
 from shelfwise.operators.facts import FACT_COLUMNS, past_and_present_facts
@@ -351,7 +352,7 @@ def delist_rule_backtest(
 ) -> DataFrame:
     """Delist from the sales and reviews before ``split`` alone, then compare how listed and kept rows sold since."""
     fact = reuse(main_fact_of(past_and_present_facts(sales(spark, folder), policy, split), policy))
-    past = F.col("ts") < F.lit(split)
+    past = F.col("ts") < moment(split)
     scored = assortment.score_skus(reuse(assortment.sku_metrics(fact.where(past))), policy)
     return assortment.delist_backtest(assortment.delist_reasons(scored, policy), fact.where(~past))
 
