@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import analysis, catalogue, decisions, quality
+from shelfwise.plans import analysis, catalogue, changes, decisions, quality
 from shelfwise.streaming import jobs as streaming
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that reads a folder of tables, by name."""
-    modules = (decisions, catalogue, quality, analysis, streaming)
+    modules = (decisions, catalogue, changes, quality, analysis, streaming)
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name, fn in vars(module).items():
