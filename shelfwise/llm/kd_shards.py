@@ -2,7 +2,10 @@
 
 Every tree node is split along the metadata dimension in which its documents
 spread widest, at the weighted median: the point that divides the bytes as the
-node's shards are divided.  All nodes of a level are split at once.
+node's shards are divided.  Spreads of all dimensions are compared on one scale,
+the share of the corpus's bytes that lies between a node's ends.  All nodes of a
+level are split at once; the driver holds one cut per node, so its memory and
+the plans depend on the number of shards and not on the documents.
 
 The median is found by descent instead of sorting.  A document's place along a
 dimension is its coordinate there, then a hash of its text, then a hash of its
@@ -15,8 +18,8 @@ shard's bytes is divided, by id.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +37,6 @@ BUCKET_ROWS = 50_000
 ROW_BYTES = 16
 
 
-@dataclass
-class _Node:
-    """Shards [first, first + shards) and, once split, the place where its right side begins."""
-
-    first: int
-    shards: int
-    dimension: str = ""
-    coordinate: int = 0
-    place: int = 0
-    left: _Node | None = None
-    right: _Node | None = None
-
-
 def shard_documents(
     documents: DataFrame,
     shards: int | None = None,
@@ -75,20 +65,30 @@ def shard_documents(
         ),
         "document-sizes",
     )
-    copies = sizes.groupBy("text_hash").agg(*(F.min(n).alias(n) for n in shared))
+    differ = F.lit(False)
+    for n in shared:
+        differ = differ | (F.min(n) != F.max(n))
+    # Few texts have copies whose metadata differ; stored, they can be joined without gathering all copies of a text.
+    least = sizes.groupBy("text_hash").agg(differ.alias("differ"), *(F.min(n).alias(f"least_{n}") for n in shared))
+    copies = store(least.where("differ").drop("differ"), "differing-copies")
     half = DIGIT * HASH_DIGITS // 2
     place = F.shiftleft(_bits(F.col("text_hash"), half), half).bitwiseOR(_bits(F.xxhash64("doc_id"), half))
     by_size = F.least(F.floor(F.log2("size") * 128), F.lit((1 << DIGIT) - 1)).cast("int")
     rows = store(
-        sizes.drop(*shared)
-        .join(copies, "text_hash")
-        .select("doc_id", "size", "text_crc32", *shared, by_size.alias("by_size"), place.alias("place")),
+        sizes.join(copies, "text_hash", "left").select(
+            "doc_id",
+            "size",
+            "text_crc32",
+            F.array(by_size, *(F.coalesce(f"least_{n}", n) for n in shared)).alias("at"),
+            place.alias("place"),
+            F.lit(0).alias("node"),
+        ),
         "document-places",
     )
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = shards or max(1, math.ceil(total / (target_bytes or total or 1)))
-    root = _split(rows, ["by_size", *shared], shards, total / shards)
-    return _numbered(rows.withColumn("shard", _leaf(root)), max(1, math.ceil(count / shards / BUCKET_ROWS))).select(
+    dealt = _split(rows, shards, total / shards).withColumnRenamed("node", "shard")
+    return _numbered(dealt, max(1, math.ceil(count / shards / BUCKET_ROWS))).select(
         "doc_id", "size", "text_crc32", "shard", "slot"
     )
 
@@ -97,56 +97,64 @@ def _bits(value: Column, bits: int) -> Column:
     return value.bitwiseAND(F.lit((1 << bits) - 1))
 
 
-def _split(rows: DataFrame, axes: list[str], shards: int, share_bytes: float) -> _Node:
-    root = _Node(0, shards)
-    level = [root]
-    while level := [n for n in level if n.shards > 1]:
-        at = _leaf(root)
-        open_nodes = {n.first: n for n in level}
-        todo = rows.withColumn("node", at).where(F.col("node").isin(list(open_nodes)))
-        share = _choice("node", {n.first: n.shards // 2 / n.shards for n in level})
-        spread = todo.select("node", "size", F.explode(_axis_values(axes)).alias("at"))
-        sums = spread.groupBy("node", F.col("at.axis").alias("axis"), F.col("at.value").alias("bucket")).agg(
-            F.sum("size").alias("size")
-        )
+def _split(rows: DataFrame, shards: int, share_bytes: float) -> DataFrame:
+    """Split the nodes level by level until ``node`` names the shard of every row.
+
+    A node is named for the first of its shards: its left side keeps the name.
+    """
+    parts, ranks = {0: shards}, None
+    while wide := {first: n for first, n in parts.items() if n > 1}:
+        half = _of_node({first: {"ours": n // 2, "of": n} for first, n in wide.items()}, "ours int, of int", shards)
+        todo = rows.where(half.isNotNull())
+        spread = todo.select("node", "size", F.posexplode("at").alias("axis", "bucket"))
+        sums = spread.groupBy("node", "axis", "bucket").agg(F.sum("size").alias("size"))
+        if ranks is None:
+            ranks = store(_running(sums, "axis").select("axis", "bucket", F.col("before").alias("rank")), "axis-ranks")
         axis = W.partitionBy("node", "axis")
-        width = F.max("bucket").over(axis) - F.min("bucket").over(axis)
-        ranked = _running(sums, "node", "axis").withColumn("width", width).withColumn("goal", F.col("total") * share)
+        width = F.max("rank").over(axis) - F.min("rank").over(axis)
+        ranked = _running(sums.join(F.broadcast(ranks), ["axis", "bucket"]), "node", "axis").withColumns(
+            {"width": width, "goal": F.col("total") * half["ours"] / half["of"]}
+        )
         medians = ranked.where("before <= goal and goal < before + size").groupBy("node").agg(
             F.max_by(F.struct("axis", "bucket", "before", "size", "goal"), F.struct("width", "axis")).alias("m")
         )
-        found = {r["node"]: r["m"].asDict() | {"low": 0, "left_of": 0} for r in medians.collect()}
-        _descend(todo, found, share_bytes)
-        following = []
-        for first, node in open_nodes.items():
-            half = node.shards // 2
-            node.left, node.right = _Node(first, half), _Node(first + half, node.shards - half)
-            if m := found.get(first):
-                # The interval at the median goes to the side that it brings nearer to its goal.
-                whole_left = m["goal"] - m["before"] > m["size"] / 2
-                node.dimension, node.coordinate = m["axis"], m["bucket"]
-                node.place = m["low"] + (m["step"] if whole_left else 0)
-            following += [node.left, node.right]
-        level = following
-    return root
-
-
-def _descend(todo: DataFrame, found: dict[int, dict], share_bytes: float) -> None:
+        found = {r["node"]: r["m"].asDict() | {"low": 0} for r in medians.collect()}
+        _descend(todo, found, share_bytes, shards)
+        cuts = {}
+        for first, m in found.items():
+            # The interval at the median goes to the side that it brings nearer to its goal.
+            whole_left = m["goal"] - m["before"] > m["size"] / 2
+            place = m["low"] + (m["step"] if whole_left else 0)
+            cuts[first] = {"axis": m["axis"], "bucket": m["bucket"], "place": place, "right": first + wide[first] // 2}
+        cut = _of_node(cuts, "axis int, bucket int, place bigint, right int", shards)
+        value = F.col("at")[cut["axis"]]
+        right = (value > cut["bucket"]) | ((value == cut["bucket"]) & (F.col("place") >= cut["place"]))
+        rows = store(rows.withColumn("node", F.when(right, cut["right"]).otherwise(F.col("node"))), "document-nodes")
+        for first, n in wide.items():
+            parts |= {first: n // 2, first + n // 2: n - n // 2}
+    return rows
+
+
+def _descend(todo: DataFrame, found: dict[int, dict], share_bytes: float, shards: int) -> None:
     """Narrow each node's median interval digit by digit, for as long as it weighs a notable part of a shard."""
     for m in found.values():
         m["step"] = 1 << DIGIT * HASH_DIGITS
     for digit in range(HASH_DIGITS - 1, -1, -1):
         tolerance = TOLERANCE if digit >= HASH_DIGITS // 2 else COPIES_TOLERANCE
-        heavy = {n: m for n, m in found.items() if m["size"] > tolerance * share_bytes and m.get("rows") != 1}
+        heavy = {
+            n: {"axis": m["axis"], "bucket": m["bucket"], "low": m["low"], "high": m["low"] + m["step"], "goal": m["goal"] - m["before"]}
+            for n, m in found.items()
+            if m["size"] > tolerance * share_bytes and m.get("rows") != 1
+        }
         if not heavy:
             return
-        inside = F.lit(False)
-        for n, m in heavy.items():
-            here = (F.col("node") == n) & (F.col(m["axis"]) == m["bucket"])
-            inside = inside | (here & F.col("place").between(m["low"], m["low"] + m["step"] - 1))
+        median = _of_node(heavy, "axis int, bucket int, low bigint, high bigint, goal double", shards)
+        inside = (F.col("at")[median["axis"]] == median["bucket"]) & (F.col("place") >= median["low"])
         bucket = _bits(F.shiftright("place", digit * DIGIT), DIGIT).alias("bucket")
-        sums = todo.where(inside).groupBy("node", bucket).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        goal = _choice("node", {n: float(m["goal"] - m["before"]) for n, m in heavy.items()})
+        sums = todo.where(inside & (F.col("place") < median["high"])).groupBy("node", bucket).agg(
+            F.sum("size").alias("size"), F.count("*").alias("rows")
+        )
+        goal = median["goal"]
         medians = _running(sums, "node").where((F.col("before") <= goal) & (goal < F.col("before") + F.col("size")))
         for r in medians.collect():
             m = found[r["node"]]
@@ -155,6 +163,12 @@ def _descend(todo: DataFrame, found: dict[int, dict], share_bytes: float) -> Non
             m["size"], m["rows"], m["step"] = r["size"], r["rows"], 1 << digit * DIGIT
 
 
+def _of_node(values: dict[int, dict], fields: str, shards: int) -> Column:
+    """What ``values`` holds for a row's node, looked up by position; NULL for other nodes."""
+    table = json.dumps([values.get(node) for node in range(shards)])
+    return F.from_json(F.lit(table), f"array<struct<{fields}>>")[F.col("node")]
+
+
 def _running(sums: DataFrame, *keys: str) -> DataFrame:
     """Add the weight ``before`` each bucket and in ``total``; a key has at most 4096 buckets."""
     whole = W.partitionBy(*keys)
@@ -164,25 +178,6 @@ def _running(sums: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _axis_values(axes: list[str]) -> Column:
-    return F.array(*(F.struct(F.lit(a).alias("axis"), F.col(a).alias("value")) for a in axes))
-
-
-def _choice(column: str, values: dict[int, float]) -> Column:
-    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col(column)]
-
-
-def _leaf(node: _Node) -> Column:
-    """The first shard of the lowest node that holds a row."""
-    if not node.left:
-        return F.lit(node.first)
-    if not node.dimension:
-        return _leaf(node.right)
-    axis = F.col(node.dimension)
-    left = (axis < node.coordinate) | ((axis == node.coordinate) & (F.col("place") < node.place))
-    return F.when(left, _leaf(node.left)).otherwise(_leaf(node.right))
-
-
 def _numbered(rows: DataFrame, buckets: int) -> DataFrame:
     """Number the rows of each shard from 0: within buckets of bounded size, after the rows of earlier buckets."""
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets)).cast("int"))
