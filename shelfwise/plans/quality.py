@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ids import id_set
 from shelfwise.operators import quality
-from shelfwise.plans.common import output_folder, publish, reuse, sales
+from shelfwise.plans.common import output_folder, publish, sales
 from shelfwise.sources import schemas
 from shelfwise.sources.sinks import fingerprint_files, write_table, write_text_file
 from shelfwise.sources.tables import read_ledgers, read_table
@@ -90,12 +90,12 @@ def evidence_ledger_audit(spark: SparkSession, folder: str, output_dir: str | No
     """Audit the research ledgers; only a clean set gets a manifest (counts and file hashes).
 
     Returns the violation rows; an empty result means the evidence set passed.
+    With any violation nothing is written at all, intermediate tables included.
     """
     led = read_ledgers(spark, folder)
     violations = quality.ledger_violations(led.sources, led.claims, led.assumptions, led.gaps, led.contradictions)
-    violations = reuse(violations)
-    summary = {r["item"]: int(r["value"]) for r in quality.audit_summary(led.by_name(), violations).collect()}
-    if summary["violations"] == 0:
+    if violations.isEmpty():
+        summary = {r["item"]: int(r["value"]) for r in quality.audit_summary(led.by_name(), violations).collect()}
         out = output_folder(spark, "evidence_ledger_audit", output_dir)
         names = tuple(f"{n}.parquet" for n in led.by_name())
         fingerprints = fingerprint_files(spark, folder, names=names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -168,6 +169,24 @@ def test_upsert_merge_is_idempotent_and_complete(spark, sf001, tmp_path):
     assert v2.exceptAll(v3).isEmpty() and v3.exceptAll(v2).isEmpty()
 
 
+def test_merge_writes_only_the_months_it_changes(spark, tmp_path):
+    schema = "order_id string, order_item_id int, price int, ts timestamp_ntz"
+
+    def sold(*rows):
+        return spark.createDataFrame([(o, 1, p, t) for o, p, t in rows], schema)
+
+    jan, feb, mar = (dt.datetime(2018, m, 5) for m in (1, 2, 3))
+    table = analysis.MonthlyTable(spark, str(tmp_path), sold().schema, ["order_id", "order_item_id"])
+    table.merge(sold(("a", 1, jan), ("b", 2, feb), ("b", 2, feb), ("c", 3, mar), ("d", 4, None)))
+    # "b" moves from February to March; January is left alone.
+    for _ in range(2):
+        table.merge(sold(("b", 5, mar), ("e", 6, mar)))
+        found = {(r.order_id, r.price, r.month) for r in table.rows().collect()}
+        assert found == {("a", 1, "2018-01"), ("b", 5, "2018-03"), ("c", 3, "2018-03"), ("d", 4, "unknown"), ("e", 6, "2018-03")}
+        assert table.rows().count() == 5
+    assert [p.name for p in (tmp_path / "v2").glob("month=*")] == ["month=2018-03"]
+
+
 def test_monte_carlo_does_not_depend_on_partitioning(spark):
     rows = [(f"p{i}", "s", "low" if i % 2 else "high", 10.0 + i) for i in range(200)]
     sc = spark.createDataFrame(rows, "product_id string, seller_id string, price_band string, gmv double")

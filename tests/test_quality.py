@@ -91,6 +91,15 @@ def test_clean_ledgers_pass_and_get_a_manifest(spark, tmp_path):
     assert len(hashes) == 5 and all(len(r.sha256) == 64 for r in hashes)
 
 
+def test_failed_audit_writes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    from shelfwise.plans import quality as jobs
+    from shelfwise.sources import sinks
+
+    monkeypatch.setattr(sinks, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    assert jobs.evidence_ledger_audit(spark, sf0001, str(tmp_path / "audit")).count() > 0
+    assert not list(tmp_path.iterdir())
+
+
 def test_ledgers_from_csv_and_a_json_array(spark, tmp_path):
     import json
 
